@@ -1,0 +1,22 @@
+"""Ranges of a number."""
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def band_no(value: str, edges: Sequence[float]) -> Column:
+    """How many of the rising ``edges`` the value has reached; null for a null value.
+
+    Comparing is exact, where scaling and rounding down can push a value over an edge.
+    """
+    return F.expr(" + ".join(f"int({value} >= {float(edge)!r}D)" for edge in edges))
+
+
+def band_name(value: str, edges: Sequence[float]) -> Column:
+    """'under a', 'a to b', ..., 'z and over', each including its lower end, or 'unknown'."""
+    between = [f"{low:g} to {high:g}" for low, high in pairwise(edges)]
+    names = [f"under {edges[0]:g}", *between, f"{edges[-1]:g} and over"]
+    return F.coalesce(F.get(F.lit(names), band_no(value, edges)), F.lit("unknown"))
