@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tillwatch.columns import LABEL
 from tillwatch.evaluation.cases import MODEL
 from tillwatch.evaluation.metrics import score_counts
-from tillwatch.functions.bands import band_no
+from tillwatch.functions.numbers import band_no
 from tillwatch.operators.slices import SLICE, KeySlices
 
 SCORE_BINS = 10

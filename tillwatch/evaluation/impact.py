@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.columns import LABEL, TIME
 from tillwatch.evaluation.cases import MODEL, is_alert
 from tillwatch.functions.labels import is_fraud, is_labelled, is_legit
-from tillwatch.functions.rates import share, total
+from tillwatch.functions.numbers import share, total
 
 THRESHOLD_PERCENTS = (10, 25, 50, 75, 90)
 QUEUE_LENGTH = 10

@@ -4,7 +4,6 @@ Such a system takes the category means within each chunk, so its features depend
 These jobs reproduce those features and measure how much that matters.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.columns import RATIO
 from tillwatch.features.baseline import CategoryBaseline, amount_ratio
+from tillwatch.functions.numbers import rounded
 from tillwatch.operators.ordered import number_rows
 from tillwatch.operators.reshape import small_table
 
@@ -21,9 +21,6 @@ COMPARED_BLOCK_ROWS = (1_000, 50_000, 100_000, 200_000)
 # A ratio has moved if it differs from the whole-table ratio by more than this.
 NOTICEABLE_GAP = 0.1
 
-# Blocks of several sizes share one shuffle if they nest in a common block of at most this size.
-MAX_SHARED_BLOCK_ROWS = 2_000_000
-
 
 def with_block_ratio(transactions: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``block_no`` by ``row_id`` order, and the category mean and ratio within the block.
@@ -43,20 +40,19 @@ def compare_block_sizes(
     """For each block size, how far the ratios within blocks lie from the whole-table ratios."""
     baseline = CategoryBaseline.fit(transactions)
     numbered = number_rows(transactions.select("row_id", "category", "amt"), "row_id", "position")
-    rows = baseline.with_ratio(numbered).where(F.col(RATIO).isNotNull())
-
-    common = math.lcm(*sizes)
-    shared = ["category", "common_block"] if common <= MAX_SHARED_BLOCK_ROWS else ["category"]
-    if "common_block" in shared:
-        rows = rows.withColumn("common_block", F.expr(f"position DIV {common}")).repartition(*shared)
+    block_nos = {f"block_{size}": F.expr(f"position DIV {size}") for size in sizes}
+    rows = baseline.with_ratio(numbered).dropna(subset=[RATIO]).withColumns(block_nos)
 
-    gaps = {}
-    for size in sizes:
-        block_mean = F.avg("amt").over(Window.partitionBy(*shared, F.expr(f"position DIV {size}")))
-        gaps[str(size)] = F.round(F.abs(amount_ratio(block_mean) - F.col(RATIO)), 6)
+    # Each window also names the larger blocks that its own blocks nest in. Going from small to
+    # large, all windows over nested blocks then share one shuffle and one sort.
+    rows = rows.repartition("vocabulary_no", f"block_{max(sizes)}")
+    for size in sorted(sizes):
+        nested_in = [f"block_{other}" for other in sorted(sizes, reverse=True) if other % size == 0]
+        block_mean = F.avg("amt").over(Window.partitionBy("vocabulary_no", *nested_in))
+        gap = F.abs(amount_ratio(block_mean) - F.col(RATIO))
+        rows = rows.withColumn(str(size), rounded(gap, 6))
     per_size = (
-        rows.withColumns(gaps)
-        .unpivot([], list(gaps), "block_size", "gap")
+        rows.unpivot([], [str(size) for size in sizes], "block_size", "gap")
         .groupBy(F.col("block_size").cast("int").alias("block_size"))
         .agg(
             F.count("gap").alias("n_compared"),

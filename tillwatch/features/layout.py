@@ -36,8 +36,8 @@ def from_file_layout(stored: DataFrame, encoded: Sequence[str]) -> DataFrame:
     return stored.select(*FILE_COLUMNS, category.alias("category"))
 
 
-def aligned_features(features: DataFrame, names: Sequence[str]) -> Column:
-    """A row's predictors as an array in the order of a model's feature ``names``.
+def aligned_columns(features: DataFrame, names: Sequence[str]) -> list[Column]:
+    """A row's predictors in the order of a model's feature ``names``.
 
     Columns that the model does not name are left out, a name that the rows do not offer gives 0,
     and nulls stay null. Names match exactly. The rows may hold ``category`` or flag columns.
@@ -50,4 +50,9 @@ def aligned_features(features: DataFrame, names: Sequence[str]) -> Column:
             return indicator(category, name.removeprefix(CATEGORY_PREFIX))
         return exact_column(name) if name in offered else F.lit(0)
 
-    return F.array(*map(value, names)).cast("array<double>")
+    return [value(name) for name in names]
+
+
+def aligned_features(features: DataFrame, names: Sequence[str]) -> Column:
+    """The ``aligned_columns`` as one array of doubles."""
+    return F.array(*aligned_columns(features, names)).cast("array<double>")

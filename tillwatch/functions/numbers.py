@@ -1,4 +1,4 @@
-"""Ranges of a number."""
+"""Rounding, ranges and safe arithmetic."""
 
 from collections.abc import Sequence
 from itertools import pairwise
@@ -7,6 +7,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def share(part: Column | str, whole: Column | str) -> Column:
+    """``part / whole``, and 0 where that is undefined."""
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+
+def total(value: Column | str) -> Column:
+    """The sum of the non-null values, and 0 if there are none."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
+def rounded(value: Column, decimals: int) -> Column:
+    """The value without the noise in its last digits.
+
+    Spark's ``round`` prints every double and parses it as a decimal, which is many times slower.
+    """
+    scale = 10.0**decimals
+    return F.rint(value * scale) / scale
+
+
 def band_no(value: str, edges: Sequence[float]) -> Column:
     """How many of the rising ``edges`` the value has reached; null for a null value.
 

@@ -7,6 +7,8 @@ by default, looks excellent for any model when 99 payments in 100 are honest.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwatch.functions.numbers import share
+
 CELLS = ("tn", "fp", "fn", "tp")
 
 _FRACTIONS = {
@@ -18,16 +20,6 @@ _FRACTIONS = {
 }
 
 
-def share(part: Column | str, whole: Column | str) -> Column:
-    """``part / whole``, and 0 where that is undefined."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
-
-
-def total(value: Column | str) -> Column:
-    """The sum of the non-null values, and 0 if there are none."""
-    return F.coalesce(F.sum(value), F.lit(0))
-
-
 def metrics(*names: str) -> dict[str, Column]:
     """The named metrics, ready for ``withColumns``. Each is 0 where it is undefined."""
     return {name: share(*map(F.expr, _FRACTIONS[name])) for name in names}

@@ -7,15 +7,18 @@ elsewhere and models fitted here share this form, so every job works with either
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.columns import ALERT_THRESHOLD
+from tillwatch.columns import ALERT_THRESHOLD, CATEGORY_PREFIX
 from tillwatch.errors import MissingInputError, UnusableDataError
-from tillwatch.features.layout import aligned_features
+from tillwatch.features.layout import aligned_columns
+from tillwatch.functions.numbers import rounded
 from tillwatch.models.leaves import LeafIndex, Trees
 from tillwatch.operators.reshape import small_table
 from tillwatch.sources.tables import SCHEMAS
@@ -106,47 +109,60 @@ class TreeEnsemble:
     def n_trees(self) -> int:
         return len(self.nodes["tree_no"].unique())
 
-    def inputs(self, features: DataFrame) -> Column:
-        """The rows' features as the array that ``score`` and ``contributions`` take."""
-        return aligned_features(features, self.feature_names)
-
-    def score(self, inputs: Column) -> Column:
-        """The fraud probability."""
-        leaf_sum = self._sum_over_leaves(inputs, lambda trees: trees.value, "double")
+    def score(self, features: DataFrame) -> Column:
+        """The fraud probability of the rows of ``features``, which hold their ``category``."""
+        leaf_sum = self._sum_over_leaves(features, lambda trees: trees.value, "double")
         if self.kind == FOREST:
-            return F.round(leaf_sum / self.n_trees, SCORE_DECIMALS)
-        return 1 / (1 + F.exp(-F.round(leaf_sum + self.base_margin, SCORE_DECIMALS)))
+            return rounded(leaf_sum / self.n_trees, SCORE_DECIMALS)
+        return 1 / (1 + F.exp(-rounded(leaf_sum + self.base_margin, SCORE_DECIMALS)))
 
-    def contributions(self, inputs: Column) -> Column:
+    def contributions(self, features: DataFrame) -> Column:
         """What each feature's tests added to the score, or to the log-odds of boosted trees."""
         n_features = len(self.feature_names)
         credits = self._sum_over_leaves(
-            inputs, lambda trees: trees.credits(n_features), "array<double>"
+            features, lambda trees: trees.credits(n_features), "array<double>"
         )
         divisor = self.n_trees if self.kind == FOREST else 1
-        return F.transform(credits, lambda credit: F.round(credit / divisor, SCORE_DECIMALS))
+        return F.transform(credits, lambda credit: rounded(credit / divisor, SCORE_DECIMALS))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``score`` and the 0/1 ``prediction`` to a batch or a stream, without a shuffle."""
-        scored = features.withColumn("score", self.score(self.inputs(features)))
+        scored = features.withColumn("score", self.score(features))
         return scored.withColumn("prediction", F.expr(f"int(score > {ALERT_THRESHOLD})"))
 
+    @cached_property
+    def _flags(self) -> dict[int, str]:
+        """The category that each flag stands for, by feature number."""
+        return {
+            feature_no: name.removeprefix(CATEGORY_PREFIX)
+            for feature_no, name in enumerate(self.feature_names)
+            if name.startswith(CATEGORY_PREFIX)
+        }
+
+    @cached_property
+    def _numbers(self) -> dict[int, str]:
+        """The name of each numeric feature, by feature number."""
+        return {no: name for no, name in enumerate(self.feature_names) if no not in self._flags}
+
     @cached_property
     def _indexed_trees(self) -> list[tuple[Trees, LeafIndex]]:
         roots = np.flatnonzero(self.nodes["node_no"].to_numpy() == 0)
         starts = roots[np.unique(roots // NODES_PER_INDEX, return_index=True)[1]]
-        ends = [*starts[1:], self.nodes.num_rows]
-        groups = [Trees(self.nodes[start:end]) for start, end in zip(starts, ends)]
-        return [(trees, LeafIndex.build(trees)) for trees in groups]
+        groups = [Trees(self.nodes[a:b]) for a, b in pairwise([*starts, self.nodes.num_rows])]
+        return [(trees, LeafIndex(trees, [*self._numbers], [*self._flags])) for trees in groups]
 
     def _sum_over_leaves(
-        self, inputs: Column, per_node: Callable[[Trees], np.ndarray], data_type: str
+        self, features: DataFrame, per_node: Callable[[Trees], np.ndarray], data_type: str
     ) -> Column:
+        """The category travels as text, so a row costs the same however many flags there are."""
         parts = [(index, per_node(trees)) for trees, index in self._indexed_trees]
+        flagged = pa.array(self._flags.values(), pa.string())
 
-        def sum_over_leaves(arrays: pa.Array) -> pa.Array:
-            rows = arrays.flatten().to_numpy(zero_copy_only=False).reshape(len(arrays), -1)
-            sums = sum(index.total(rows, values) for index, values in parts)
+        def sum_over_leaves(category: pa.Array, *columns: pa.Array) -> pa.Array:
+            flag = pc.index_in(category, flagged).fill_null(-1).to_numpy()
+            numbers = [column.to_numpy(zero_copy_only=False) for column in columns]
+            sums = sum(index.total(numbers, flag, values) for index, values in parts)
             return pa.array(sums if sums.ndim == 1 else list(sums))
 
-        return F.arrow_udf(sum_over_leaves, data_type)(inputs)
+        numbers = aligned_columns(features, list(self._numbers.values()))
+        return F.arrow_udf(sum_over_leaves, data_type)("category", *numbers)

@@ -15,11 +15,14 @@ from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.functions.labels import is_fraud, is_labelled
 from tillwatch.models.packaged import FraudModel
 from tillwatch.operators.reshape import small_table
+from tillwatch.operators.sampling import count_labels
 
 REASONS_PER_ALERT = 3
-SHUFFLES = 4
+SHUFFLES = 10
 ROWS_PER_SHUFFLE_GROUP = 2_000
 
+_UNSHUFFLED = "none"
+
 
 def explain_alerts(
     model: FraudModel, transactions: DataFrame, k: int = REASONS_PER_ALERT
@@ -27,9 +30,7 @@ def explain_alerts(
     """For each alert, the ``k`` features that raised its score most. Nothing is shuffled."""
     ensemble = model.ensemble
     alerts = model.predict(transactions).where("prediction = 1")
-    credited = alerts.select(
-        "row_id", "score", ensemble.contributions(ensemble.inputs(alerts)).alias("credits")
-    )
+    credited = alerts.select("row_id", "score", ensemble.contributions(alerts).alias("credits"))
     ranked = "array_sort(transform(credits, (c, i) -> struct(-c AS against, i AS feature_no)))"
     top = credited.selectExpr("*", f"posexplode(slice({ranked}, 1, {k}).feature_no) AS (pos, i)")
     return top.select(
@@ -90,39 +91,39 @@ def shuffle_importance(
 
     Rows are dealt into small random groups and shuffled within them. Every row is then as likely
     as any other to lend a row its value, as in a shuffle of the whole table, at the cost of a
-    single exchange for all features and repetitions.
+    single exchange for all features. Chance enters mostly through the rare label, so its rows are
+    scored after each of the ``shuffles``, and the other label's after proportionally fewer.
     """
     labelled = transactions.where(is_labelled())
-    n_rows = labelled.count()
-    n_groups = max(1, math.ceil(n_rows / ROWS_PER_SHUFFLE_GROUP))
+    label_rows = count_labels(labelled)
+    n_rows, n_rare = sum(label_rows.values()), min(label_rows.values(), default=0)
+    repeats = np.ceil([shuffles * n_rare / label_rows.get(label, math.inf) for label in (0, 1)])
     features = model.baseline.with_features(labelled)
     rows = features.select("row_id", LABEL, "category", *NUMERIC_FEATURES)
-    trials = [None, *NUMERIC_FEATURES * shuffles]
 
-    def run_trials(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
+    def shuffle_group(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
         group, random = group.sort_by("row_id"), np.random.default_rng([seed, key[0].as_py()])
-        versions = []
-        for trial_no, name in enumerate(trials):
-            columns = dict(zip(group.column_names, group.columns))
-            if name:
-                columns[name] = group[name].take(random.permutation(len(group)))
-            versions.append(pa.table({**columns, "trial_no": np.full(len(group), trial_no)}))
-        return pa.concat_tables(versions)
+        is_scored = np.arange(shuffles)[:, None] < repeats[group[LABEL].to_numpy()]
+        in_order = np.broadcast_to(np.arange(len(group)), is_scored.shape)
+        takers = group.take(in_order[is_scored])
+        versions = {_UNSHUFFLED: group}
+        for name in NUMERIC_FEATURES:
+            lent = group[name].take(random.permuted(in_order, axis=1)[is_scored])
+            versions[name] = takers.set_column(group.column_names.index(name), name, lent)
+        named = [
+            version.append_column("feature", pa.repeat(name, len(version)))
+            for name, version in versions.items()
+        ]
+        return pa.concat_tables(named, promote_options="default")
 
+    n_groups = max(1, math.ceil(n_rows / ROWS_PER_SHUFFLE_GROUP))
     group_no = F.pmod(F.xxhash64(F.lit(seed), "row_id"), n_groups).alias("group_no")
-    schema = rows.schema.toNullable().add("trial_no", "long")
-    shuffled = rows.groupBy(group_no).applyInArrow(run_trials, schema)
-    measured = evaluate(model.ensemble.predict(shuffled), ["trial_no"])
-    auc = dict(measured.select("trial_no", "roc_auc").collect())
-
-    def outcome(feature: str) -> tuple:
-        if auc.get(0) is None:
-            return feature, n_rows, None, None, None
-        mean = sum(auc[no] for no, name in enumerate(trials) if name == feature) / shuffles
-        return feature, n_rows, auc[0], mean, auc[0] - mean
-
+    schema = rows.schema.toNullable().add("feature", "string")
+    shuffled = rows.groupBy(group_no).applyInArrow(shuffle_group, schema)
+    measured = evaluate(model.ensemble.predict(shuffled), ["feature"])
+    auc = dict(measured.select("feature", "roc_auc").collect())
     return small_table(
         transactions.sparkSession,
-        map(outcome, NUMERIC_FEATURES),
-        "feature string, n_rows bigint, baseline_auc double, shuffled_auc double, auc_drop double",
-    )
+        [(name, n_rows, auc.get(_UNSHUFFLED), auc.get(name)) for name in NUMERIC_FEATURES],
+        "feature string, n_rows bigint, baseline_auc double, shuffled_auc double",
+    ).withColumn("auc_drop", F.expr("baseline_auc - shuffled_auc"))

@@ -1,16 +1,19 @@
 """Find the leaf that each row reaches in each tree, for one Arrow batch inside a task.
 
 Walking trees node by node is slow in NumPy. As in QuickScorer (Lucchese et al., SIGIR 2015), each
-feature's value instead selects a bit set of the leaves that it leaves possible. The intersection
-over all features holds exactly one leaf per tree.
+input's value instead selects a bit set of the leaves that it leaves possible. The intersection
+over all inputs holds exactly one leaf per tree.
 """
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import reduce
+from operator import iand
 
 import numpy as np
 import pyarrow as pa
 
 _WORD = 64
+_ROWS_IN_CACHE = 128
 
 
 class Trees:
@@ -41,60 +44,66 @@ class Trees:
                 credits[children, self.feature_no[parents]] += step
         return credits
 
-    def possible_nodes(self, feature_no: int, cuts: np.ndarray) -> np.ndarray:
-        """Per node, which values can reach it: up to each cut, above all cuts, and null."""
-        values = np.append(cuts, [np.inf, np.nan])
-        possible = np.ones((len(self.value), len(values)), dtype=bool)
+    def reachable(self, feature_nos: Sequence[int], goes_left: np.ndarray) -> np.ndarray:
+        """Per node and value of one input, whether the tests of these features let it get there."""
+        reachable = np.ones_like(goes_left)
         for parents in self.levels:
-            goes_left = values <= self.threshold[parents, None]
-            goes_left[:, -1] = self.missing_left[parents]
-            untested = self.feature_no[parents, None] != feature_no
-            possible[self.left[parents]] = possible[parents] & (untested | goes_left)
-            possible[self.right[parents]] = possible[parents] & (untested | ~goes_left)
-        return possible
+            is_open = ~np.isin(self.feature_no[parents, None], feature_nos)
+            reachable[self.left[parents]] = reachable[parents] & (is_open | goes_left[parents])
+            reachable[self.right[parents]] = reachable[parents] & (is_open | ~goes_left[parents])
+        return reachable
 
 
-@dataclass(frozen=True)
 class LeafIndex:
-    """Bit sets over the leaves. Each tree starts a new word, so a word never holds two answers."""
+    """Bit sets over the leaves. Each tree starts a new word, so a word never holds two answers.
 
-    leaf_at_bit: np.ndarray
-    all_leaves: np.ndarray
-    features: list[tuple[int, np.ndarray, np.ndarray]]
+    A numeric feature has one set for each range between its thresholds and one for null. At most
+    one flag is set on a row, so all flags together are a single input with one set per flag and a
+    last one for none.
+    """
 
-    @classmethod
-    def build(cls, trees: Trees) -> "LeafIndex":
+    def __init__(self, trees: Trees, number_nos: Sequence[int], flag_nos: Sequence[int]):
         leaves = np.flatnonzero(trees.feature_no < 0)
         per_tree = np.split(leaves, np.flatnonzero(np.diff(trees.tree_no[leaves])) + 1)
         padded = [np.pad(part, (0, -len(part) % _WORD), constant_values=-1) for part in per_tree]
-        leaf_at_bit = np.concatenate(padded)
-
-        def bit_sets(possible: np.ndarray) -> np.ndarray:
-            bits = possible[leaf_at_bit].T & (leaf_at_bit >= 0)
-            return np.ascontiguousarray(np.packbits(bits, axis=1, bitorder="little")).view("<u8")
-
-        features = []
-        for feature_no in np.unique(trees.feature_no[trees.feature_no >= 0]):
-            cuts = np.unique(trees.threshold[trees.feature_no == feature_no])
-            features.append((feature_no, cuts, bit_sets(trees.possible_nodes(feature_no, cuts))))
-        features.sort(key=lambda feature: len(feature[1]))
-        return cls(leaf_at_bit, bit_sets(np.ones((len(trees.value), 1), dtype=bool)), features)
-
-    def total(self, rows: np.ndarray, per_node: np.ndarray) -> np.ndarray:
-        """For each row of feature values, the sum of ``per_node`` over the leaves it reaches."""
-        # Rows that have agreed on every feature so far share one bit set. The coarsest features
-        # come first, so most intersections are made for a few dozen sets instead of for each row.
-        possible, set_of_row = self.all_leaves, np.zeros(len(rows), dtype=np.int64)
-        for feature_no, cuts, allowed in self.features:
-            values = rows[:, feature_no]
-            bins = np.searchsorted(cuts, values) + np.isnan(values)
-            seen = pa.array(set_of_row * len(allowed) + bins).dictionary_encode()
-            old_set, new_bin = np.divmod(seen.dictionary.to_numpy(), len(allowed))
-            possible = possible[old_set] & allowed[new_bin]
-            set_of_row = seen.indices.to_numpy().astype(np.int64)
-        found = np.flatnonzero(possible)
-        # A word that is a power of two has its bit's number in the exponent of its double.
-        in_word = (possible.ravel()[found].astype(np.float64).view(np.int64) >> 52) - 1023
-        bits = found % possible.shape[1] * _WORD + in_word
-        leaves = self.leaf_at_bit[bits].reshape(len(possible), -1)
-        return sum(per_node[of_tree] for of_tree in leaves.T)[set_of_row]
+        self._leaf_at_bit = np.concatenate(padded)
+
+        self._cuts = [np.unique(trees.threshold[trees.feature_no == no]) for no in number_nos]
+        self._sets = []
+        for feature_no, cuts in zip(number_nos, self._cuts):
+            goes_left = np.append(cuts, np.inf) <= trees.threshold[:, None]
+            goes_left = np.column_stack([goes_left, trees.missing_left])
+            self._sets.append(self._bit_sets(trees.reachable([feature_no], goes_left)))
+        tested_flag = trees.feature_no[:, None] == [*flag_nos, -1]
+        goes_left = tested_flag <= trees.threshold[:, None]
+        self._sets.append(self._bit_sets(trees.reachable(flag_nos, goes_left)))
+
+    def total(
+        self, numbers: Sequence[np.ndarray], flag: np.ndarray, per_node: np.ndarray
+    ) -> np.ndarray:
+        """For each row, the sum of ``per_node`` over the leaves that it reaches.
+
+        Args:
+            numbers: The rows' values of each numeric feature, with NaN for null.
+            flag: Which of the flags each row has set, or -1.
+        """
+        ranges = [np.searchsorted(cuts, x) + np.isnan(x) for cuts, x in zip(self._cuts, numbers)]
+        choices = list(zip(self._sets, [*ranges, flag]))
+
+        # Subtracting 1 turns a word's only bit into that many ones, and an empty word into 64.
+        # So each word gets a 65th slot, which adds nothing.
+        at_slot = np.insert(per_node[self._leaf_at_bit.reshape(-1, _WORD)], _WORD, 0, axis=1)
+        first_slots = np.arange(len(at_slot)) * (_WORD + 1)
+        at_slot = at_slot.reshape(-1, *per_node.shape[1:])
+
+        totals = []
+        for start in range(0, len(flag), _ROWS_IN_CACHE):
+            part = slice(start, start + _ROWS_IN_CACHE)
+            reached = reduce(iand, (sets.take(chosen[part], axis=0) for sets, chosen in choices))
+            slots = first_slots + np.bitwise_count(reached - 1)
+            totals.append(at_slot.take(slots, axis=0).sum(axis=1))
+        return np.concatenate(totals)
+
+    def _bit_sets(self, reachable: np.ndarray) -> np.ndarray:
+        bits = reachable[self._leaf_at_bit].T & (self._leaf_at_bit >= 0)
+        return np.ascontiguousarray(np.packbits(bits, axis=1, bitorder="little")).view("<u8")

@@ -8,8 +8,9 @@ row. The rows are shuffled once, and nothing is joined back to them.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillwatch.functions.names import exact_column
 from tillwatch.operators.slices import SALT, SLICE, KeySlices
@@ -66,20 +67,28 @@ def ordered_totals(
 
     in_slice = Window.partitionBy(*groups, SLICE, SALT)
     windows = {name: in_slice.orderBy(order(key)) for name, order in orders.items()}
-    summed = placed.withColumns(
-        {
-            name: F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
-            for name, window in windows.items()
-        }
-    )
-    if not unique_keys:
-        summed = summed.withColumns(
-            {name: F.first(name).over(w.rangeBetween(0, 0)) for name, w in windows.items()}
-        )
+    summed = _sum_preceding_keys(placed, key, windows, unique_keys)
     totals = {name: F.coalesce(name, F.lit(0)) for name in values}
     return summed.where("_is_row").withColumns(totals).drop(SLICE, SALT, "_is_row")
 
 
+def _sum_preceding_keys(
+    rows: DataFrame, key: str, windows: Mapping[str, WindowSpec], unique_keys: bool
+) -> DataFrame:
+    """Replace each named column by its sum over the strictly preceding keys of its window."""
+    start = Window.unboundedPreceding
+    if isinstance(rows.schema[key].dataType, IntegralType) and not unique_keys:
+        frames = {name: window.rangeBetween(start, -1) for name, window in windows.items()}
+        return rows.withColumns({name: F.sum(name).over(frame) for name, frame in frames.items()})
+    frames = {name: window.rowsBetween(start, -1) for name, window in windows.items()}
+    summed = rows.withColumns({name: F.sum(name).over(frame) for name, frame in frames.items()})
+    if unique_keys:
+        return summed
+    # No range can end just short of a fraction, so equal keys take the sum of the first of them.
+    ties = {name: window.rangeBetween(0, 0) for name, window in windows.items()}
+    return summed.withColumns({name: F.first(name).over(frame) for name, frame in ties.items()})
+
+
 def _totals_of_other_slices(placed: DataFrame, groups: Sequence[str], orders: Mapping) -> DataFrame:
     """One row per window, holding the sums of the slices that precede it in each order."""
     per_slice = placed.groupBy(*groups, SLICE, SALT).agg(*[F.sum(n).alias(n) for n in orders])

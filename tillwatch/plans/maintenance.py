@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.rates import total
+from tillwatch.functions.numbers import total
 from tillwatch.operators.reshape import latest_per_key
 from tillwatch.session import materialize
 from tillwatch.sources.feed import MESSAGE_ORDER

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.columns import LABEL, NUMERIC_FEATURES, TIME
 from tillwatch.functions import clock
-from tillwatch.functions.rates import share
+from tillwatch.functions.numbers import share
 from tillwatch.operators.ordered import ordered_totals
 from tillwatch.session import materialize
 

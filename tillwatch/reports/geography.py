@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.labels import case_counts, fraud_rate, is_labelled
-from tillwatch.functions.rates import total
+from tillwatch.functions.numbers import total
 from tillwatch.operators.grid import label_regions
 from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.ordered import rank_descending

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.columns import LABEL
-from tillwatch.functions.bands import band_name
 from tillwatch.functions.labels import case_counts, fraud_rate, is_fraud
-from tillwatch.functions.rates import total
+from tillwatch.functions.numbers import band_name, total
 from tillwatch.reports.profile import fraud_dimensions
 
 AMOUNT_BAND_EDGES = (0, 10, 50, 100, 250, 500, 1000)

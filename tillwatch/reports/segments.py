@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.columns import LABEL, RATIO, TIME
 from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.functions import clock
-from tillwatch.functions.bands import band_name
 from tillwatch.functions.labels import case_counts, fraud_rate, is_fraud, is_labelled, is_legit
-from tillwatch.functions.rates import share, total
+from tillwatch.functions.numbers import band_name, rounded, share, total
 from tillwatch.operators.ordered import rank_descending
 from tillwatch.operators.reshape import by_dimension
 from tillwatch.session import materialize
@@ -117,7 +116,7 @@ def spike_bands(transactions: DataFrame) -> DataFrame:
     rated = CategoryBaseline.fit(transactions).with_ratio(transactions.where(is_labelled()))
     # Rounding keeps a ratio that is exactly on an edge from falling below it through noise.
     bands = (
-        rated.withColumn(RATIO, F.round(RATIO, 9))
+        rated.withColumn(RATIO, rounded(F.col(RATIO), 9))
         .groupBy(
             band_name(RATIO, RATIO_BAND_EDGES).alias("ratio_band"),
             clock.is_night().alias("is_night"),
