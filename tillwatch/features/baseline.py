@@ -20,6 +20,13 @@ def amount_ratio(mean: Column | str) -> Column:
     return F.try_divide("amt", mean)
 
 
+def with_time_features(transactions: DataFrame) -> DataFrame:
+    """Add the predictors that need nothing but the row's own time and birth date."""
+    return transactions.withColumns(
+        {"age": clock.age(), "is_night": clock.is_night(), "is_weekend": clock.is_weekend()}
+    )
+
+
 @dataclass(frozen=True)
 class CategoryBaseline:
     """The category vocabulary, in code point order, and each category's mean amount.
@@ -73,9 +80,7 @@ class CategoryBaseline:
 
     def with_features(self, transactions: DataFrame) -> DataFrame:
         """Add every numeric predictor to a batch or a stream. The category stays as text."""
-        return self.with_ratio(transactions).withColumns(
-            {"age": clock.age(), "is_night": clock.is_night(), "is_weekend": clock.is_weekend()}
-        )
+        return with_time_features(self.with_ratio(transactions))
 
     def category_flags(self, drop_first: bool = True) -> Column:
         """A row's flags as one array, from the ``vocabulary_no`` that ``with_ratio`` added."""

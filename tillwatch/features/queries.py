@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.columns import LABEL, MODEL_INPUTS, NUMERIC_FEATURES, RATIO
+from tillwatch.columns import DATASET_TABLES, LABEL, MODEL_INPUTS, NUMERIC_FEATURES, RATIO
 from tillwatch.features import blocks, history
 from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.features.filling import fill_missing, learn_fill_values
 from tillwatch.features.layout import aligned_features
+from tillwatch.functions.labels import case_counts, is_labelled
 from tillwatch.models.ensemble import SAVED_FOREST, describe_model
-from tillwatch.operators.reshape import small_table, stack
+from tillwatch.operators.ordered import number_rows
+from tillwatch.operators.reshape import small_table, stack, union_all
 from tillwatch.operators.sampling import first_rows, split_by_label
 from tillwatch.session import run_concurrently
 from tillwatch.sources.tables import read_datasets, read_table
@@ -111,7 +113,8 @@ def first_n_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     def take(extract: tuple[str, int]) -> DataFrame:
         table, n = extract
         rows = read_table(spark, data_dir, table).select("row_id", *MODEL_INPUTS)
-        return first_rows(rows, n).select("row_no", *rows.columns)
+        numbered = number_rows(first_rows(rows, n), "row_id", "position")
+        return numbered.selectExpr("position + 1 AS row_no", *rows.columns)
 
     taken = run_concurrently(spark, take, EXTRACTS.values())
     return stack(dict(zip(EXTRACTS, taken)), "extract_name")
@@ -128,3 +131,15 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
             for name, by_label in counts.items()
         }
     )
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the rows go: how many of each table train, validate, evaluate or lack a label."""
+    train, holdout = (read_table(spark, data_dir, table) for table in DATASET_TABLES.values())
+    unlabelled = train.where(~is_labelled().eqNullSafe(True))
+    uses = {
+        "train": union_all([split_by_label(train).rows, unlabelled]),
+        "test": holdout.withColumn("split", F.when(is_labelled(), "holdout")),
+    }
+    use = F.coalesce("split", F.lit("unlabelled")).alias("used_for")
+    return stack(uses, "dataset").groupBy("dataset", use).agg(*case_counts())

@@ -36,11 +36,12 @@ members AS (
     ) USING (node_no)
 )
 SELECT node_no,
-       count(*) AS n_rows,
+       count(row_id) AS n_rows,
        count(*) FILTER (is_fraud = 1) AS fraud_cases,
        ['amt', 'age', 'is_night', 'is_weekend'][any_value(tests.came_by)] AS feature,
        any_value(tests.came_at) AS threshold
 FROM members
+FULL JOIN (SELECT 1 AS node_no) AS root USING (node_no)
 LEFT JOIN (SELECT DISTINCT node_no // 2 AS node_no, came_by, came_at FROM members) AS tests
     USING (node_no)
 GROUP BY node_no

@@ -3,8 +3,6 @@
 Pass a ``warehouse`` to keep the results. Without one they go to shared scratch space.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ from tillwatch.models.fitting import fit_forest
 from tillwatch.models.packaged import MODEL_MARK, FraudModel, read_ensemble
 from tillwatch.plans import ingest, maintenance, modelling
 from tillwatch.plans.workflow import Workflow
-from tillwatch.sources.delivery import list_inbox, unpacked_inbox
 from tillwatch.sources.feed import MESSAGE_ORDER, messages_in_force
+from tillwatch.sources.inbox import Inbox
 from tillwatch.sources.tables import read_table
 from tillwatch.sources.warehouse import Warehouse, partition_name
 
@@ -33,9 +31,9 @@ def ingest_transaction_files(
 ) -> DataFrame:
     """Load the delivered CSV files into typed train and test tables, replacing what they held."""
     warehouse = warehouse or Warehouse.scratch(spark, "load")
-    inbox = unpacked_inbox(read_table(spark, data_dir, "csv_lines"))
+    inbox = Inbox.from_archive(read_table(spark, data_dir, "csv_lines"))
     with warehouse.change() as change:
-        ingest.replace_from_inbox(change, inbox)
+        ingest.replace_with_delivery(change, inbox.delivery())
     return ingest.loaded_rows(warehouse.snapshot(), "txn_id", "merchant", *MODEL_INPUTS)
 
 
@@ -48,9 +46,8 @@ def ingest_resume(
     and the load is complete when one finds nothing new.
     """
     warehouse = warehouse or Warehouse.scratch(spark, "load")
-    inbox = unpacked_inbox(read_table(spark, data_dir, "csv_lines"))
-    even_share = math.ceil(list_inbox(inbox).count() / RESUMABLE_COMMITS)
-    files_per_commit = min(even_share, ingest.FILES_PER_COMMIT)
+    inbox = Inbox.from_archive(read_table(spark, data_dir, "csv_lines"))
+    files_per_commit = ingest.even_batch_size(inbox, RESUMABLE_COMMITS)
     loaded = ingest.append_new_files(warehouse, inbox, files_per_commit, max_commits=1)
     while loaded:
         loaded = ingest.append_new_files(warehouse, inbox, files_per_commit)
@@ -104,7 +101,7 @@ def files_to_holdout_run(
     """
     warehouse = warehouse or Warehouse.scratch(spark, "run")
     is_loaded = "load" in Workflow(warehouse).finished()
-    inbox = None if is_loaded else unpacked_inbox(read_table(spark, data_dir, "csv_lines"))
+    inbox = None if is_loaded else Inbox.from_archive(read_table(spark, data_dir, "csv_lines"))
     return Workflow(warehouse, inbox).run()
 
 

@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 
 from tillwatch.errors import MissingInputError
 from tillwatch.evaluation.metrics import evaluate
+from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.functions.rates import CELLS, metrics
 from tillwatch.models.experiments import scored_cases
 from tillwatch.models.fitting import TREES
 from tillwatch.models.packaged import FraudModel
-from tillwatch.plans.ingest import replace_from_inbox
+from tillwatch.operators.sampling import first_rows
+from tillwatch.plans.ingest import replace_with_delivery
 from tillwatch.plans.modelling import REPORTED_METRICS, select_model, write_features
 from tillwatch.reports.profile import profile
-from tillwatch.sources.files import Location
+from tillwatch.sources.inbox import Inbox, NamedFiles
 from tillwatch.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,28 +40,45 @@ _FINISHED = "finished_stages"
 
 @dataclass(frozen=True)
 class Workflow:
-    """One run over the CSV files in ``inbox``, with its results in ``warehouse``."""
+    """One run from CSV files to a holdout report.
+
+    The defaults use every row and the training means throughout. The last four settings reproduce
+    a system that works in chunks and on the first rows only, for comparison with its results.
+
+    Attributes:
+        warehouse: Takes the results.
+        files: The input. Only the load stage needs it.
+        trees: The size of each candidate model.
+        feature_format: 'csv' or 'parquet'.
+        block_rows: Take the training ratios within blocks of this many rows.
+        train_rows: Train and validate on this many first rows.
+        holdout_rows: Evaluate on this many first rows.
+        own_holdout_means: Take the holdout's ratios from its own category means.
+    """
 
     warehouse: Warehouse
-    inbox: Location | None = None
+    files: Inbox | NamedFiles | None = None
     trees: int = TREES
     feature_format: str = "csv"
+    block_rows: int | None = None
+    train_rows: int | None = None
+    holdout_rows: int | None = None
+    own_holdout_means: bool = False
 
     def finished(self) -> dict[str, dict]:
-        """The stages whose results are current, each with what it reported."""
+        """The stages that have run on the current tables, each with what it reported."""
         return self.warehouse.snapshot().marks.get(_FINISHED, {})
 
     def run(self) -> DataFrame:
-        """Run the stages that have not finished, or all for another inbox, and summarize."""
-        if self.inbox and self.finished().get("load", {}).get("inbox") != self.inbox.path:
-            self.run_stage("load")
+        """Run the stages that have not finished with these settings, and summarize."""
         for stage in STAGES:
-            if stage not in self.finished():
+            earlier, settings = self.finished().get(stage), self._settings(stage)
+            if earlier is None or (settings and settings != earlier["settings"]):
                 self.run_stage(stage)
         return self.summary()
 
-    def run_stage(self, stage: str) -> None:
-        """Run one stage, finished or not. The stages that it feeds become unfinished."""
+    def run_stage(self, stage: str) -> dict:
+        """Run one stage and return its report. The stages that it feeds become unfinished."""
         log.info("The %s stage starts.", stage)
         work = {
             "load": self._load,
@@ -69,10 +88,12 @@ class Workflow:
             "evaluate": self._evaluate,
         }
         with self.warehouse.change() as change:
+            report = work[stage](change)
             finished = change.marks.setdefault(_FINISHED, {})
-            finished[stage] = work[stage](change)
+            finished[stage] = {**report, "settings": self._settings(stage)}
             for later in STAGES[stage]:
                 finished.pop(later, None)
+        return report
 
     def summary(self) -> DataFrame:
         """One row that follows the rows through every stage and ends in the holdout metrics."""
@@ -99,23 +120,42 @@ class Workflow:
             "roc_auc",
         )
 
+    def _settings(self, stage: str) -> list:
+        """The settings that a stage's result depends on."""
+        return {
+            "load": [str(self.files)] if self.files else [],
+            "profile": [],
+            "features": [self.feature_format, self.block_rows],
+            "train": [self.trees, self.train_rows],
+            "evaluate": [self.holdout_rows, self.own_holdout_means],
+        }[stage]
+
     def _load(self, change: Change) -> dict:
-        if self.inbox is None:
-            raise MissingInputError("The load stage needs a folder of CSV files.")
-        return {"inbox": self.inbox.path, **replace_from_inbox(change, self.inbox)}
+        if self.files is None:
+            raise MissingInputError("The load stage must be told where the CSV files are.")
+        delivery = self.files.delivery()
+        if delivery.headers.count() == 0:
+            raise MissingInputError(f"There are no CSV files at {self.files}.")
+        return replace_with_delivery(change, delivery)
 
     def _profile(self, change: Change) -> dict:
         change.replace("fraud_profile", profile(change.read("fraud_train")))
         return {}
 
     def _features(self, change: Change) -> dict:
-        return {"rows": write_features(change, change.read("fraud_train"), self.feature_format)}
+        training = change.read("fraud_train")
+        return {"rows": write_features(change, training, self.feature_format, self.block_rows)}
 
     def _train(self, change: Change) -> dict:
-        return {"best_model": select_model(change, self.trees)}
+        return {"best_model": select_model(change, self.trees, self.train_rows)}
 
     def _evaluate(self, change: Change) -> dict:
-        measured = evaluate(scored_cases(FraudModel.load(change), change.read("fraud_test")))
+        model, holdout = FraudModel.load(change), change.read("fraud_test")
+        if self.holdout_rows:
+            holdout = first_rows(holdout, self.holdout_rows)
+        if self.own_holdout_means:
+            model = FraudModel(model.ensemble, CategoryBaseline.fit(holdout))
+        measured = evaluate(scored_cases(model, holdout))
         report = measured.select("n_rows", "n_frauds", *REPORTED_METRICS)
         change.replace("holdout_report", report.withColumns(metrics("false_positive_rate")))
         return {}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.columns import DATASET_TABLES
+from tillwatch.columns import DATASET_TABLES, LABEL
 from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.models.ensemble import SAVED_FOREST, describe_model
 from tillwatch.operators.reshape import stack
@@ -20,6 +20,11 @@ def fraud_profile(
     return warehouse.save("fraud_profile", profile.profile(_training(spark, data_dir)))
 
 
+def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows per label."""
+    return _training(spark, data_dir).groupBy(LABEL).agg(F.count("*").alias("total"))
+
+
 def fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud cases per category, the worst first."""
     cases = profile.fraud_cases_by(_training(spark, data_dir), "category")

@@ -3,13 +3,16 @@
 import logging
 import math
 import tempfile
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from tillwatch.errors import LoadError, MissingInputError
 from tillwatch.functions.names import exact_column
@@ -23,6 +26,10 @@ SETTINGS_PREFIX = "spark.tillwatch.jdbc."
 WRITE_BATCH_ROWS = 50_000
 FETCH_ROWS = 200_000
 LOAD_ATTEMPTS = 3
+STRIDES_PER_READER = 4
+
+# Without an index, each reader makes the database go through the whole table.
+MAX_READERS_UNINDEXED = 4
 
 
 @dataclass(frozen=True)
@@ -33,12 +40,14 @@ class Database:
         url: The JDBC address.
         options: Further options for Spark's JDBC source, such as ``user`` and ``password``.
         max_connections: How many tasks may talk to the database at once.
+        min_rows_per_reader: A smaller share of a table is not worth a connection.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 32
+    min_rows_per_reader: int = 5_000
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Database":
@@ -62,27 +71,62 @@ class Database:
         return cls(spark, f"jdbc:derby:{folder}/payments;create=true", max_connections=4)
 
     def load(
-        self, table: str, rows: DataFrame, append: bool = False, batch_rows: int = WRITE_BATCH_ROWS
+        self,
+        table: str,
+        rows: DataFrame,
+        key: str = "row_id",
+        append: bool = False,
+        batch_rows: int = WRITE_BATCH_ROWS,
     ) -> int:
         """Replace or extend a table, and return the number of rows that it then holds.
 
         Column types are those that Spark's dialect for the database chooses. Each task is one
         transaction, so a failed task leaves nothing behind. A task that is lost just after its
-        commit runs again, which the count reveals; a replacement is then made anew.
+        commit runs again, which the count reveals; a replacement is then made anew. A new table
+        that is large enough for many readers gets an index on ``key``.
         """
         expected = rows.count() + (self.count(table) if append else 0)
-        options = {**self._options(), "batchsize": batch_rows, "numPartitions": self.max_connections}
-        writer = rows.write.format("jdbc").options(dbtable=table, **options)
+        as_text = {name: exact_column(name).cast("string") for name in self._unsafe_times(rows)}
+        writer = (
+            rows.withColumns(as_text)
+            .write.format("jdbc")
+            .options(dbtable=table, batchsize=batch_rows, numPartitions=self.max_connections)
+            .options(**self._options())
+        )
         for _ in range(1 if append else LOAD_ATTEMPTS):
             try:
                 writer.save(mode="append" if append else "overwrite")
             except (Py4JJavaError, PySparkException) as error:
                 raise LoadError(f"The database did not take the rows for {table}.") from error
-            arrived = self.count(table)
-            log.info("The database table %s holds %d rows.", table, arrived)
-            if arrived == expected:
-                return arrived
-        raise LoadError(f"The database table {table} holds {arrived} rows instead of {expected}.")
+            if (arrived := self.count(table)) == expected:
+                break
+        else:
+            raise LoadError(f"The database table {table} holds {arrived} rows, not {expected}.")
+        if not append and key in rows.columns and self._readers(arrived) > MAX_READERS_UNINDEXED:
+            index = f"{table.split('.')[-1]}_by_key"
+            self.execute(f"CREATE INDEX {index} ON {table} ({self._quoted(key)})")
+        log.info("The database table %s holds %d rows.", table, arrived)
+        return arrived
+
+    def scan(
+        self, table: str, columns: StructType, key: str = "row_id", fetch_rows: int = FETCH_ROWS
+    ) -> DataFrame:
+        """Some columns of a table, read in parallel by ranges of an integer key.
+
+        Only those columns are asked for. They are cast to the given types, so a table that holds
+        its times as text serves as well.
+        """
+        reader = self.spark.read.options(**self._options())
+        try:
+            described = reader.jdbc(self.url, table)
+        except (Py4JJavaError, PySparkException) as error:
+            raise MissingInputError(f"The database table {table} cannot be read.") from error
+        if missing := [name for name in (key, *columns.names) if name not in described.columns]:
+            raise MissingInputError(f"The database table {table} has no column {missing[0]}.")
+        as_text = ", ".join(f"`{name}` string" for name in self._unsafe_times(described))
+        reader = reader.options(fetchsize=fetch_rows, customSchema=as_text)
+        rows = reader.jdbc(self.url, table, predicates=self._key_ranges(table, self._quoted(key)))
+        return rows.select(*[exact_column(c.name).cast(c.dataType) for c in columns])
 
     def count(self, table: str) -> int:
         """The number of rows, counted by the database."""
@@ -92,42 +136,65 @@ class Database:
         """The result of a statement that the database runs itself, read by one task."""
         return self.spark.read.load(format="jdbc", query=statement, **self._options())
 
-    def scan(
-        self,
-        table: str,
-        columns: Sequence[str],
-        key: str = "row_id",
-        fetch_rows: int = FETCH_ROWS,
-        rows_per_reader: int = WRITE_BATCH_ROWS,
-    ) -> DataFrame:
-        """The named columns of a table, read in parallel by ranges of an integer key.
+    def execute(self, statement: str) -> None:
+        """Have the database run a statement that returns no rows."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.putAll(dict(self.options))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().execute(statement)
 
-        Only those columns are asked for. The first and last range are open-ended and the first
-        takes null keys, so every row is read once whatever the gaps between keys.
-        """
-        reader = self.spark.read.format("jdbc").options(dbtable=table, **self._options())
-        try:
-            present = reader.load().columns
-        except (Py4JJavaError, PySparkException) as error:
-            raise MissingInputError(f"The database table {table} cannot be read.") from error
-        if missing := [name for name in (key, *columns) if name not in present]:
-            raise MissingInputError(f"The database table {table} has no column {missing[0]}.")
+    def _key_ranges(self, table: str, key: str) -> list[str]:
+        """Conditions that every row meets exactly one of, and about equally many rows each.
 
-        quoted = self._dialect().quoteIdentifier(key)
-        extent = f"SELECT COUNT(*) AS n, MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}"
-        n_rows, low, high = self.query(extent).first()
-        readers = min(self.max_connections, math.ceil(n_rows / rows_per_reader))
-        if readers > 1 and low is not None:
-            reader = reader.options(
-                partitionColumn=key, lowerBound=low, upperBound=high, numPartitions=readers
-            )
-        return reader.load(fetchsize=fetch_rows).select(*map(exact_column, columns))
+        Equal strides from the least to the greatest key would give one reader the whole table if a
+        single key lies far out. So the database counts the rows per stride, and crowded strides
+        are divided again.
+        """
+        cuts: set[int] = set()
+        strides = self._count_strides(table, key, cuts)
+        n_rows = sum(n for _, _, n in strides)
+        readers = self._readers(n_rows)
+        parts = STRIDES_PER_READER * readers
+        while crowded := [(lo, hi) for lo, hi, n in strides if lo < hi and n * readers > n_rows]:
+            cuts |= {lo + 1 + (hi - lo) * i // parts for lo, hi in crowded for i in range(parts)}
+            strides = self._count_strides(table, key, cuts)
+
+        last_keys, rows_before = {}, 0
+        for _, high, n in strides:
+            last_keys[rows_before * readers // n_rows] = high
+            rows_before += n
+        ends = list(last_keys.values())[:-1]
+        if not ends:
+            return ["1 = 1"]
+        between = [f"{key} > {low} AND {key} <= {high}" for low, high in pairwise(ends)]
+        return [f"{key} IS NULL OR {key} <= {ends[0]}", *between, f"{key} > {ends[-1]}"]
+
+    def _count_strides(self, table: str, key: str, cuts: set[int]) -> list[tuple[int, ...]]:
+        """The least key, greatest key and number of rows between neighbouring cuts, in order."""
+        cases = " ".join(f"WHEN {key} < {cut} THEN {no}" for no, cut in enumerate(sorted(cuts)))
+        counted = self.query(
+            f"SELECT MIN(k) AS lo, MAX(k) AS hi, COUNT(*) AS n FROM (SELECT {key} AS k,"
+            f" CASE WHEN {key} IS NULL THEN -1 {cases} ELSE {len(cuts)} END AS stride_no"
+            f" FROM {table}) keyed WHERE stride_no >= 0 GROUP BY stride_no"
+        )
+        return sorted(tuple(map(int, row)) for row in counted.collect())
+
+    def _readers(self, n_rows: int) -> int:
+        return min(self.max_connections, math.ceil(n_rows / self.min_rows_per_reader))
+
+    def _unsafe_times(self, rows: DataFrame) -> list[str]:
+        """The columns that must travel as text, since JDBC moves times by the JVM's own zone."""
+        zone = self.spark._jvm.java.time.ZoneId.systemDefault().normalized().getId()
+        times = [c.name for c in rows.schema if isinstance(c.dataType, TimestampNTZType)]
+        return [] if zone == "Z" else times
 
     def _options(self) -> dict:
         return {"url": self.url, "preferTimestampNTZ": True, **self.options}
 
-    def _dialect(self):
-        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+    def _quoted(self, name: str) -> str:
+        dialects = getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects")
+        return dialects.get(self.url).quoteIdentifier(name)
 
 
 def control_totals(transactions: DataFrame) -> DataFrame:

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.columns import DATASET_TABLES, MODEL_INPUTS, TIME
+from tillwatch.columns import DATASET_TABLES, LABEL, MODEL_INPUTS, TIME
 from tillwatch.functions.clock import month_start
 from tillwatch.functions.labels import is_fraud
 from tillwatch.operators.reshape import stack
 from tillwatch.session import run_concurrently
 from tillwatch.sources.database import Database, control_totals
-from tillwatch.sources.delivery import Delivery, infer_column_types
+from tillwatch.sources.delivery import Delivery
 from tillwatch.sources.feed import with_parse_status
-from tillwatch.sources.tables import read_table, run_sql
+from tillwatch.sources.inference import infer_column_types, with_inferred_types
+from tillwatch.sources.tables import columns_of, read_table, run_sql
 from tillwatch.sources.warehouse import Warehouse
 
 FRAUD_CASES_IN_BOTH_PERIODS = """
@@ -30,6 +31,15 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(Delivery.from_archive(read_table(spark, data_dir, "csv_lines")))
 
 
+def csv_scan(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
+    """All columns of a dataset's CSV lines, bound by header and typed by what the values allow.
+
+    Nothing is validated, which makes this the first look at an unfamiliar delivery.
+    """
+    lines = read_table(spark, data_dir, "csv_lines").where(F.col("dataset") == dataset)
+    return with_inferred_types(Delivery.from_archive(lines))
+
+
 def ingest_rejects(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -86,7 +96,7 @@ def database_bulk_load(
 
     def load_and_read_back(table: str) -> DataFrame:
         database.load(table, read_table(spark, data_dir, table))
-        return database.scan(table, ["category", "is_fraud", "amt", TIME, "memo"])
+        return database.scan(table, columns_of(table, "category", LABEL, "amt", TIME, "memo"))
 
     arrived = run_concurrently(spark, load_and_read_back, DATASET_TABLES.values())
     return control_totals(stack(dict(zip(DATASET_TABLES, arrived)), "dataset"))
@@ -98,4 +108,4 @@ def database_column_scan(
     """Put the training table into a database, and fetch only the modelling columns from it."""
     database = database or Database.from_session(spark)
     database.load("fraud_train", read_table(spark, data_dir, "fraud_train"))
-    return database.scan("fraud_train", ["row_id", *MODEL_INPUTS])
+    return database.scan("fraud_train", columns_of("fraud_train", "row_id", *MODEL_INPUTS))

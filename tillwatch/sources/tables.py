@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwatch.columns import DATASET_TABLES
 from tillwatch.errors import MissingInputError
@@ -41,6 +42,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(_locate(spark, data_dir, name).path)
 
 
+def columns_of(name: str, *columns: str) -> StructType:
+    """Some columns of an input table, with their declared types."""
+    declared = StructType.fromDDL(SCHEMAS[name])
+    return StructType([declared[column] for column in columns])
+
+
 def read_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training and holdout transactions together, told apart by ``dataset``."""
     tables = {key: read_table(spark, data_dir, name) for key, name in DATASET_TABLES.items()}

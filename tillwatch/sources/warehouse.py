@@ -132,6 +132,10 @@ class Change(Snapshot):
                 self._entry(table)["folders"].pop(name, None)
         self._add(table, rows.schema, folders)
 
+    def declare(self, table: str, schema: str) -> None:
+        """Make sure that a table exists and has these columns, without writing rows."""
+        self._add(table, StructType.fromDDL(schema), {})
+
     def drop(self, table: str) -> None:
         """Forget a table if it exists."""
         self._tables.pop(table, None)

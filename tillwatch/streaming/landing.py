@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.columns import LABEL, MODEL_INPUTS
-from tillwatch.plans.ingest import FILES_PER_COMMIT, append_delivery
-from tillwatch.sources.delivery import Delivery, require_inbox, text_lines
+from tillwatch.plans.ingest import FILES_PER_COMMIT, append_delivery, declare_tables
+from tillwatch.sources.delivery import Delivery
 from tillwatch.sources.feed import with_parse_status
-from tillwatch.sources.files import Location
+from tillwatch.sources.inbox import Inbox
 from tillwatch.sources.warehouse import Change, Warehouse
 from tillwatch.streaming.runner import first_deliveries, start_stream
 
@@ -17,20 +17,19 @@ _RAW_TIMES = ("time_text", "time_status", "dob_text", "dob_status")
 
 
 def watch_inbox(
-    inbox: Location,
+    inbox: Inbox,
     warehouse: Warehouse,
     every: str | None = None,
     files_per_batch: int = FILES_PER_COMMIT,
 ) -> StreamingQuery:
     """Append CSV files to the train and test tables as they appear, by the batch load's rules."""
-    require_inbox(inbox)
-    reader = warehouse.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    text = text_lines(reader.text(inbox.path, recursiveFileLookup=True))
+    arriving, identity = inbox.arriving_lines(files_per_batch), inbox.identity()
+    declare_tables(warehouse)
 
     def load(change: Change, lines: DataFrame) -> None:
-        append_delivery(change, Delivery.from_text(lines, inbox), fixed_schema=True)
+        append_delivery(change, Delivery.from_text(lines, identity), fixed_schema=True)
 
-    return start_stream(text, warehouse, "inbox", load, every)
+    return start_stream(arriving, warehouse, "inbox", load, every)
 
 
 def land_messages(

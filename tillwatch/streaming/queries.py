@@ -4,16 +4,14 @@ Each query takes a session and a data folder. Called again with the same ``wareh
 the feed or the score log reads only the files that are new.
 """
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.columns import MODEL_INPUTS
 from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.models.ensemble import SAVED_FOREST
 from tillwatch.models.packaged import FraudModel
-from tillwatch.plans.ingest import FILES_PER_COMMIT, loaded_rows
-from tillwatch.sources.delivery import list_inbox, unpacked_inbox
+from tillwatch.plans.ingest import even_batch_size, loaded_rows
+from tillwatch.sources.inbox import Inbox
 from tillwatch.sources.tables import read_table, stream_table
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming import bursts, landing, monitors, profile, scoring
@@ -24,8 +22,8 @@ INBOX_BATCHES = 3
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the delivered CSV files to the train and test tables, a few files per batch."""
     warehouse = Warehouse.scratch(spark, "inbox-stream")
-    inbox = unpacked_inbox(read_table(spark, data_dir, "csv_lines"))
-    per_batch = min(math.ceil(list_inbox(inbox).count() / INBOX_BATCHES), FILES_PER_COMMIT)
+    inbox = Inbox.from_archive(read_table(spark, data_dir, "csv_lines"))
+    per_batch = even_batch_size(inbox, INBOX_BATCHES)
     landing.watch_inbox(inbox, warehouse, files_per_batch=per_batch).awaitTermination()
     return loaded_rows(warehouse.snapshot(), "file_name", "txn_id", *MODEL_INPUTS)
 

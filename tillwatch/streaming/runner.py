@@ -1,5 +1,6 @@
 """Start a stream whose every micro-batch changes a warehouse exactly once."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -11,6 +12,9 @@ from tillwatch.sources.warehouse import Change, Warehouse
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A stream copies the session's settings as it starts, so starts must not overlap.
+_STARTING = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -42,7 +46,7 @@ def start_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
-    with _stream_defaults(stream.sparkSession):
+    with _STARTING, _stream_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=f"{warehouse.root.path}/streams/{name}")
 
 
