@@ -1,11 +1,16 @@
 """Helpers that the tests share: running SQL in DuckDB, and comparing tables."""
 
 import math
+from contextlib import contextmanager
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 
+from tests.made_up import arrow_table
 from tillwatch.sources.tables import SCHEMAS
 
 
@@ -28,6 +33,52 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         assert _is_close(got, wanted), f"{actual.column_names}: {got} != {wanted}"
 
 
+def frame(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
+    """Rows with the schema of an input table. Columns that a row leaves out are null."""
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+def records(rows: DataFrame) -> list[dict]:
+    """The rows as dictionaries, with times exactly as Spark holds them."""
+    return rows.toArrow().to_pylist()
+
+
+def keyed(rows: DataFrame, *key: str) -> dict:
+    """The ``records`` by a key that must be unique."""
+    found = records(rows)
+    by_key = {itemgetter(*key)(record): record for record in found}
+    assert len(by_key) == len(found)
+    return by_key
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan as it was finally run."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def pairwise_auc(labels, scores) -> float:
+    """ROC-AUC by its definition: every fraud against every honest case."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    difference = scores[labels == 1][:, None] - scores[labels == 0]
+    return float((np.sign(difference).mean() + 1) / 2)
+
+
 def _described(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"[{field.type.value_type}]" if pa.types.is_list(field.type) else field.type)

@@ -40,14 +40,16 @@ def compare_block_sizes(
     """For each block size, how far the ratios within blocks lie from the whole-table ratios."""
     baseline = CategoryBaseline.fit(transactions)
     numbered = number_rows(transactions.select("row_id", "category", "amt"), "row_id", "position")
+    sizes = sorted(sizes, reverse=True)
     block_nos = {f"block_{size}": F.expr(f"position DIV {size}") for size in sizes}
     rows = baseline.with_ratio(numbered).dropna(subset=[RATIO]).withColumns(block_nos)
 
-    # Each window also names the larger blocks that its own blocks nest in. Going from small to
-    # large, all windows over nested blocks then share one shuffle and one sort.
-    rows = rows.repartition("vocabulary_no", f"block_{max(sizes)}")
-    for size in sorted(sizes):
-        nested_in = [f"block_{other}" for other in sorted(sizes, reverse=True) if other % size == 0]
+    # Each window also names the larger blocks that its own blocks nest in, so that all windows
+    # over nested blocks can use this one shuffle and sort.
+    order = ["vocabulary_no", *block_nos]
+    rows = rows.repartition(*order[:2]).sortWithinPartitions(order)
+    for size in sizes:
+        nested_in = [f"block_{other}" for other in sizes if other % size == 0]
         block_mean = F.avg("amt").over(Window.partitionBy("vocabulary_no", *nested_in))
         gap = F.abs(amount_ratio(block_mean) - F.col(RATIO))
         rows = rows.withColumn(str(size), rounded(gap, 6))

@@ -1,6 +1,6 @@
 """Fraud rates and losses by category, merchant, day, age and size of payment."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.columns import LABEL, RATIO, TIME
@@ -169,6 +169,12 @@ def card_reach(transactions: DataFrame) -> DataFrame:
     cards = by_dimension(transactions.where("card_id IS NOT NULL"), buckets, "card_id", victim)
     return cards.groupBy("dimension", "bucket").agg(
         F.count("*").alias("n_rows"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("card_id", SKETCH_BITS)).alias("active_cards"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("victim", SKETCH_BITS)).alias("victim_cards"),
+        _distinct_estimate("card_id").alias("active_cards"),
+        _distinct_estimate("victim").alias("victim_cards"),
     )
+
+
+def _distinct_estimate(column: str) -> Column:
+    """A sketch's estimate depends on the order of its rows until it has been through a union."""
+    sketch = F.hll_sketch_agg(column, SKETCH_BITS)
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
