@@ -32,9 +32,9 @@ def deliver(spark, folder: Path, files: dict[str, list[str]], line_end: str = "\
     return Inbox(Location(spark, str(folder)))
 
 
-def replace(warehouse, files) -> dict[str, int]:
+def replace(warehouse, files, **portions) -> dict[str, int]:
     with warehouse.change() as change:
-        return ingest.replace_with_delivery(change, files.delivery())
+        return ingest.replace_tables(change, files.deliveries(**portions))
 
 
 def txn_ids(warehouse, table: str = "fraud_train") -> list[int]:
@@ -48,8 +48,8 @@ def test_columns_bind_by_each_files_header_and_further_ones_are_kept(spark, ware
     ]
     files = {"train/a b%.csv": wide, "test/b.csv": [HEADER, payment(1)]}
     inbox = deliver(spark, tmp_path / "in", files, line_end="\r\n")
-    counts = {"fraud_train": 1, "fraud_test": 1, "quarantine": 0}
-    assert replace(warehouse, inbox) == counts == replace(warehouse, inbox)
+    counts = {"fraud_train": 1, "fraud_test": 1, "quarantine": 0, "load_progress": 2}
+    assert replace(warehouse, inbox) == counts == replace(warehouse, inbox, files_at_once=1)
     [row] = records(warehouse.read("fraud_train"))
     typed = [-2.0, datetime(2024, 3, 10, 2, 30), 'a, "b"', date(1980, 5, 5), 1]
     assert [row[name] for name in MODEL_INPUTS] == typed
@@ -62,7 +62,7 @@ def test_a_file_read_by_many_tasks_loses_only_its_first_line(spark, warehouse, t
     lines = [HEADER, *map(payment, range(300)), HEADER, " ", "", *map(payment, range(300, 600))]
     inbox = deliver(spark, tmp_path / "in", {"train/big.csv": lines})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        assert inbox.delivery().lines.rdd.getNumPartitions() > 10
+        assert next(inbox.deliveries()).lines.rdd.getNumPartitions() > 10
         replace(warehouse, inbox)
     assert txn_ids(warehouse) == list(range(600))
     refused = warehouse.read("quarantine").select("line_text", "reason").collect()

@@ -115,7 +115,7 @@ def quarterly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each behavioural feature changes the odds of fraud, by a logistic model."""
     training = _training(spark, data_dir)
-    return odds_ratios(CategoryBaseline.fit(training).with_features(training))
+    return odds_ratios(CategoryBaseline.fit(training).with_features(use_all_cores(training)))
 
 
 def fraud_rule_tree(spark: SparkSession, data_dir: str) -> DataFrame:

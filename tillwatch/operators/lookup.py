@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillwatch.operators.ordered import number_rows
 from tillwatch.session import materialize
 
-MAX_BROADCAST_ROWS = 1_000_000
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_ROWS = 250_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)

@@ -46,13 +46,12 @@ def ordered_totals(
     orders = dict.fromkeys(before or (), F.asc_nulls_first)
     orders |= dict.fromkeys(after or (), F.desc_nulls_first)
     has_key = F.col(key).isNotNull()
-    is_sliced = has_key if large_groups is None else has_key & large_groups
-    if slices is None:
-        slices = KeySlices.sample(rows if large_groups is None else rows.where(large_groups), key)
+    is_large = F.lit(True) if large_groups is None else large_groups
+    slices = slices or KeySlices.sample(rows.where(is_large), key)
 
     placed = slices.assign(rows, key)
     salt = 0 if unique_keys else slices.salt(F.xxhash64(*map(exact_column, rows.columns)))
-    stays_whole = has_key & ~is_sliced
+    stays_whole = has_key & ~is_large
     placed = placed.withColumns(
         {
             SLICE: F.when(stays_whole, 0).otherwise(F.col(SLICE)),
@@ -62,7 +61,8 @@ def ordered_totals(
         }
     )
     if slices.count > 1:
-        carried = _totals_of_other_slices(placed.where(is_sliced), groups, orders)
+        sliced = placed.where(is_large if unique_keys else is_large & has_key)
+        carried = _totals_of_other_slices(sliced, groups, orders)
         placed = placed.unionByName(carried, allowMissingColumns=True)
 
     in_slice = Window.partitionBy(*groups, SLICE, SALT)

@@ -33,7 +33,7 @@ def ingest_transaction_files(
     warehouse = warehouse or Warehouse.scratch(spark, "load")
     inbox = Inbox.from_archive(read_table(spark, data_dir, "csv_lines"))
     with warehouse.change() as change:
-        ingest.replace_with_delivery(change, inbox.delivery())
+        ingest.replace_tables(change, inbox.deliveries())
     return ingest.loaded_rows(warehouse.snapshot(), "txn_id", "merchant", *MODEL_INPUTS)
 
 

@@ -18,7 +18,7 @@ from tillwatch.models.experiments import scored_cases
 from tillwatch.models.fitting import TREES
 from tillwatch.models.packaged import FraudModel
 from tillwatch.operators.sampling import first_rows
-from tillwatch.plans.ingest import replace_with_delivery
+from tillwatch.plans.ingest import replace_tables
 from tillwatch.plans.modelling import REPORTED_METRICS, select_model, write_features
 from tillwatch.reports.profile import profile
 from tillwatch.sources.inbox import Inbox, NamedFiles
@@ -133,10 +133,10 @@ class Workflow:
     def _load(self, change: Change) -> dict:
         if self.files is None:
             raise MissingInputError("The load stage must be told where the CSV files are.")
-        delivery = self.files.delivery()
-        if delivery.headers.count() == 0:
+        counts = replace_tables(change, self.files.deliveries())
+        if not counts["load_progress"]:
             raise MissingInputError(f"There are no CSV files at {self.files}.")
-        return replace_with_delivery(change, delivery)
+        return counts
 
     def _profile(self, change: Change) -> dict:
         change.replace("fraud_profile", profile(change.read("fraud_train")))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.columns import CATEGORY_PREFIX, LABEL, MODEL_INPUTS, TIME
-from tillwatch.operators.lookup import Lookup
 from tillwatch.operators.reshape import small_table, union_all
+from tillwatch.session import materialize
 
 # Each check of a single row, with the condition under which the row fails it.
 ROW_CHECKS = {
@@ -60,10 +60,10 @@ def leaked_transactions(datasets: DataFrame) -> DataFrame:
     sides = datasets.groupBy("txn_id").agg(
         F.expr("any(dataset = 'train') AND any(dataset = 'test') AS is_shared")
     )
-    shared = Lookup.of(sides.where("is_shared").select("txn_id"))
+    shared = materialize(sides.where("is_shared").select("txn_id"))
     inputs = [name for name in MODEL_INPUTS if name != LABEL]
     versions = (
-        shared.attach(datasets, "txn_id", how="left_semi")
+        datasets.join(shared, "txn_id", "left_semi")
         .groupBy("txn_id", *inputs)
         .agg(
             F.expr("count_if(dataset = 'train') AS in_train"),

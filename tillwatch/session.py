@@ -75,6 +75,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared scratch space and read them from there.
 
     Unlike a cache, the result outlives any executor, needs no release and keeps column pruning.
+    Spark also knows its size, and broadcasts it in a join only if that is small.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")

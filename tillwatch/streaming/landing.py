@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.columns import LABEL, MODEL_INPUTS
-from tillwatch.plans.ingest import FILES_PER_COMMIT, append_delivery, declare_tables
+from tillwatch.plans.ingest import append_delivery, create_missing_tables
 from tillwatch.sources.delivery import Delivery
 from tillwatch.sources.feed import with_parse_status
-from tillwatch.sources.inbox import Inbox
+from tillwatch.sources.inbox import FILES_AT_ONCE, Inbox
 from tillwatch.sources.warehouse import Change, Warehouse
 from tillwatch.streaming.runner import first_deliveries, start_stream
 
@@ -20,14 +20,14 @@ def watch_inbox(
     inbox: Inbox,
     warehouse: Warehouse,
     every: str | None = None,
-    files_per_batch: int = FILES_PER_COMMIT,
+    files_per_batch: int = FILES_AT_ONCE,
 ) -> StreamingQuery:
     """Append CSV files to the train and test tables as they appear, by the batch load's rules."""
-    arriving, identity = inbox.arriving_lines(files_per_batch), inbox.identity()
-    declare_tables(warehouse)
+    arriving = inbox.arriving_lines(files_per_batch)
+    create_missing_tables(warehouse)
 
     def load(change: Change, lines: DataFrame) -> None:
-        append_delivery(change, Delivery.from_text(lines, identity), fixed_schema=True)
+        append_delivery(change, Delivery.from_text(lines, inbox.identity), fixed_schema=True)
 
     return start_stream(arriving, warehouse, "inbox", load, every)
 

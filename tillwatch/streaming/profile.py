@@ -21,9 +21,9 @@ from tillwatch.sources.feed import with_typed_times
 from tillwatch.sources.warehouse import Change, Warehouse
 from tillwatch.streaming.runner import start_stream, thin_out
 
-# Up to 2 ** 8 neighbouring transaction ids share a state entry. That bounds an entry's size and
+# Up to 2 ** 10 neighbouring transaction ids share a state entry. That bounds an entry's size and
 # spreads the cost of a call into Python over many transactions.
-NEIGHBOUR_BITS = 8
+NEIGHBOUR_BITS = 10
 
 _VERSION = {"txn_id": "bigint", "received": "bigint", "msg_id": "bigint", "buckets": "string"}
 _BUCKETS = "array<struct<dimension: string, bucket: string>>"
