@@ -186,7 +186,8 @@ def csv_lines(rng: random.Random) -> list[dict]:
 
 
 def models(rng: random.Random, trees: int = 8, depth: int = 8) -> dict[str, list[dict]]:
-    names = [*NUMERIC_FEATURES, *(f"category_{name}" for name in ("fuel", "Fuel", "avg", "", "old"))]
+    flags = [f"category_{name}" for name in ("fuel", "Fuel", "avg", "", "old")]
+    names = [*NUMERIC_FEATURES, *flags]
     rng.shuffle(names)
     cuts = {"amt": [0, 50.25, 170, 1e6], "age": [0, 30, 50], NUMERIC_FEATURES[-1]: [0.001, 0.7, 3]}
     saved, nodes = [], []
@@ -227,7 +228,8 @@ def _hot_or(rng: random.Random, hot, other):
 
 def _birth_date(rng: random.Random) -> date | None:
     ordinary = date(rng.choice([1950, 1973, 1974, 1994, 1995]), rng.randint(1, 12), 10)
-    return rng.choice([None, date(1900, 1, 1), date(2058, 4, 1), date(1972, 2, 29), *[ordinary] * 9])
+    odd = [None, date(1900, 1, 1), date(2058, 4, 1), date(1972, 2, 29)]
+    return rng.choice([*odd, *[ordinary] * 9])
 
 
 def _csv_line(fields: list[str]) -> str:

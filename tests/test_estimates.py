@@ -21,7 +21,9 @@ from tillwatch.sql_text import sql_text
 
 
 def test_amount_quantiles_are_values_of_nearly_the_right_rank(spark, awkward, awkward_dir):
-    many = spark.range(200_000).selectExpr("'x' AS category", "0 AS is_fraud", "exp(randn(1)) AS amt")
+    many = spark.range(200_000).selectExpr(
+        "'x' AS category", "0 AS is_fraud", "exp(randn(1)) AS amt"
+    )
     for estimated, rows in [
         (reports.approx_amount_quantiles(spark, awkward_dir), awkward["fraud_train"]),
         (amount_quantiles(many), records(many)),
@@ -34,7 +36,8 @@ def test_amount_quantiles_are_values_of_nearly_the_right_rank(spark, awkward, aw
         assert found.keys() == groups.keys()
         for key, row in found.items():
             amounts, n = np.array(groups[key]), len(groups[key])
-            assert (row["n_rows"], row["min_amt"], row["max_amt"]) == (n, min(amounts), max(amounts))
+            assert row["n_rows"] == n
+            assert (row["min_amt"], row["max_amt"]) == (min(amounts), max(amounts))
             for name, q in {"p50": 0.5, "p90": 0.9, "p99": 0.99}.items():
                 assert row[name] in amounts
                 assert (amounts < row[name]).sum() <= (q + 0.001) * n
@@ -97,8 +100,10 @@ def test_sketched_auc_holds_for_many_crowded_and_tied_scores(spark):
 
 
 def test_intervals_agree_with_resampling_the_cases_themselves(spark, awkward_dir):
-    found = keyed(evaluation.metric_confidence_intervals(spark, awkward_dir), "model_name", "metric")
-    again = keyed(evaluation.metric_confidence_intervals(spark, awkward_dir), "model_name", "metric")
+    found, again = (
+        keyed(evaluation.metric_confidence_intervals(spark, awkward_dir), "model_name", "metric")
+        for _ in range(2)
+    )
     assert found == again
     for exact in run_duckdb(sql_text("confusion_metrics"), awkward_dir).to_pylist():
         for metric in ("precision", "recall", "f1"):
@@ -118,7 +123,8 @@ def test_permutation_importance_agrees_with_shuffling_whole_columns(spark, data_
     found = keyed(permutation_importance(spark, data_dir), "feature")
     model = FraudModel.from_data_folder(spark, data_dir, "forest_2022")
     holdout = read_table(spark, data_dir, "fraud_test").where("is_fraud IN (0, 1)")
-    rows = model.predict(holdout).select("is_fraud", "score", "category", *NUMERIC_FEATURES).toArrow()
+    columns = ["is_fraud", "score", "category", *NUMERIC_FEATURES]
+    rows = model.predict(holdout).select(columns).toArrow()
     labels, random = rows["is_fraud"].to_numpy(), np.random.default_rng(0)
 
     copies = rows.take(np.tile(np.arange(len(rows)), 12))
@@ -126,7 +132,8 @@ def test_permutation_importance_agrees_with_shuffling_whole_columns(spark, data_
         order = np.concatenate([random.permutation(len(rows)) for _ in range(12)])
         shuffled = copies.set_column(rows.column_names.index(name), name, rows[name].take(order))
         scored = model.ensemble.predict(spark.createDataFrame(shuffled)).toArrow()
-        mean = np.mean([pairwise_auc(labels, s) for s in scored["score"].to_numpy().reshape(12, -1)])
+        per_shuffle = scored["score"].to_numpy().reshape(12, -1)
+        mean = np.mean([pairwise_auc(labels, scores) for scores in per_shuffle])
         row = found[name]
         assert row["n_rows"] == len(rows)
         assert row["baseline_auc"] == pytest.approx(pairwise_auc(labels, rows["score"]))

@@ -9,7 +9,7 @@ from tillwatch.columns import RATIO, TIME
 from tillwatch.errors import UnusableDataError
 from tillwatch.features import queries
 from tillwatch.features.baseline import CategoryBaseline
-from tillwatch.features.blocks import compare_block_sizes, with_block_ratio
+from tillwatch.features.blocks import COMPARED_BLOCK_ROWS, compare_block_sizes, with_block_ratio
 from tillwatch.features.history import ratio_to_card_history
 from tillwatch.features.layout import aligned_features, from_file_layout, to_file_layout
 from tillwatch.operators import lookup
@@ -93,8 +93,9 @@ def test_a_huge_amount_leaves_no_trace_once_it_is_out_of_the_card_window(spark):
 
 
 def test_block_sizes_that_do_not_nest(spark, awkward, awkward_dir):
-    compared = compare_block_sizes(frame(spark, "fraud_train", awkward["fraud_train"]), [7, 50, 700])
-    statement = sql_text("block_size_sensitivity").replace("1000, 50000, 100000, 200000", "7, 50, 700")
+    train, sizes = frame(spark, "fraud_train", awkward["fraud_train"]), [7, 50, 700]
+    compared, usual = compare_block_sizes(train, sizes), list(COMPARED_BLOCK_ROWS)
+    statement = sql_text("block_size_sensitivity").replace(str(usual), str(sizes))
     assert_same_rows(compared.toArrow(), run_duckdb(statement, awkward_dir))
 
 

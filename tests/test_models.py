@@ -76,7 +76,7 @@ def test_exported_trees_score_raw_rows_as_mllib_scores_binned_ones(
     assert ours == pytest.approx(theirs, abs=1e-9) and len(set(ours)) > 10
 
 
-def test_cells_count_every_labelled_row_and_do_not_grow_with_copies(spark, awkward, awkward_learner):
+def test_cells_count_every_row_and_do_not_grow_with_copies(spark, awkward, awkward_learner):
     labelled = sum(row["is_fraud"] in (0, 1) for row in awkward["fraud_train"])
     copies = Learner(frame(spark, "fraud_train", awkward["fraud_train"] * 20))
     for learner, factor in [(awkward_learner, 1), (copies, 20)]:
@@ -124,7 +124,8 @@ def test_selection_ranks_both_candidates_and_saves_the_winner(warehouse, train,
     for name, row in board.items():
         assert row["n_train"] + row["n_validation"] == n_labelled
         assert row["tn"] + row["fp"] + row["fn"] + row["tp"] == -(-n_labelled // 5)
-        assert row["combo_score"] == (row["f1"] + row["roc_auc"]) / 2 <= board[winner]["combo_score"]
+        assert row["combo_score"] == (row["f1"] + row["roc_auc"]) / 2
+        assert row["combo_score"] <= board[winner]["combo_score"]
         assert row["is_best"] == (name == winner)
     assert board.keys() == {"random_forest", "boosted_trees"}
 
@@ -189,7 +190,8 @@ def test_weighting_fraud_up_catches_more_and_alarms_more(train, holdout):
     rows = keyed(experiments.compare_weightings(train, holdout, FEW_TREES), "weighting")
     legit, frauds = (train.where(F.col("is_fraud") == label).count() for label in (0, 1))
     assert (rows["none"]["fraud_weight"], rows["balanced"]["fraud_weight"]) == (1, legit / frauds)
-    assert rows["balanced"]["tp"] > rows["none"]["tp"] and rows["balanced"]["fp"] > rows["none"]["fp"]
+    assert rows["balanced"]["tp"] > rows["none"]["tp"]
+    assert rows["balanced"]["fp"] > rows["none"]["fp"]
 
 
 def test_later_rows_do_not_change_a_backtested_quarter(train):

@@ -103,7 +103,8 @@ def test_split_is_exact_even_and_independent_of_partitioning(spark):
     def held_ids(table, **settings):
         return {row.row_id for row in split_by_label(table, **settings).validation.collect()}
 
-    assert held_ids(rows.repartition(7)) == {row["row_id"] for row in held} != held_ids(rows, seed=1)
+    assert held_ids(rows.repartition(7)) == {row["row_id"] for row in held}
+    assert held_ids(rows, seed=1) != {row["row_id"] for row in held}
 
 
 def test_a_label_with_no_quota_stays_in_training(spark):

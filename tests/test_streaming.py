@@ -65,7 +65,7 @@ def test_stream_equals_its_sql_after_restarts_and_a_replayed_batch(
     assert_same_rows(result, run_duckdb(sql_text(name), data_dir))
 
 
-def test_malformed_messages_are_kept_once_with_their_raw_text(spark, awkward, awkward_dir, warehouse):
+def test_malformed_messages_are_kept_once_as_raw_text(spark, awkward, awkward_dir, warehouse):
     landed = keyed(queries.stream_redelivery_filter(spark, awkward_dir, warehouse), "msg_id")
     refused = keyed(warehouse.read("malformed_messages"), "msg_id")
     assert refused and not landed.keys() & refused.keys()
@@ -109,10 +109,11 @@ def test_a_running_stream_picks_up_a_new_model(spark, awkward, awkward_dir, ware
         in_batch = records(model.predict(with_typed_times(frame(spark, "txn_feed", messages))))
         expected.update((row["msg_id"], row["score"], name, edition) for row in in_batch)
     query.stop()
-    live = warehouse.read("serviced_scores").select("msg_id", "score", "model_name", "model_edition")
+    live = warehouse.read("serviced_scores").drop("txn_id", "prediction")
     assert Counter(map(tuple, live.collect())) == expected
 
 
 def test_thinning_leaves_one_row_per_task_of_a_key_with_endless_versions(spark):
     versions = spark.range(0, 4000, numPartitions=2).selectExpr("7L AS txn_id", "id AS msg_id")
-    assert [row.msg_id for row in thin_out(versions, "txn_id", ["msg_id"]).collect()] == [1999, 3999]
+    kept = thin_out(versions, "txn_id", ["msg_id"]).collect()
+    assert [row.msg_id for row in kept] == [1999, 3999]

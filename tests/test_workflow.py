@@ -72,8 +72,8 @@ def test_the_command_line_runs_stages_alone_and_answers_sql(spark, inbox, tmp_pa
         assert main(["run", *place, "--stage", stage, *in_chunks]) == 0
     assert "combo_score" in capsys.readouterr().out
 
-    out = str(tmp_path / "out")
-    assert main(["sql", "SELECT n_train + n_validation FROM leaderboard", *place, "--out", out]) == 0
+    statement, out = "SELECT n_train + n_validation FROM leaderboard", str(tmp_path / "out")
+    assert main(["sql", statement, *place, "--out", out]) == 0
     assert 5900 < spark.read.parquet(out).first()[0] <= 6000
 
 

@@ -1,7 +1,8 @@
 -- The steps are the edges of the lower convex hull of cumulative frauds against cumulative cases.
 WITH RECURSIVE points AS (
     SELECT model_name, score,
-           sum(count(*)) OVER up_to::BIGINT AS cases, sum(sum(is_fraud)) OVER up_to::BIGINT AS frauds
+           sum(count(*)) OVER up_to::BIGINT AS cases,
+           sum(sum(is_fraud)) OVER up_to::BIGINT AS frauds
     FROM $logged_cases
     GROUP BY model_name, score
     WINDOW up_to AS (PARTITION BY model_name ORDER BY score)

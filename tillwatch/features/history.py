@@ -42,7 +42,7 @@ def ratio_to_card_history(transactions: DataFrame, days: int = CARD_HISTORY_DAYS
     moment = F.when(F.col("card_id").isNotNull(), epoch_micros())
     rows = transactions.select("row_id", "card_id", "amt", moment.alias("moment"))
     copies = F.expr("IF(moment IS NULL OR amt IS NULL, array(0), array(0, 1))")
-    # An echo sorts just after a payment at its own offset, so the window includes its first instant.
+    # An echo sorts just after a payment at the same offset: a window includes its first instant.
     echoed = rows.withColumn("is_echo", F.explode(copies)).selectExpr(
         "row_id",
         "card_id",

@@ -81,7 +81,8 @@ def complete_model_input(
         "fill_values", small_table(spark, fill_values.items(), "feature string, fill_value double")
     )
     filled = fill_missing(baseline.with_features(read_datasets(spark, data_dir)), fill_values)
-    return filled.selectExpr("dataset", "row_id", f"{LABEL} AS label", *NUMERIC_FEATURES, "n_filled")
+    label = F.col(LABEL).alias("label")
+    return filled.select("dataset", "row_id", label, *NUMERIC_FEATURES, "n_filled")
 
 
 def category_mean_by_block(

@@ -7,7 +7,9 @@ WITH counted AS (
     GROUP BY ALL
 ),
 split AS (
-    SELECT *, (n_rows + 4) // 5 AS held, (2 * held * fraud_cases + n_rows - 1) // (2 * n_rows) AS quota
+    SELECT *,
+           (n_rows + 4) // 5 AS held,
+           (2 * held * fraud_cases + n_rows - 1) // (2 * n_rows) AS quota
     FROM counted
     WHERE dataset = 'train' AND is_labelled
 )

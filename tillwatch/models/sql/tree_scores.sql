@@ -10,4 +10,5 @@ JOIN (
     WHERE feature_no < 0
     GROUP BY ALL
 ) AS leaves
-    ON leaves.model_name = inputs.model_name AND leaves.features IS NOT DISTINCT FROM inputs.features
+    ON leaves.model_name = inputs.model_name
+    AND leaves.features IS NOT DISTINCT FROM inputs.features

@@ -55,7 +55,9 @@ def booleans_to_int(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: exact_column(name).cast("int") for name in names})
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A few values, such as fitted coefficients, as a DataFrame that needs no Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)

@@ -60,7 +60,7 @@ def class_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_question_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Eight exploratory questions: imbalance, categories, hours, places, sizes, ages, days, shops."""
+    """Eight standing questions: imbalance, categories, hours, places, sizes, ages, days, shops."""
     return questions.answer_questions(_training(spark, data_dir))
 
 

@@ -13,7 +13,8 @@ counted AS (
     SELECT dataset, column_name, n_files,
            count(*) FILTER (cell = '') AS n_empty,
            count(*) FILTER (regexp_full_match(cell, '-?[0-9]{1,18}')) AS n_integer,
-           count(*) FILTER (regexp_full_match(cell, '-?[0-9]+(\.[0-9]+)?')) - n_integer AS n_decimal,
+           count(*) FILTER (regexp_full_match(cell, '-?[0-9]+(\.[0-9]+)?')) - n_integer
+               AS n_decimal,
            count(cell) - n_empty - n_integer - n_decimal AS n_other
     FROM named LEFT JOIN cells USING (dataset, column_name)
     GROUP BY dataset, column_name, n_files

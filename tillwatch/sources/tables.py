@@ -19,13 +19,17 @@ _TRANSACTIONS = """
 SCHEMAS = {
     "fraud_train": _TRANSACTIONS,
     "fraud_test": _TRANSACTIONS,
-    "csv_lines": "line_id bigint, file_name string, dataset string, line_no bigint, line_text string",
+    "csv_lines": """
+        line_id bigint, file_name string, dataset string, line_no bigint, line_text string
+    """,
     "txn_feed": """
         msg_id bigint, received_at timestamp_ntz, txn_id bigint, card_id bigint,
         trans_date_trans_time string, dob string, category string, amt double, is_fraud int
     """,
     "score_log": "row_id bigint, model_name string, scored_at timestamp_ntz, score double",
-    "saved_models": "model_name string, kind string, feature_names array<string>, base_margin double",
+    "saved_models": """
+        model_name string, kind string, feature_names array<string>, base_margin double
+    """,
     "model_nodes": """
         node_id bigint, model_name string, tree_no int, node_no int, feature_no int,
         threshold double, left_no int, right_no int, missing_left boolean, n_samples bigint,

@@ -14,7 +14,8 @@ SELECT card_id, burst_start,
        count(DISTINCT txn_id) AS n_transactions,
        max(amt) AS max_amt
 FROM (
-    SELECT *, max(paid_at) FILTER (opens) OVER (PARTITION BY card_id ORDER BY paid_at) AS burst_start
+    SELECT *,
+           max(paid_at) FILTER (opens) OVER (PARTITION BY card_id ORDER BY paid_at) AS burst_start
     FROM opened
 )
 GROUP BY card_id, burst_start
