@@ -56,7 +56,7 @@ def arrow_table(name: str, rows: list[dict]) -> pa.Table:
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
-    train = transactions(rng, 1500, [*CATEGORIES, "gone"])
+    train = transactions(rng, 1500, [*CATEGORIES, "gone", "two\r\nlines"])
     test = transactions(rng, 400, [*CATEGORIES, "new"])
     for copy, original in zip(test[:20], train):
         copy.update(original, row_id=copy["row_id"], is_fraud=rng.choice([0, 1, None]))

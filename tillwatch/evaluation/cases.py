@@ -27,5 +27,5 @@ def logged_cases(score_log: DataFrame, transactions: DataFrame) -> DataFrame:
 def final_decisions(score_log: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each scorer's last score for each transaction; of two at the same time, the higher."""
     answered = score_log.where("score IS NOT NULL")
-    last = latest_per_key(answered, [MODEL, "row_id"], ["scored_at", "score"])
+    last = latest_per_key(answered, ["row_id", MODEL], ["scored_at", "score"])
     return last.join(transactions, "row_id")

@@ -1,5 +1,6 @@
 """Column names that come from data: CSV headers and category values."""
 
+import re
 import zlib
 from collections.abc import Iterable
 
@@ -18,14 +19,17 @@ def storable_names(
 ) -> dict[str, str]:
     """Give each name a column name that Spark, which ignores case, can tell from the others.
 
-    A name stays as it is unless it is blank, is ``reserved``, or differs only by case from one
-    that is ``in_use`` or came earlier. Then it gets a suffix that depends on the name alone, so
-    later additions to the same table arrive in the same column.
+    A name stays as it is unless it is blank, spans lines, is ``reserved``, or differs only by case
+    from one that is ``in_use`` or came earlier. Then it gets a suffix that depends on the name
+    alone, so later additions to the same table arrive in the same column.
     """
     owners: dict[str, str | None] = {name.lower(): name for name in in_use}
     owners.update({name.lower(): None for name in ("", *reserved)})
     stored = {}
     for name in names:
-        is_owner = owners.setdefault(name.lower(), name) == name
-        stored[name] = name if is_owner else f"{name or 'unnamed'}_{zlib.crc32(name.encode()):x}"
+        one_line = re.sub("[\r\n]", " ", name)
+        if name == one_line and owners.setdefault(name.lower(), name) == name:
+            stored[name] = name
+        else:
+            stored[name] = f"{one_line or 'unnamed'}_{zlib.crc32(name.encode()):x}"
     return stored

@@ -43,6 +43,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """For each key, the row that is greatest in the ``order`` columns.
 
     Every task reduces its own rows first, so a key with very many versions shuffles few rows.
+    Spark sorts by the keys to do so, which is fastest if the most varied one comes first.
     """
     rest = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*map(exact_column, rest)), F.struct(*order))

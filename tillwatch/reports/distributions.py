@@ -9,6 +9,7 @@ from tillwatch.columns import LABEL, NUMERIC_FEATURES, TIME
 from tillwatch.functions import clock
 from tillwatch.functions.numbers import share
 from tillwatch.operators.ordered import ordered_totals
+from tillwatch.operators.reshape import union_all
 from tillwatch.session import materialize
 
 DRIFT_BINS = 10
@@ -75,7 +76,9 @@ def correlations(features: DataFrame) -> DataFrame:
     """
     pairs = list(combinations(sorted([*NUMERIC_FEATURES, LABEL]), 2))
     values = ", ".join(f"named_struct('a', double({a}), 'b', double({b}))" for a, b in pairs)
-    complete = features.selectExpr(f"posexplode(array({values})) AS (pair_no, pair)").selectExpr(
+    # A row of nulls counts for nothing, but keeps all pairs in the result of an empty table.
+    rows = union_all([features, features.sparkSession.range(0, 1, numPartitions=1).select()])
+    complete = rows.selectExpr(f"posexplode(array({values})) AS (pair_no, pair)").selectExpr(
         "pair_no", "IF(pair.b IS NULL, NULL, pair.a) AS a", "IF(pair.a IS NULL, NULL, pair.b) AS b"
     )
     moments = complete.groupBy("pair_no").agg(

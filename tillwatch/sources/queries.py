@@ -46,7 +46,7 @@ def ingest_rejects(
     """Quarantine every CSV line that a load refuses, with the reason, so it can be sent again."""
     warehouse = warehouse or Warehouse.scratch(spark, "rejects")
     delivery = Delivery.from_archive(read_table(spark, data_dir, "csv_lines"))
-    return warehouse.save("quarantine", delivery.rejects(delivery.judge()))
+    return warehouse.save("quarantine", delivery.refused_lines())
 
 
 def parse_times(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.session import is_local
 from tillwatch.sources.warehouse import Change, Warehouse
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -77,12 +78,14 @@ def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Settings for a stream that starts in this block, where the session has none of its own.
 
     State that is never evicted must live on disk, and be saved by its changes, not as a whole.
+    On a single machine, Spark's 200 state stores per operator would only slow each batch down.
     """
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])
