@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, frame, session_settings
-from tillwatch.columns import TIME
+from tillwatch.cli import main
+from tillwatch.columns import MODEL_INPUTS, TIME
 from tillwatch.errors import LoadError, MissingInputError
 from tillwatch.sources.database import Database
 from tillwatch.sources.tables import columns_of
@@ -81,3 +82,14 @@ def test_the_connection_comes_from_the_session_and_is_not_printed(spark):
         database = Database.from_session(spark)
     assert (database.url, database.options) == ("jdbc:none", {"password": "made-up"})
     assert "made-up" not in repr(database)
+
+
+def test_tables_go_to_the_database_and_back_by_command_line(spark, database, awkward, warehouse):
+    for table in ("fraud_train", "fraud_test"):
+        warehouse.save(table, frame(spark, table, awkward[table]))
+    before, place = warehouse.read("fraud_test"), ["--warehouse", warehouse.root.path]
+    assert main(["export", *place]) == 1
+    with session_settings(spark, {"spark.tillwatch.jdbc.url": database.url}):
+        assert main(["export", *place]) == 0 == main(["import", *place, "--key", "card_id"])
+    after = warehouse.read("fraud_test")
+    assert_same_rows(after.drop("row_id").toArrow(), before.select(*MODEL_INPUTS).toArrow())

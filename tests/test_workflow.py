@@ -8,6 +8,7 @@ from tests.support import run_duckdb
 from tillwatch.cli import main
 from tillwatch.errors import MissingInputError
 from tillwatch.plans import workflow as stages
+from tillwatch.plans.ingest import append_new_files
 from tillwatch.plans.workflow import STAGES, Workflow
 from tillwatch.sources.inbox import Inbox
 from tillwatch.sources.tables import read_table
@@ -38,7 +39,7 @@ def test_a_stopped_run_resumes_and_accounts_for_every_row(
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(stages, "select_model", lambda *_: 1 / 0)
         workflow.run()
-    assert list(workflow.finished()) == ["load", "profile", "features"]
+    assert list(filter(workflow.is_finished, STAGES)) == ["load", "profile", "features"]
 
     summary = workflow.run().first().asDict()
     assert workflow.run().first().asDict() == summary
@@ -51,7 +52,16 @@ def test_a_stopped_run_resumes_and_accounts_for_every_row(
     trial = replace(workflow, files=None, holdout_rows=500, own_holdout_means=True).run().first()
     assert 450 < trial.holdout_rows <= 500 and warehouse.snapshot().version == len(STAGES) + 1
     workflow.run_stage("features")
-    assert set(workflow.finished()) == {"load", "profile", "features"}
+    assert list(filter(workflow.is_finished, STAGES)) == ["load", "profile", "features"]
+
+
+def test_appended_files_make_the_stages_that_read_them_due_again(warehouse, inbox):
+    workflow = Workflow(warehouse)
+    append_new_files(warehouse, inbox, files_per_commit=8, max_commits=1)
+    workflow.run_stage("profile")
+    assert workflow.is_finished("load") and workflow.is_finished("profile")
+    append_new_files(warehouse, inbox)
+    assert not workflow.is_finished("profile")
 
 
 @pytest.mark.parametrize("stage", STAGES)

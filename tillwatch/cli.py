@@ -12,9 +12,12 @@ from tillwatch.catalog import all_queries
 from tillwatch.columns import DATASET_TABLES
 from tillwatch.errors import LoadError, MissingInputError, UnusableDataError
 from tillwatch.models.fitting import TREES
+from tillwatch.operators.reshape import small_table
 from tillwatch.plans.ingest import append_new_files, reconcile
+from tillwatch.plans.transfer import export_tables, import_tables
 from tillwatch.plans.workflow import STAGES, Workflow
 from tillwatch.session import build_session
+from tillwatch.sources.database import Database
 from tillwatch.sources.files import Location
 from tillwatch.sources.inbox import Inbox, NamedFiles
 from tillwatch.sources.tables import run_sql
@@ -41,8 +44,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
+    settings = dict(setting.split("=", 1) for setting in args.conf)
     try:
-        result = args.action(build_session(args.master), args)
+        result = args.action(build_session(args.master, settings), args)
     except (MissingInputError, UnusableDataError, LoadError) as error:
         print(f"tillwatch: {error}", file=sys.stderr)
         return 1
@@ -80,6 +84,17 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reconcile(warehouse.snapshot())
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    counts = export_tables(Warehouse(spark, args.warehouse).snapshot(), Database.configured(spark))
+    return small_table(spark, counts.items(), "table string, n_rows bigint")
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    with Warehouse(spark, args.warehouse).change() as change:
+        counts = import_tables(change, Database.configured(spark), args.key)
+    return small_table(spark, counts.items(), "table string, n_rows bigint")
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = all_queries()[args.name]
     if not args.warehouse:
@@ -104,6 +119,7 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=description, description=description)
         options.set_defaults(action=action)
         options.add_argument("--master", help="a Spark master such as local[8]")
+        options.add_argument("--conf", action="append", default=[], metavar="SETTING=VALUE")
         options.add_argument("--out", help="a new folder for the result, instead of printing it")
         return options
 
@@ -124,6 +140,13 @@ def _parser() -> argparse.ArgumentParser:
     append.add_argument("--warehouse", required=True)
     append.add_argument("--inbox", required=True)
 
+    export = command("export", _export, "copy the transaction tables into the session's database")
+    export.add_argument("--warehouse", required=True)
+
+    fetch = command("import", _import, "take the transaction tables from the session's database")
+    fetch.add_argument("--warehouse", required=True)
+    fetch.add_argument("--key", default="row_id", help="an integer column to divide the reading by")
+
     query = command("query", _query, "run a ready-made query on a folder of Parquet tables")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("--data", required=True, help="the folder of input tables")

@@ -82,6 +82,11 @@ class CategoryBaseline:
         """Add every numeric predictor to a batch or a stream. The category stays as text."""
         return with_time_features(self.with_ratio(transactions))
 
+    @staticmethod
+    def known_category() -> Column:
+        """After ``with_ratio``: the category if it is in the vocabulary, otherwise null."""
+        return F.when(F.col("vocabulary_no").isNotNull(), F.col("category")).alias("known_category")
+
     def category_flags(self, drop_first: bool = True) -> Column:
         """A row's flags as one array, from the ``vocabulary_no`` that ``with_ratio`` added."""
         dropped = int(drop_first)

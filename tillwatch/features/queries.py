@@ -43,7 +43,7 @@ def holdout_features_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
     baseline = CategoryBaseline.fit(read_table(spark, data_dir, "fraud_train"))
     return baseline.with_features(read_table(spark, data_dir, "fraud_test")).select(
         "row_id",
-        F.expr("IF(vocabulary_no IS NULL, NULL, category) AS known_category"),
+        baseline.known_category(),
         "category_avg",
         RATIO,
         "age",

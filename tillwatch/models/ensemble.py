@@ -30,7 +30,7 @@ SAVED_BOOSTED = "boosted_2022"
 FOREST, BOOSTED = "forest", "boosted"
 
 # A model goes to every task, so its size is checked. It does not grow with the rows scored.
-MAX_NODES = 2_000_000
+MAX_NODES = 1_000_000
 # An index grows with its leaves times its thresholds, so a large model gets several.
 NODES_PER_INDEX = 16_384
 

@@ -100,7 +100,7 @@ def files_to_holdout_run(
     Called again with the same warehouse, it continues where it stopped.
     """
     warehouse = warehouse or Warehouse.scratch(spark, "run")
-    is_loaded = "load" in Workflow(warehouse).finished()
+    is_loaded = Workflow(warehouse).is_finished("load")
     inbox = None if is_loaded else Inbox.from_archive(read_table(spark, data_dir, "csv_lines"))
     return Workflow(warehouse, inbox).run()
 

@@ -1,7 +1,8 @@
 """The whole way from CSV files to a holdout report, in five stages that can be resumed.
 
 Stages share nothing but the warehouse. A stage's tables and the note that it has finished are
-published together, so after a stop a stage has either happened or not.
+published together, so after a stop a stage has either happened or not. The note says which
+settings and table versions the stage used, so new rows or a new model make it due again.
 """
 
 import logging
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.columns import DATASET_TABLES
 from tillwatch.errors import MissingInputError
 from tillwatch.evaluation.metrics import evaluate
 from tillwatch.features.baseline import CategoryBaseline
@@ -22,21 +24,19 @@ from tillwatch.plans.ingest import replace_tables
 from tillwatch.plans.modelling import REPORTED_METRICS, select_model, write_features
 from tillwatch.reports.profile import profile
 from tillwatch.sources.inbox import Inbox, NamedFiles
-from tillwatch.sources.warehouse import Change, Warehouse
+from tillwatch.sources.warehouse import Change, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
-# The stages in order, each with the later stages that its output feeds.
+# The stages in order, each with the tables that it reads.
 STAGES = {
-    "load": ("profile", "features", "train", "evaluate"),
-    "profile": (),
-    "features": ("train", "evaluate"),
-    "train": ("evaluate",),
-    "evaluate": (),
+    "load": (),
+    "profile": ("fraud_train",),
+    "features": ("fraud_train",),
+    "train": ("features",),
+    "evaluate": ("fraud_test", "model_nodes"),
 }
 
-_FINISHED = "finished_stages"
-
 
 @dataclass(frozen=True)
 class Workflow:
@@ -65,20 +65,22 @@ class Workflow:
     holdout_rows: int | None = None
     own_holdout_means: bool = False
 
-    def finished(self) -> dict[str, dict]:
-        """The stages that have run on the current tables, each with what it reported."""
-        return self.warehouse.snapshot().marks.get(_FINISHED, {})
+    def is_finished(self, stage: str) -> bool:
+        """Whether a stage has run with these settings on its input as that is now."""
+        snapshot = self.warehouse.snapshot()
+        if stage == "load" and self.files is None:
+            return all(map(snapshot.has, DATASET_TABLES.values()))
+        return snapshot.marks.get(f"stage:{stage}") == self._basis(stage, snapshot)
 
     def run(self) -> DataFrame:
-        """Run the stages that have not finished with these settings, and summarize."""
+        """Run the stages that are not finished, and summarize."""
         for stage in STAGES:
-            earlier, settings = self.finished().get(stage), self._settings(stage)
-            if earlier is None or (settings and settings != earlier["settings"]):
+            if not self.is_finished(stage):
                 self.run_stage(stage)
         return self.summary()
 
-    def run_stage(self, stage: str) -> dict:
-        """Run one stage and return its report. The stages that it feeds become unfinished."""
+    def run_stage(self, stage: str) -> None:
+        """Run one stage, finished or not."""
         log.info("The %s stage starts.", stage)
         work = {
             "load": self._load,
@@ -88,68 +90,62 @@ class Workflow:
             "evaluate": self._evaluate,
         }
         with self.warehouse.change() as change:
-            report = work[stage](change)
-            finished = change.marks.setdefault(_FINISHED, {})
-            finished[stage] = {**report, "settings": self._settings(stage)}
-            for later in STAGES[stage]:
-                finished.pop(later, None)
-        return report
+            change.marks[f"stage:{stage}"] = self._basis(stage, change)
+            work[stage](change)
 
     def summary(self) -> DataFrame:
         """One row that follows the rows through every stage and ends in the holdout metrics."""
-        snapshot, reported = self.warehouse.snapshot(), self.finished()
-        if unfinished := [stage for stage in STAGES if stage not in reported]:
-            raise MissingInputError(f"The {unfinished[0]} stage has not finished.")
+        snapshot = self.warehouse.snapshot()
+        rows = snapshot.row_counts(*filter(snapshot.has, [*DATASET_TABLES.values(), "quarantine"]))
         by_label = snapshot.read("fraud_profile").where("dimension = 'label'")
         frauds = by_label.where("bucket = '1'").first()
+        best = snapshot.read("leaderboard").where("is_best").first()
         counts = {
-            "train_rows": reported["load"]["fraud_train"],
-            "test_rows": reported["load"]["fraud_test"],
-            "rejected_lines": reported["load"]["quarantine"],
+            "train_rows": rows["fraud_train"],
+            "test_rows": rows["fraud_test"],
+            "rejected_lines": rows.get("quarantine", 0),
             "train_frauds": frauds.cases if frauds else 0,
-            "feature_rows": reported["features"]["rows"],
-            "n_validation": snapshot.read("leaderboard").first().n_validation,
+            "feature_rows": snapshot.marks["feature_rows"],
+            "n_validation": best.n_validation,
         }
         return snapshot.read("holdout_report").select(
             *[F.lit(n).cast("bigint").alias(name) for name, n in counts.items()],
             F.expr("n_rows AS holdout_rows"),
             F.expr("n_frauds AS holdout_frauds"),
-            F.lit(reported["train"]["best_model"]).alias("best_model"),
+            F.lit(best.model).alias("best_model"),
             *CELLS,
             "f1",
             "roc_auc",
         )
 
-    def _settings(self, stage: str) -> list:
-        """The settings that a stage's result depends on."""
-        return {
-            "load": [str(self.files)] if self.files else [],
+    def _basis(self, stage: str, snapshot: Snapshot) -> dict:
+        """The settings and the versions of the input tables that a stage's result depends on."""
+        settings = {
+            "load": [str(self.files)],
             "profile": [],
             "features": [self.feature_format, self.block_rows],
             "train": [self.trees, self.train_rows],
             "evaluate": [self.holdout_rows, self.own_holdout_means],
-        }[stage]
+        }
+        return {"settings": settings[stage], "inputs": [*map(snapshot.changed_in, STAGES[stage])]}
 
-    def _load(self, change: Change) -> dict:
+    def _load(self, change: Change) -> None:
         if self.files is None:
             raise MissingInputError("The load stage must be told where the CSV files are.")
         counts = replace_tables(change, self.files.deliveries())
         if not counts["load_progress"]:
             raise MissingInputError(f"There are no CSV files at {self.files}.")
-        return counts
 
-    def _profile(self, change: Change) -> dict:
+    def _profile(self, change: Change) -> None:
         change.replace("fraud_profile", profile(change.read("fraud_train")))
-        return {}
 
-    def _features(self, change: Change) -> dict:
-        training = change.read("fraud_train")
-        return {"rows": write_features(change, training, self.feature_format, self.block_rows)}
+    def _features(self, change: Change) -> None:
+        write_features(change, change.read("fraud_train"), self.feature_format, self.block_rows)
 
-    def _train(self, change: Change) -> dict:
-        return {"best_model": select_model(change, self.trees, self.train_rows)}
+    def _train(self, change: Change) -> None:
+        select_model(change, self.trees, self.train_rows)
 
-    def _evaluate(self, change: Change) -> dict:
+    def _evaluate(self, change: Change) -> None:
         model, holdout = FraudModel.load(change), change.read("fraud_test")
         if self.holdout_rows:
             holdout = first_rows(holdout, self.holdout_rows)
@@ -158,4 +154,3 @@ class Workflow:
         measured = evaluate(scored_cases(model, holdout))
         report = measured.select("n_rows", "n_frauds", *REPORTED_METRICS)
         change.replace("holdout_report", report.withColumns(metrics("false_positive_rate")))
-        return {}

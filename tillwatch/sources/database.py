@@ -20,7 +20,7 @@ from tillwatch.session import is_local
 
 log = logging.getLogger(__name__)
 
-# Session settings under this prefix become JDBC options: url, user, password and so on.
+# Session settings under this prefix give url, maxConnections and JDBC options such as user.
 SETTINGS_PREFIX = "spark.tillwatch.jdbc."
 
 WRITE_BATCH_ROWS = 50_000
@@ -50,20 +50,28 @@ class Database:
     min_rows_per_reader: int = 5_000
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
-        """The database that the session's settings name, or else an embedded one."""
+    def configured(cls, spark: SparkSession) -> "Database":
+        """The database that the session's settings name."""
         options = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        return cls(spark, options.pop("url"), options) if "url" in options else cls.embedded(spark)
+        if "url" not in options:
+            raise MissingInputError(f"Set {SETTINGS_PREFIX}url to a database that executors reach.")
+        connections = int(options.pop("maxConnections", cls.max_connections))
+        return cls(spark, options.pop("url"), options, connections)
+
+    @classmethod
+    def from_session(cls, spark: SparkSession) -> "Database":
+        """The configured database. A local session without one gets an embedded database."""
+        if is_local(spark) and spark.conf.get(f"{SETTINGS_PREFIX}url", None) is None:
+            return cls.embedded(spark)
+        return cls.configured(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database inside the JVM of a local session, for trying the jobs out."""
-        if not is_local(spark):
-            raise MissingInputError(f"Set {SETTINGS_PREFIX}url to a database that executors reach.")
         folder = tempfile.mkdtemp(prefix="tillwatch-derby-")
         properties = spark._jvm.System.getProperties()
         properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")

@@ -1,5 +1,6 @@
 """The input tables: ``<name>.parquet`` files or folders inside one data folder."""
 
+import threading
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,9 @@ SCHEMAS = {
 # Caps a micro-batch, so that a stream that starts on a backlog commits progress as it goes.
 BATCH_BYTES_PER_CORE = 256 * 2**20
 
+# Views belong to the whole session, so another thread must not rename them under a statement.
+_NAMING_VIEWS = threading.Lock()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
@@ -75,9 +79,10 @@ def stream_table(
 
 def run_sql(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Run an analyst's SQL over tables by name. Spark's own errors reach the caller."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(statement)
+    with _NAMING_VIEWS:
+        for name, rows in tables.items():
+            rows.createOrReplaceTempView(name)
+        return spark.sql(statement)
 
 
 def _locate(spark: SparkSession, data_dir: str, name: str) -> Location:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.errors import MissingInputError
-from tillwatch.operators.reshape import small_table
+from tillwatch.operators.reshape import small_table, stack
 from tillwatch.session import scratch_folder
 from tillwatch.sources.files import Location
 
@@ -86,11 +86,20 @@ class Snapshot:
             for folder in folders
         ]
 
+    def changed_in(self, table: str) -> int | None:
+        """The version in which a table last changed, or None if it does not exist."""
+        return self._tables.get(table, {}).get("changed_in")
+
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions."""
         folders = self.folders(table, partitions)
         return self._load(folders, self.schema(table), self._entry(table)["format"])
 
+    def row_counts(self, *tables: str) -> dict[str, int]:
+        """The number of rows that each of the tables holds."""
+        rows = stack({table: self.read(table).select() for table in tables}, "table")
+        return dict.fromkeys(tables, 0) | dict(rows.groupBy("table").count().collect())
+
     def _load(
         self, folders: list[str], schema: StructType, file_format: str = "parquet"
     ) -> DataFrame:
@@ -115,7 +124,7 @@ class Change(Snapshot):
     ) -> None:
         """Make ``rows`` the whole table, divided by the value of ``partition`` if one is given."""
         folders = self._write(table, rows, partition, file_format)
-        self._tables.pop(table, None)
+        self.drop(table)
         self._add(table, rows.schema, folders, file_format)
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> None:
@@ -132,8 +141,9 @@ class Change(Snapshot):
                 self._entry(table)["folders"].pop(name, None)
         self._add(table, rows.schema, folders)
 
-    def declare(self, table: str, schema: str) -> None:
-        """Make sure that a table exists and has these columns, without writing rows."""
+    def create(self, table: str, schema: str) -> None:
+        """Make a table with these columns and no rows, in place of any that had the name."""
+        self.drop(table)
         self._add(table, StructType.fromDDL(schema), {})
 
     def drop(self, table: str) -> None:
@@ -178,6 +188,7 @@ class Change(Snapshot):
         entry = self._tables.setdefault(table, blank)
         if entry["format"] != file_format:
             raise ValueError(f"The {entry['format']} table {table} can only be replaced.")
+        entry["changed_in"] = self.version + 1
         entry["schema"] = _widened(self.schema(table), schema).jsonValue()
         for name, folder in folders.items():
             entry["folders"].setdefault(name, []).append(folder)
