@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.catalog import all_queries
@@ -44,16 +45,17 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillwatch").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in args.conf)
     try:
-        result = args.action(build_session(args.master, settings), args)
-    except (MissingInputError, UnusableDataError, LoadError) as error:
-        print(f"tillwatch: {error}", file=sys.stderr)
+        result = args.action(build_session(args.master, dict(args.conf)), args)
+        if args.out:
+            result.write.parquet(args.out)
+        else:
+            result.show(SHOWN_ROWS, truncate=False)
+    except (MissingInputError, UnusableDataError, LoadError, AnalysisException) as error:
+        print(f"tillwatch: {str(error).strip().splitlines()[0]}", file=sys.stderr)
+        if error.__cause__:
+            print(error.__cause__, file=sys.stderr)
         return 1
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(SHOWN_ROWS, truncate=False)
     return 0
 
 
@@ -110,6 +112,13 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_sql(spark, args.statement, tables)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text}")
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwatch", description="Card-fraud analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -119,7 +128,9 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=description, description=description)
         options.set_defaults(action=action)
         options.add_argument("--master", help="a Spark master such as local[8]")
-        options.add_argument("--conf", action="append", default=[], metavar="SETTING=VALUE")
+        options.add_argument(
+            "--conf", type=_setting, action="append", default=[], help="a Spark setting, NAME=VALUE"
+        )
         options.add_argument("--out", help="a new folder for the result, instead of printing it")
         return options
 

@@ -1,14 +1,11 @@
-"""Bring logged scores together with the transactions that they are about.
-
-Both sides grow, so they meet in a shuffle on ``row_id``, which is unique among the transactions.
-If one row is scored very often, adaptive execution splits its share of the join.
-"""
+"""Bring logged scores together with the transactions that they are about."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.columns import ALERT_THRESHOLD
 from tillwatch.functions.labels import is_labelled
+from tillwatch.operators.lookup import join_on_id
 from tillwatch.operators.reshape import latest_per_key
 
 MODEL = "model_name"
@@ -21,11 +18,15 @@ def is_alert() -> Column:
 
 def logged_cases(score_log: DataFrame, transactions: DataFrame) -> DataFrame:
     """Every score given to a labelled transaction, repeats and retries included."""
-    return score_log.where("score IS NOT NULL").join(transactions.where(is_labelled()), "row_id")
+    labelled = transactions.where(is_labelled())
+    return join_on_id(score_log, labelled, "row_id").where("score IS NOT NULL")
 
 
 def final_decisions(score_log: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Each scorer's last score for each transaction; of two at the same time, the higher."""
+    """Each scorer's last score for each transaction; of two at the same time, the higher.
+
+    The log is reduced before the join, which leaves a transaction at most one row per scorer.
+    """
     answered = score_log.where("score IS NOT NULL")
     last = latest_per_key(answered, ["row_id", MODEL], ["scored_at", "score"])
     return last.join(transactions, "row_id")

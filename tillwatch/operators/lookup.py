@@ -1,4 +1,4 @@
-"""Joins against a table that is usually small but is not promised to be."""
+"""Joins against a table with one row per key, small or not."""
 
 from dataclasses import dataclass
 
@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.operators.ordered import number_rows
+from tillwatch.operators.slices import hot_keys
 from tillwatch.session import materialize
 
 MAX_BROADCAST_ROWS = 250_000
@@ -58,3 +59,17 @@ class Lookup:
         """Join ``columns`` of this table onto ``rows``, which may be a stream."""
         side = self.table.select(key, *columns)
         return rows.join(side if self.held is None else F.broadcast(side), key, how)
+
+
+def join_on_id(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner join with a large ``table`` in which the numeric ``key`` is unique.
+
+    The rows of a very frequent key would all meet in one task. They are not shuffled at all: the
+    table's row for each such key is broadcast to them. ``hot_keys`` bounds the number of those.
+    """
+    hot = hot_keys(rows, key)
+    if not hot:
+        return rows.join(table, key)
+    is_hot = F.col(key).isin(hot)
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key)
+    return rows.where(~is_hot).join(table, key).unionByName(in_place)

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.columns import SEED
@@ -26,17 +26,11 @@ SAMPLES_PER_SLICE = 32
 _INEXACT_DOUBLES = 2.0**53
 
 
-def _evenly_spaced_keys(rows: DataFrame, key: Column) -> np.ndarray:
-    """About one key per slice of the sorted rows. A key that fills several slices is repeated."""
-    n_rows = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def slice_count(spark: SparkSession, n_rows: int) -> int:
+    """Into how many pieces to cut so many rows: enough for all cores, and none of them large."""
+    cores = spark.sparkContext.defaultParallelism
     wanted = max(SLICES_PER_CORE * cores, n_rows // TARGET_SLICE_ROWS)
-    n_slices = min(wanted, n_rows // MIN_SLICE_ROWS, MAX_SLICES)
-    if n_slices <= 1:
-        return np.empty(0)
-    fraction = min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows)
-    sample = rows.select(key.alias("key")).sample(fraction, SEED).dropna().toArrow()
-    return np.sort(sample["key"].to_numpy())[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
+    return max(min(wanted, n_rows // MIN_SLICE_ROWS, MAX_SLICES), 1)
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -88,6 +82,17 @@ class KeySlices:
         return F.pmod(row_hash, F.coalesce(F.get(salts, SLICE), F.lit(MAX_SLICES)))
 
 
+def _evenly_spaced_keys(rows: DataFrame, key: Column) -> np.ndarray:
+    """About one key per slice of the sorted rows. A key that fills several slices is repeated."""
+    n_rows = rows.count()
+    n_slices = slice_count(rows.sparkSession, n_rows)
+    if n_slices == 1:
+        return np.empty(0)
+    fraction = min(1.0, n_slices * SAMPLES_PER_SLICE / n_rows)
+    sample = rows.select(key.alias("key")).sample(fraction, SEED).dropna().toArrow()
+    return np.sort(sample["key"].to_numpy())[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
+
+
 def _as_double(key: str) -> Column:
     """Adding zero turns -0.0 into 0.0, which Spark holds equal but a binary search does not."""
     return F.col(key).cast("double") + 0.0
