@@ -84,6 +84,19 @@ def test_cells_count_every_row_and_do_not_grow_with_copies(spark, awkward, awkwa
         assert n_cells < labelled and weight == factor * labelled == learner.training.n_rows
 
 
+def test_boosting_on_weighted_cells_equals_boosting_on_their_rows(train):
+    cells = Learner(train).training
+    one_per_row = cells.cells.selectExpr(
+        "label", "features", "explode(array_repeat(1D, int(weight))) AS weight"
+    )
+    weighted, unweighted = (
+        fit_boosted(training, trees=3, max_depth=3).ensemble.nodes
+        for training in (cells, replace(cells, cells=one_per_row))
+    )
+    assert weighted["n_samples"] == unweighted["n_samples"]
+    assert weighted["node_value"].to_numpy() == pytest.approx(unweighted["node_value"].to_numpy())
+
+
 @pytest.mark.parametrize("method", [fit_forest, fit_boosted])
 def test_rows_without_any_value_or_any_fraud_still_give_a_model(spark, method):
     rows = frame(spark, "fraud_train", [{"row_id": no, "is_fraud": 0} for no in range(3)])

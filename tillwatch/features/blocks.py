@@ -51,10 +51,10 @@ def compare_block_sizes(
     for size in sizes:
         nested_in = [f"block_{other}" for other in sizes if other % size == 0]
         block_mean = F.avg("amt").over(Window.partitionBy("vocabulary_no", *nested_in))
-        gap = F.abs(amount_ratio(block_mean) - F.col(RATIO))
-        rows = rows.withColumn(str(size), rounded(gap, 6))
+        rows = rows.withColumn(str(size), F.abs(amount_ratio(block_mean) - F.col(RATIO)))
     per_size = (
         rows.unpivot([], [str(size) for size in sizes], "block_size", "gap")
+        .withColumn("gap", rounded(F.col("gap"), 6))
         .groupBy(F.col("block_size").cast("int").alias("block_size"))
         .agg(
             F.count("gap").alias("n_compared"),

@@ -18,12 +18,13 @@ def total(value: Column | str) -> Column:
 
 
 def rounded(value: Column, decimals: int) -> Column:
-    """The value without the noise in its last digits.
+    """The value to so many decimals, with halves going away from zero.
 
     Spark's ``round`` prints every double and parses it as a decimal, which is many times slower.
     """
     scale = 10.0**decimals
-    return F.rint(value * scale) / scale
+    shifted = value * scale + F.signum(value) / 2
+    return (shifted - shifted % 1) / scale
 
 
 def band_no(value: str, edges: Sequence[float]) -> Column:
