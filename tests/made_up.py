@@ -70,7 +70,17 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     }
 
 
-def transactions(rng: random.Random, n: int, categories: list) -> list[dict]:
+def learnable_tables(seed: int = 11) -> dict[str, list[dict]]:
+    """Rows that are just as odd, but with enough signal to hold a model to a standard."""
+    rng = random.Random(seed)
+    return {
+        "fraud_train": transactions(rng, 4000, CATEGORIES, noise=0.01),
+        "fraud_test": transactions(rng, 2000, [*CATEGORIES, "new"], noise=0.01),
+    }
+
+
+def transactions(rng: random.Random, n: int, categories: list, noise: float = 0.03) -> list[dict]:
+    """Most large payments are fraud, and of the others the share ``noise``."""
     row_ids = [-(2**62), 2**62, *rng.sample(range(-n, 4 * n), n - 2)]
     rng.shuffle(row_ids)
     rows = []
@@ -80,7 +90,7 @@ def transactions(rng: random.Random, n: int, categories: list) -> list[dict]:
         time = _hot_or(rng, EDGE_TIMES[0], rng.choice([rng.choice(EDGE_TIMES), *[some_time] * 6]))
         amt = rng.choice([None, 0.0, -0.0, -12.5, 1e6, *[rng.randrange(1, 800) / 4] * 40])
         amt = {"all_zero": 0.0, "no_amounts": None}.get(category, amt)
-        is_fraud = int(rng.random() < (0.8 if (amt or 0) > 170 else 0.03))
+        is_fraud = int(rng.random() < (0.8 if (amt or 0) > 170 else noise))
         rows.append(
             {
                 "row_id": row_id,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from tests import made_up
 from tests.support import assert_same_rows, frame, keyed, records, run_duckdb
 from tillwatch.columns import RATIO, TIME
 from tillwatch.errors import MissingInputError, UnusableDataError
@@ -30,13 +31,18 @@ def data_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="module")
-def train(spark, data_dir):
-    return read_table(spark, data_dir, "fraud_train")
+def learnable_dir(spark, tmp_path_factory) -> str:
+    return made_up.write_tables(tmp_path_factory.mktemp("learnable"), **made_up.learnable_tables())
 
 
 @pytest.fixture(scope="module")
-def holdout(spark, data_dir):
-    return read_table(spark, data_dir, "fraud_test")
+def train(spark, learnable_dir):
+    return read_table(spark, learnable_dir, "fraud_train")
+
+
+@pytest.fixture(scope="module")
+def holdout(spark, learnable_dir):
+    return read_table(spark, learnable_dir, "fraud_test")
 
 
 @pytest.fixture(scope="module")
@@ -44,10 +50,12 @@ def awkward_learner(spark, awkward_dir) -> Learner:
     return Learner(read_table(spark, awkward_dir, "fraud_train"))
 
 
-def test_the_default_forest_finds_fraud_in_unseen_rows(spark, data_dir, holdout, warehouse):
-    scored = queries.train_random_forest(spark, data_dir, warehouse)
+@pytest.mark.parametrize("tables", ["data_dir", "learnable_dir"])
+def test_the_default_forest_finds_fraud_in_unseen_rows(spark, warehouse, request, tables):
+    folder = request.getfixturevalue(tables)
+    scored = queries.train_random_forest(spark, folder, warehouse)
     rows = keyed(scored, "row_id").values()
-    assert len(rows) == holdout.count()
+    assert len(rows) == read_table(spark, folder, "fraud_test").count()
     assert all(0 <= row["score"] <= 1 and row["prediction"] == (row["score"] > 0.5) for row in rows)
     measured = evaluate(scored.where("is_fraud IN (0, 1)")).first()
     assert measured.roc_auc >= 0.85 and measured.f1 >= 0.6
@@ -84,8 +92,8 @@ def test_cells_count_every_row_and_do_not_grow_with_copies(spark, awkward, awkwa
         assert n_cells < labelled and weight == factor * labelled == learner.training.n_rows
 
 
-def test_boosting_on_weighted_cells_equals_boosting_on_their_rows(train):
-    cells = Learner(train).training
+def test_boosting_on_weighted_cells_equals_boosting_on_their_rows(spark, data_dir):
+    cells = Learner(read_table(spark, data_dir, "fraud_train")).training
     one_per_row = cells.cells.selectExpr(
         "label", "features", "explode(array_repeat(1D, int(weight))) AS weight"
     )
@@ -166,7 +174,8 @@ def test_names_break_ties_among_the_top_features(spark):
     ]
 
 
-def test_only_a_strictly_better_model_is_promoted(spark, data_dir, holdout, warehouse):
+def test_only_a_strictly_better_model_is_promoted(spark, data_dir, warehouse):
+    holdout = read_table(spark, data_dir, "fraud_test")
     good = FraudModel.from_data_folder(spark, data_dir, "boosted_2022")
     never_alerts = FraudModel(replace(good.ensemble, name="weak", base_margin=-40.0), good.baseline)
     same = FraudModel(replace(good.ensemble, name="twin"), good.baseline)
@@ -209,11 +218,11 @@ def test_weighting_fraud_up_catches_more_and_alarms_more(train, holdout):
 
 def test_later_rows_do_not_change_a_backtested_quarter(train):
     def backtested(until: str) -> dict:
-        earlier = train.where(f"{TIME} < TIMESTAMP_NTZ '{until}'")
+        earlier = train.where(f"year({TIME}) = 2024 AND {TIME} < TIMESTAMP_NTZ '{until}'")
         return keyed(experiments.backtest(earlier, FEW_TREES), "quarter_start")
 
-    half_year, longer = backtested("2023-07-01"), backtested("2023-10-01")
-    spring, summer = longer[date(2023, 4, 1)], longer[date(2023, 7, 1)]
+    half_year, longer = backtested("2024-07-01"), backtested("2024-10-01")
+    spring, summer = longer[date(2024, 4, 1)], longer[date(2024, 7, 1)]
     assert list(half_year.values()) == [spring] and len(longer) == 2
     assert summer["n_train"] == spring["n_train"] + spring["n_test"] and summer["roc_auc"] >= 0.8
-    assert backtested("2023-04-01") == {}
+    assert backtested("2024-04-01") == {}
