@@ -43,8 +43,8 @@ def txn_ids(warehouse, table: str = "fraud_train") -> list[int]:
 
 def test_columns_bind_by_each_files_header_and_further_ones_are_kept(spark, warehouse, tmp_path):
     wide = [
-        f",is_fraud,dob,amt,category,{TIME},note,Amt",
-        '7,1,1980-05-05,-2,"a, ""b""",2024-03-10 02:30:00, x ,text',
+        f",is_fraud,dob,amt,category,{TIME},note,Amt,partition_name",
+        '7,1,1980-05-05,-2,"a, ""b""",2024-03-10 02:30:00, x ,text,own',
     ]
     files = {"train/a b%.csv": wide, "test/b.csv": [HEADER, payment(1)]}
     inbox = deliver(spark, tmp_path / "in", files, line_end="\r\n")
@@ -54,7 +54,7 @@ def test_columns_bind_by_each_files_header_and_further_ones_are_kept(spark, ware
     typed = [-2.0, datetime(2024, 3, 10, 2, 30), 'a, "b"', date(1980, 5, 5), 1]
     assert [row[name] for name in MODEL_INPUTS] == typed
     assert (row["file_name"], row["txn_id"], row["note"]) == ("a b%.csv", None, " x ")
-    assert {"7", "text"} <= set(row.values())
+    assert {"7", "text", "own"} <= set(row.values())
     assert "note" not in warehouse.read("fraud_test").columns
 
 

@@ -1,5 +1,6 @@
 """Streams equal the batch answer across batches, restarts and a crash at the worst moment."""
 
+import os
 from collections import Counter
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from tests.support import assert_same_rows, frame, keyed, records, run_duckdb
 from tests.test_ingest import HEADER, deliver, payment, txn_ids
 from tillwatch.errors import MissingInputError
 from tillwatch.models.packaged import FraudModel
+from tillwatch.plans.ingest import append_new_files
 from tillwatch.sources.feed import with_typed_times
 from tillwatch.sources.files import Location
 from tillwatch.sources.tables import stream_table
@@ -88,6 +90,26 @@ def test_a_watched_inbox_loads_each_new_file_once(spark, warehouse, tmp_path):
     assert [row.line_text for row in warehouse.read("quarantine").collect()] == ["bad"]
 
 
+def test_a_watched_inbox_skips_loaded_files_but_not_old_ones(spark, warehouse, tmp_path):
+    inbox = deliver(spark, tmp_path / "in", {"train/a.csv": [HEADER, payment(1)]})
+    append_new_files(warehouse, inbox)
+    landing.watch_inbox(inbox, warehouse).awaitTermination()
+    assert txn_ids(warehouse) == [1]
+
+    deliver(spark, tmp_path / "in", {"train/copied_from_an_archive.csv": [HEADER, payment(2)]})
+    os.utime(tmp_path / "in/train/copied_from_an_archive.csv", (1e9, 1e9))
+    landing.watch_inbox(inbox, warehouse).awaitTermination()
+    assert txn_ids(warehouse) == [1, 2] and append_new_files(warehouse, inbox) == 0
+
+
+def test_a_feed_file_with_an_old_timestamp_is_still_read(spark, warehouse, tmp_path):
+    for msg_id in (0, 1):
+        arrive(str(tmp_path), "txn_feed", [{"msg_id": msg_id}])
+        os.utime(tmp_path / f"txn_feed.parquet/{msg_id}.parquet", (1e9 - 1e8 * msg_id,) * 2)
+        landed = queries.stream_redelivery_filter(spark, str(tmp_path), warehouse)
+    assert landed.count() == 2
+
+
 def test_a_running_stream_picks_up_a_new_model(spark, awkward, awkward_dir, warehouse, tmp_path):
     service, data_dir = Warehouse(spark, tmp_path / "service"), str(tmp_path / "data")
     arrive(data_dir, "txn_feed", [])

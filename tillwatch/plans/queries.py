@@ -37,15 +37,13 @@ def ingest_transaction_files(
     return ingest.loaded_rows(warehouse.snapshot(), "txn_id", "merchant", *MODEL_INPUTS)
 
 
-def ingest_resume(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
-) -> DataFrame:
+def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files over several runs, then reconcile each file with the tables.
 
     The first run ends after one commit. Each further run finds its place from the warehouse alone,
     and the load is complete when one finds nothing new.
     """
-    warehouse = warehouse or Warehouse.scratch(spark, "load")
+    warehouse = Warehouse.scratch(spark, "load")
     inbox = Inbox.from_archive(read_table(spark, data_dir, "csv_lines"))
     files_per_commit = ingest.even_batch_size(inbox, RESUMABLE_COMMITS)
     loaded = ingest.append_new_files(warehouse, inbox, files_per_commit, max_commits=1)

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+READ_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Location:
     """A file or folder, accessed through the session's Hadoop configuration."""

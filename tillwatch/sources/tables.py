@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tillwatch.columns import DATASET_TABLES
 from tillwatch.errors import MissingInputError
 from tillwatch.operators.reshape import stack
-from tillwatch.sources.files import Location
+from tillwatch.sources.files import READ_FILES_OF_ANY_AGE, Location
 
 _TRANSACTIONS = """
     row_id bigint, txn_id bigint, trans_date_trans_time timestamp_ntz, card_id bigint,
@@ -67,7 +67,7 @@ def stream_table(
 ) -> DataFrame:
     """One input table as a stream, read in place. Files added to its folder become new batches."""
     location = _locate(spark, data_dir, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**READ_FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -25,7 +25,8 @@ from tillwatch.operators.reshape import small_table, stack
 from tillwatch.session import scratch_folder
 from tillwatch.sources.files import Location
 
-_PART = "partition_name"
+# Names the folders of a divided table, so no stored column may have this name.
+PART_COLUMN = "partition_name"
 _UNDIVIDED = ""
 
 _FORMAT_OPTIONS = {
@@ -174,11 +175,11 @@ class Change(Snapshot):
         if partition is None:
             rows.write.save(location.path, file_format, **options)
             return {_UNDIVIDED: folder}
-        divided = rows.withColumn(_PART, partition_name(partition))
-        divided.write.save(location.path, file_format, partitionBy=_PART, **options)
+        divided = rows.withColumn(PART_COLUMN, partition_name(partition))
+        divided.write.save(location.path, file_format, partitionBy=PART_COLUMN, **options)
         return {
-            unquote(name.removeprefix(f"{_PART}=")): f"{folder}/{name}"
-            for name in location.names(f"{_PART}=*")
+            unquote(name.removeprefix(f"{PART_COLUMN}=")): f"{folder}/{name}"
+            for name in location.names(f"{PART_COLUMN}=*")
         }
 
     def _add(

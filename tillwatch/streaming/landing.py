@@ -22,12 +22,16 @@ def watch_inbox(
     every: str | None = None,
     files_per_batch: int = FILES_AT_ONCE,
 ) -> StreamingQuery:
-    """Append CSV files to the train and test tables as they appear, by the batch load's rules."""
+    """Append CSV files to the train and test tables as they appear, by the batch load's rules.
+
+    Files that a batch load has already put into the warehouse are not loaded again.
+    """
     arriving = inbox.arriving_lines(files_per_batch)
     create_missing_tables(warehouse)
 
     def load(change: Change, lines: DataFrame) -> None:
-        append_delivery(change, Delivery.from_text(lines, inbox.identity), fixed_schema=True)
+        delivery = Delivery.from_text(lines, inbox.identity, skipped=change.read("load_progress"))
+        append_delivery(change, delivery, fixed_schema=True)
 
     return start_stream(arriving, warehouse, "inbox", load, every)
 
