@@ -76,13 +76,15 @@ def track_bursts(feed: DataFrame, warehouse: Warehouse, every: str | None = None
 
     def update(change: Change, batch: DataFrame) -> None:
         arrived = materialize(batch.distinct())
-        nights, cards = partitions_of(arrived, night), arrived.select(*_CARD_NIGHT).distinct()
-        change.append("night_messages", arrived, night)
-        affected = change.read("night_messages", nights).join(cards, _CARD_NIGHT, "left_semi")
-        bursts = find_bursts(affected)
+        nights = partitions_of(arrived, night)
         if change.has("night_bursts"):
+            cards = materialize(arrived.select(*_CARD_NIGHT).distinct())
+            earlier = change.read("night_messages", nights).join(cards, _CARD_NIGHT, "left_semi")
             others = change.read("night_bursts", nights).join(cards, _CARD_NIGHT, "left_anti")
-            bursts = bursts.unionByName(others)
+            bursts = others.unionByName(find_bursts(earlier.unionByName(arrived)))
+        else:
+            bursts = find_bursts(arrived)
+        change.append("night_messages", arrived, night)
         change.replace_partitions("night_bursts", bursts, night, nights)
 
     return start_stream(night_messages(feed), warehouse, "night_bursts", update, every)
