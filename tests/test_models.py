@@ -181,12 +181,16 @@ def test_only_a_strictly_better_model_is_promoted(spark, data_dir, warehouse):
     same = FraudModel(replace(good.ensemble, name="twin"), good.baseline)
     with warehouse.change() as change:
         never_alerts.save(change)
-    for candidate, in_service in [(good, "retrained"), (same, "current")]:
+    for candidate, evidence, in_service in [
+        (good, holdout, "retrained"),
+        (same, holdout, "current"),
+        (never_alerts, holdout.limit(0), "current"),
+    ]:
         with warehouse.change() as change:
-            decision = promote_if_better(change, candidate, holdout)
+            decision = promote_if_better(change, candidate, evidence)
         assert [row.model for row in decision.where("in_service").collect()] == [in_service]
         assert FraudModel.load(warehouse.snapshot()).ensemble == good.ensemble
-    assert warehouse.read("promotions").count() == 4
+    assert warehouse.read("promotions").count() == 6
 
 
 def test_cross_validation_scores_every_row_once_per_model(train):

@@ -1,6 +1,6 @@
 """Confusion matrices, exact ROC-AUC and the ranking of models."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.columns import ALERT_THRESHOLD, LABEL
 from tillwatch.functions.rates import combo_score, metrics
 from tillwatch.operators.ordered import ordered_totals
+from tillwatch.operators.reshape import union_all
 from tillwatch.session import materialize
 
 
@@ -71,6 +72,12 @@ def evaluate(cases: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return measured.withColumns(derived).withColumn("combo_score", combo_score())
 
 
+def with_every_group(cases: DataFrame, name: str, values: Iterable) -> DataFrame:
+    """Add a blank row per value of ``name``, so that a group without cases is still evaluated."""
+    one_row = cases.sparkSession.range(0, 1, numPartitions=1)
+    return union_all([cases, one_row.select(F.explode(F.lit(list(values))).alias(name))])
+
+
 def with_places(evaluated: DataFrame, tie_break: Column | str) -> DataFrame:
     """Add ``place`` and ``is_best`` by combo score to a table that has one row per model.
 
