@@ -6,7 +6,6 @@ import pytest
 
 from tests.support import assert_same_rows, frame, keyed, records, run_duckdb
 from tillwatch.columns import RATIO, TIME
-from tillwatch.errors import UnusableDataError
 from tillwatch.features import queries
 from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.features.blocks import COMPARED_BLOCK_ROWS, compare_block_sizes, with_block_ratio
@@ -102,11 +101,11 @@ def test_block_sizes_that_do_not_nest(spark, awkward, awkward_dir):
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_features(
     spark, awkward_dir, edge, monkeypatch
 ):
+    encoded = CategoryBaseline.fit(edge).encoded_categories()
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 2)
     expected = run_duckdb(sql_text("holdout_features_fitted"), awkward_dir)
     assert_same_rows(queries.holdout_features_fitted(spark, awkward_dir).toArrow(), expected)
-    with pytest.raises(UnusableDataError, match="3 categories"):
-        CategoryBaseline.fit(edge).encoded_categories()
+    assert CategoryBaseline.fit(edge).encoded_categories() == encoded
 
 
 def test_the_split_query_marks_each_labels_quota(spark, awkward, awkward_dir):

@@ -1,5 +1,6 @@
 """Whether scores can be read as probabilities, and how to make them so."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,8 @@ def _pool_violators(steps: pa.Table) -> pa.Table:
     """Merge neighbouring steps until the fraud rate rises strictly, comparing whole numbers."""
     names = ["score_from", "score_to", "n_cases", "fraud_cases"]
     steps, pooled = steps.sort_by("score_from"), []
-    for low, high, n, frauds in zip(*(steps[name].to_numpy().tolist() for name in names)):
+    few = _pool_falling_runs(*(steps[name].to_numpy() for name in names))
+    for low, high, n, frauds in zip(*(column.tolist() for column in few)):
         while pooled:
             earlier_low, _, earlier_n, earlier_frauds = pooled[-1]
             if earlier_frauds * n < frauds * earlier_n:
@@ -66,3 +68,20 @@ def _pool_violators(steps: pa.Table) -> pa.Table:
         pooled.append((low, high, n, frauds))
     keys = {name: steps[name][: len(pooled)] for name in (MODEL, SLICE)}
     return pa.table(keys | dict(zip(names, map(list, zip(*pooled)))))
+
+
+def _pool_falling_runs(
+    low: np.ndarray, high: np.ndarray, n: np.ndarray, frauds: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Merge whole runs at once where the rate certainly does not rise, while that gains much.
+
+    Two rates that are equal as floats may still rise exactly, unless they are 0 or 1.
+    """
+    while True:
+        rate = frauds / n
+        is_level = (rate[:-1] == rate[1:]) & np.isin(rate[1:], (0, 1))
+        starts = np.flatnonzero(np.append(True, ~((rate[:-1] > rate[1:]) | is_level)))
+        if len(starts) > 0.9 * len(rate):
+            return low, high, n, frauds
+        low, high = low[starts], np.maximum.reduceat(high, starts)
+        n, frauds = np.add.reduceat(n, starts), np.add.reduceat(frauds, starts)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.columns import ALERT_THRESHOLD
 from tillwatch.functions.labels import is_labelled
-from tillwatch.operators.lookup import join_on_id
+from tillwatch.operators.lookup import join_evenly
 from tillwatch.operators.reshape import latest_per_key
 
 MODEL = "model_name"
@@ -19,7 +19,7 @@ def is_alert() -> Column:
 def logged_cases(score_log: DataFrame, transactions: DataFrame) -> DataFrame:
     """Every score given to a labelled transaction, repeats and retries included."""
     labelled = transactions.where(is_labelled())
-    return join_on_id(score_log, labelled, "row_id").where("score IS NOT NULL")
+    return join_evenly(score_log, labelled, ["row_id"]).where("score IS NOT NULL")
 
 
 def final_decisions(score_log: DataFrame, transactions: DataFrame) -> DataFrame:

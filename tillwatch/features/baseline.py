@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.columns import CATEGORY_PREFIX, NUMERIC_FEATURES, RATIO
-from tillwatch.errors import UnusableDataError
 from tillwatch.functions import clock
 from tillwatch.functions.encoding import flag_array
 from tillwatch.operators.lookup import Lookup
 
-# Beyond this, one column per category is no sensible model input.
-MAX_ENCODED_CATEGORIES = 10_000
-
 
 def amount_ratio(mean: Column | str) -> Column:
     """The amount as a multiple of a mean; null if either is missing or the mean is zero."""
@@ -54,6 +50,13 @@ class CategoryBaseline:
         """The baseline that ``to_table`` described."""
         return cls(Lookup.of(saved.drop("feature_name")))
 
+    @classmethod
+    def from_means(cls, means: DataFrame) -> "CategoryBaseline":
+        """The baseline of ``category`` and ``category_avg`` values that were fitted elsewhere."""
+        unknown = dict.fromkeys(["n_rows", "n_amounts"], F.lit(None).cast("bigint"))
+        known = means.select("category", "category_avg").withColumns(unknown)
+        return cls(Lookup.of(known).numbered("category", "vocabulary_no"))
+
     def to_table(self) -> DataFrame:
         """One row per category. The first has no ``feature_name``: all flags off stand for it."""
         name = F.when(F.col("vocabulary_no") > 0, F.concat(F.lit(CATEGORY_PREFIX), "category"))
@@ -63,10 +66,8 @@ class CategoryBaseline:
     def encoded_categories(self) -> list[str]:
         """The categories that get a flag column: all but the first."""
         held = self.categories.held
-        if held is None or held.num_rows > MAX_ENCODED_CATEGORIES:
-            raise UnusableDataError(
-                f"{self.categories.count()} categories are too many to give each a column."
-            )
+        if held is None:
+            held = self.categories.table.select("vocabulary_no", "category").toArrow()
         return held.sort_by("vocabulary_no")["category"].to_pylist()[1:]
 
     def feature_names(self) -> list[str]:

@@ -36,6 +36,11 @@ def from_file_layout(stored: DataFrame, encoded: Sequence[str]) -> DataFrame:
     return stored.select(*FILE_COLUMNS, category.alias("category"))
 
 
+def has_category_text(features: DataFrame) -> bool:
+    """Whether the rows hold their category as text, instead of as flag columns."""
+    return ("category", "string") in features.dtypes
+
+
 def aligned_columns(features: DataFrame, names: Sequence[str]) -> list[Column]:
     """A row's predictors in the order of a model's feature ``names``.
 
@@ -43,10 +48,10 @@ def aligned_columns(features: DataFrame, names: Sequence[str]) -> list[Column]:
     and nulls stay null. Names match exactly. The rows may hold ``category`` or flag columns.
     """
     offered = set(features.columns) - {LABEL}
-    category = F.col("category")
+    category, has_text = F.col("category"), has_category_text(features)
 
     def value(name: str) -> Column:
-        if "category" in offered and name.startswith(CATEGORY_PREFIX):
+        if has_text and name.startswith(CATEGORY_PREFIX):
             return indicator(category, name.removeprefix(CATEGORY_PREFIX))
         return exact_column(name) if name in offered else F.lit(0)
 

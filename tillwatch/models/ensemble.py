@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.columns import ALERT_THRESHOLD, CATEGORY_PREFIX
 from tillwatch.errors import MissingInputError, UnusableDataError
-from tillwatch.features.layout import aligned_columns
+from tillwatch.features.layout import aligned_columns, has_category_text
 from tillwatch.functions.numbers import rounded
 from tillwatch.models.leaves import LeafIndex, Trees
 from tillwatch.operators.reshape import small_table
@@ -29,8 +29,6 @@ SAVED_BOOSTED = "boosted_2022"
 
 FOREST, BOOSTED = "forest", "boosted"
 
-# A model goes to every task, so its size is checked. It does not grow with the rows scored.
-MAX_NODES = 1_000_000
 # An index grows with its leaves times its thresholds, so a large model gets several.
 NODES_PER_INDEX = 16_384
 
@@ -87,11 +85,9 @@ class TreeEnsemble:
         model = describe_model(saved_models, name)
         if model.kind not in (FOREST, BOOSTED):
             raise UnusableDataError(f"The saved model {name} is of unknown kind {model.kind}.")
-        held = nodes.where(F.col("model_name") == name).limit(MAX_NODES + 1).toArrow()
+        held = nodes.where(F.col("model_name") == name).toArrow()
         if held.num_rows == 0:
             raise MissingInputError(f"The saved model {name} has no trees.")
-        if held.num_rows > MAX_NODES:
-            raise UnusableDataError(f"The saved model {name} has over {MAX_NODES} nodes.")
         names = tuple(model.feature_names)
         return cls(name, model.kind, names, model.base_margin, in_tree_order(held))
 
@@ -110,7 +106,7 @@ class TreeEnsemble:
         return len(self.nodes["tree_no"].unique())
 
     def score(self, features: DataFrame) -> Column:
-        """The fraud probability of the rows of ``features``, which hold their ``category``."""
+        """The fraud probability of the rows of ``features``, which hold ``category`` or flags."""
         leaf_sum = self._sum_over_leaves(features, lambda trees: trees.value, "double")
         if self.kind == FOREST:
             return rounded(leaf_sum / self.n_trees, SCORE_DECIMALS)
@@ -131,38 +127,27 @@ class TreeEnsemble:
         return scored.withColumn("prediction", F.expr(f"int(score > {ALERT_THRESHOLD})"))
 
     @cached_property
-    def _flags(self) -> dict[int, str]:
-        """The category that each flag stands for, by feature number."""
-        return {
-            feature_no: name.removeprefix(CATEGORY_PREFIX)
-            for feature_no, name in enumerate(self.feature_names)
-            if name.startswith(CATEGORY_PREFIX)
-        }
-
-    @cached_property
-    def _numbers(self) -> dict[int, str]:
-        """The name of each numeric feature, by feature number."""
-        return {no: name for no, name in enumerate(self.feature_names) if no not in self._flags}
-
-    @cached_property
-    def _indexed_trees(self) -> list[tuple[Trees, LeafIndex]]:
+    def _tree_groups(self) -> list[Trees]:
         roots = np.flatnonzero(self.nodes["node_no"].to_numpy() == 0)
         starts = roots[np.unique(roots // NODES_PER_INDEX, return_index=True)[1]]
-        groups = [Trees(self.nodes[a:b]) for a, b in pairwise([*starts, self.nodes.num_rows])]
-        return [(trees, LeafIndex(trees, [*self._numbers], [*self._flags])) for trees in groups]
+        return [Trees(self.nodes[a:b]) for a, b in pairwise([*starts, self.nodes.num_rows])]
 
     def _sum_over_leaves(
         self, features: DataFrame, per_node: Callable[[Trees], np.ndarray], data_type: str
     ) -> Column:
-        """The category travels as text, so a row costs the same however many flags there are."""
-        parts = [(index, per_node(trees)) for trees, index in self._indexed_trees]
-        flagged = pa.array(self._flags.values(), pa.string())
+        """A category travels as text, so a row costs the same however many flags there are."""
+        has_text, names = has_category_text(features), dict(enumerate(self.feature_names))
+        flags = [no for no in names if has_text and names[no].startswith(CATEGORY_PREFIX)]
+        numbers = sorted(names.keys() - flags)
+        parts = [(LeafIndex(trees, numbers, flags), per_node(trees)) for trees in self._tree_groups]
+        flagged = pa.array([names[no].removeprefix(CATEGORY_PREFIX) for no in flags], pa.string())
 
         def sum_over_leaves(category: pa.Array, *columns: pa.Array) -> pa.Array:
             flag = pc.index_in(category, flagged).fill_null(-1).to_numpy()
-            numbers = [column.to_numpy(zero_copy_only=False) for column in columns]
-            sums = sum(index.total(numbers, flag, values) for index, values in parts)
+            inputs = [column.to_numpy(zero_copy_only=False) for column in columns]
+            sums = sum(index.total(inputs, flag, values) for index, values in parts)
             return pa.array(sums if sums.ndim == 1 else list(sums))
 
-        numbers = aligned_columns(features, list(self._numbers.values()))
-        return F.arrow_udf(sum_over_leaves, data_type)("category", *numbers)
+        category = F.col("category") if has_text else F.lit("")
+        columns = aligned_columns(features, [names[no] for no in numbers])
+        return F.arrow_udf(sum_over_leaves, data_type)(category, *columns)

@@ -1,12 +1,9 @@
 """Why a model alerts, and what its decisions depend on."""
 
-import math
 from collections.abc import Mapping, Sequence
 from itertools import product
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.columns import LABEL, NUMERIC_FEATURES, SEED
@@ -14,12 +11,12 @@ from tillwatch.evaluation.metrics import evaluate
 from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.functions.labels import is_fraud, is_labelled
 from tillwatch.models.packaged import FraudModel
-from tillwatch.operators.reshape import small_table
-from tillwatch.operators.sampling import count_labels
+from tillwatch.operators.ordered import number_rows, ordered_totals
+from tillwatch.operators.reshape import small_table, union_all
+from tillwatch.session import materialize
 
 REASONS_PER_ALERT = 3
 SHUFFLES = 10
-ROWS_PER_SHUFFLE_GROUP = 2_000
 
 _UNSHUFFLED = "none"
 
@@ -89,39 +86,35 @@ def shuffle_importance(
 ) -> DataFrame:
     """How much ROC-AUC each numeric feature is worth: what is lost when its values are shuffled.
 
-    Rows are dealt into small random groups and shuffled within them. Every row is then as likely
-    as any other to lend a row its value, as in a shuffle of the whole table, at the cost of a
-    single exchange for all features. Chance enters mostly through the rare label, so its rows are
-    scored after each of the ``shuffles``, and the other label's after proportionally fewer.
+    Each of the ``shuffles`` orders the whole table by a seeded hash, and the k-th row in that order
+    lends its values to the k-th row by id. Every row is scored after every shuffle.
     """
-    labelled = transactions.where(is_labelled())
-    label_rows = count_labels(labelled)
-    n_rows, n_rare = sum(label_rows.values()), min(label_rows.values(), default=0)
-    repeats = np.ceil([shuffles * n_rare / label_rows.get(label, math.inf) for label in (0, 1)])
-    features = model.baseline.with_features(labelled)
-    rows = features.select("row_id", LABEL, "category", *NUMERIC_FEATURES)
-
-    def shuffle_group(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        group, random = group.sort_by("row_id"), np.random.default_rng([seed, key[0].as_py()])
-        is_scored = np.arange(shuffles)[:, None] < repeats[group[LABEL].to_numpy()]
-        in_order = np.broadcast_to(np.arange(len(group)), is_scored.shape)
-        takers = group.take(in_order[is_scored])
-        versions = {_UNSHUFFLED: group}
-        for name in NUMERIC_FEATURES:
-            lent = group[name].take(random.permuted(in_order, axis=1)[is_scored])
-            versions[name] = takers.set_column(group.column_names.index(name), name, lent)
-        named = [
-            version.append_column("feature", pa.repeat(name, len(version)))
-            for name, version in versions.items()
-        ]
-        return pa.concat_tables(named, promote_options="default")
-
-    n_groups = max(1, math.ceil(n_rows / ROWS_PER_SHUFFLE_GROUP))
-    group_no = F.pmod(F.xxhash64(F.lit(seed), "row_id"), n_groups).alias("group_no")
-    schema = rows.schema.toNullable().add("feature", "string")
-    shuffled = rows.groupBy(group_no).applyInArrow(shuffle_group, schema)
-    measured = evaluate(model.ensemble.predict(shuffled), ["feature"])
-    auc = dict(measured.select("feature", "roc_auc").collect())
+    features = model.baseline.with_features(transactions.where(is_labelled()))
+    rows = materialize(features.select("row_id", LABEL, "category", *NUMERIC_FEATURES))
+    n_rows = rows.count()
+
+    lenders = ordered_totals(
+        rows.withColumn("shuffle_no", F.explode(F.lit(list(range(shuffles))))).select(
+            "shuffle_no",
+            F.xxhash64(F.lit(seed), "shuffle_no", "row_id").alias("draw"),
+            F.struct(*NUMERIC_FEATURES).alias("lent"),
+        ),
+        "draw",
+        groups=["shuffle_no"],
+        before={"position": F.lit(1)},
+        unique_keys=True,
+    )
+
+    def borrowing(feature: str) -> Column:
+        values = [f"lent.{name}" if name == feature else name for name in NUMERIC_FEATURES]
+        return F.struct(F.lit(feature).alias("feature"), *values)
+
+    paired = number_rows(rows, "row_id", "position").join(lenders, "position")
+    versions = F.inline(F.array(*map(borrowing, NUMERIC_FEATURES)))
+    shuffled = paired.select("shuffle_no", LABEL, "category", versions)
+    cases = union_all([shuffled, rows.withColumn("feature", F.lit(_UNSHUFFLED))])
+    measured = evaluate(model.ensemble.predict(cases), ["feature", "shuffle_no"])
+    auc = dict(measured.groupBy("feature").avg("roc_auc").collect())
     return small_table(
         transactions.sparkSession,
         [(name, n_rows, auc.get(_UNSHUFFLED), auc.get(name)) for name in NUMERIC_FEATURES],

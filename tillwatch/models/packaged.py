@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.errors import LoadError, MissingInputError
 from tillwatch.features.baseline import CategoryBaseline
@@ -32,34 +33,48 @@ class FraudModel:
         ensemble = read_ensemble(spark, data_dir, name)
         return cls(ensemble, CategoryBaseline.fit(read_table(spark, data_dir, "fraud_train")))
 
+    @classmethod
+    def from_package(cls, spark: SparkSession, data_dir: str, name: str) -> "FraudModel":
+        """A packaged model with its own ``model_category_means``. No training table is read."""
+        ensemble = read_ensemble(spark, data_dir, name)
+        means = read_table(spark, data_dir, "model_category_means")
+        return cls(ensemble, CategoryBaseline.from_means(means.where(F.col("model_name") == name)))
+
     @classmethod
     def load(cls, snapshot: Snapshot) -> "FraudModel":
         """The model in service in a warehouse."""
-        if MODEL_MARK not in snapshot.marks:
-            raise MissingInputError("No model has been saved in this warehouse. Train one first.")
-        ensemble = _saved_ensemble(snapshot)
+        ensemble = load_ensemble(snapshot)
         return cls(ensemble, CategoryBaseline.from_table(snapshot.read("model_baseline")))
 
     def save(self, change: Change, **settings) -> None:
-        """Put this model in service, with the ``settings`` that it was fitted with.
-
-        The trees are read back and compared first, so a model that would predict differently
-        after loading never replaces the old one.
-        """
-        described, nodes = self.ensemble.to_tables(change.spark)
-        change.replace("saved_models", described)
-        change.replace("model_nodes", nodes)
+        """Put this model in service, with the ``settings`` that it was fitted with."""
+        save_ensemble(change, self.ensemble, **settings)
         change.replace("model_baseline", self.baseline.to_table())
-        edition = change.marks.get(MODEL_MARK, {}).get("edition", 0) + 1
-        change.marks[MODEL_MARK] = {"name": self.ensemble.name, "edition": edition, **settings}
-        if _saved_ensemble(change) != self.ensemble:
-            raise LoadError(f"The model {self.ensemble.name} did not survive saving.")
 
     def predict(self, transactions: DataFrame) -> DataFrame:
         """Add features, ``score`` and ``prediction``. No row's result depends on another row."""
         return self.ensemble.predict(self.baseline.with_features(transactions))
 
 
-def _saved_ensemble(snapshot: Snapshot) -> TreeEnsemble:
+def save_ensemble(change: Change, ensemble: TreeEnsemble, **settings) -> None:
+    """Put trees in service without category means, so that they can score ready features only.
+
+    The trees are read back and compared first, so a model that would predict differently after
+    loading never replaces the old one.
+    """
+    described, nodes = ensemble.to_tables(change.spark)
+    change.replace("saved_models", described)
+    change.replace("model_nodes", nodes)
+    change.drop("model_baseline")
+    edition = change.marks.get(MODEL_MARK, {}).get("edition", 0) + 1
+    change.marks[MODEL_MARK] = {"name": ensemble.name, "edition": edition, **settings}
+    if load_ensemble(change) != ensemble:
+        raise LoadError(f"The model {ensemble.name} did not survive saving.")
+
+
+def load_ensemble(snapshot: Snapshot) -> TreeEnsemble:
+    """The trees in service in a warehouse."""
+    if MODEL_MARK not in snapshot.marks:
+        raise MissingInputError("No model has been saved in this warehouse. Train one first.")
     tables = [snapshot.read(table) for table in ("saved_models", "model_nodes")]
     return TreeEnsemble.from_tables(*tables, snapshot.marks[MODEL_MARK]["name"])

@@ -1,6 +1,7 @@
 """Training, scoring and explaining. Each query takes a session and a data folder."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,7 @@ from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.models import experiments, inspection
 from tillwatch.models.ensemble import SAVED_BOOSTED, SAVED_FOREST
 from tillwatch.models.experiments import Learner
-from tillwatch.models.fitting import TOP_FEATURES, Fit, fit_boosted, fit_forest
+from tillwatch.models.fitting import TOP_FEATURES, TREES, Fit, fit_boosted, fit_forest
 from tillwatch.models.logistic import odds_ratios
 from tillwatch.models.packaged import FraudModel
 from tillwatch.models.rules import grow_rule_tree
@@ -68,48 +69,51 @@ def permutation_importance(
 
 
 def train_random_forest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, trees: int = TREES
 ) -> DataFrame:
     """Fit and save a 100-tree forest, and score the holdout with the reloaded model."""
-    return _train_and_score(spark, data_dir, fit_forest, warehouse)
+    return _train_and_score(spark, data_dir, partial(fit_forest, trees=trees), warehouse)
 
 
 def train_boosted_trees(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, trees: int = TREES
 ) -> DataFrame:
     """Fit and save 100 boosted trees, and score the holdout with the reloaded model."""
-    return _train_and_score(spark, data_dir, fit_boosted, warehouse)
+    return _train_and_score(spark, data_dir, partial(fit_boosted, trees=trees), warehouse)
 
 
-def forest_top_features(spark: SparkSession, data_dir: str, k: int = TOP_FEATURES) -> DataFrame:
+def forest_top_features(
+    spark: SparkSession, data_dir: str, k: int = TOP_FEATURES, trees: int = TREES
+) -> DataFrame:
     """The ten features that a freshly fitted forest relies on most."""
-    _, fit = Learner(_training(spark, data_dir)).fit(fit_forest)
+    _, fit = Learner(_training(spark, data_dir)).fit(fit_forest, trees=trees)
     return fit.ranked_features(spark, k)
 
 
-def cross_validated_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validated_comparison(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Forest against boosted trees on three folds: does the winner depend on one lucky split?"""
-    return experiments.cross_validate(_training(spark, data_dir))
+    return experiments.cross_validate(_training(spark, data_dir), trees=trees)
 
 
 def forest_depth_tuning(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, trees: int = TREES
 ) -> DataFrame:
     """Compare three depth limits on validation rows, and save the best forest with its settings."""
     warehouse = warehouse or Warehouse.scratch(spark, "depth-tuning")
     with warehouse.change() as change:
-        experiments.tune_depth(change, _training(spark, data_dir))
+        experiments.tune_depth(change, _training(spark, data_dir), trees=trees)
     return warehouse.read("depth_trials")
 
 
-def class_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def class_weighted_forest(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """How much more fraud, and how many more false alarms, weighting up the rare class brings."""
-    return experiments.compare_weightings(_training(spark, data_dir), _holdout(spark, data_dir))
+    train, holdout = _training(spark, data_dir), _holdout(spark, data_dir)
+    return experiments.compare_weightings(train, holdout, trees)
 
 
-def quarterly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarterly_backtest(spark: SparkSession, data_dir: str, trees: int = TREES) -> DataFrame:
     """Replay history: before each quarter fit a forest on the past, then measure it there."""
-    return experiments.backtest(_training(spark, data_dir))
+    return experiments.backtest(_training(spark, data_dir), trees)
 
 
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

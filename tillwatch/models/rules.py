@@ -60,9 +60,7 @@ def grow_rule_tree(
             # Deeper nodes hold subsets of the root's values, so its slices serve them too.
             counts = materialize(counts)
             slices = KeySlices.sample(counts, "threshold")
-        finalists = _finalists(counts, slices, min_leaf_rows).collect()
-        for node_no in {split.node_no for split in finalists}:
-            best = min((split for split in finalists if split.node_no == node_no), key=_exact_order)
+        for node_no, best in _best_splits(_finalists(counts, slices, min_leaf_rows)).items():
             nodes[node_no].feature = RULE_FEATURES[best.feature_no]
             nodes[node_no].threshold = best.threshold
             nodes[2 * node_no] = _Node(2 * node_no, best.left_rows, best.left_frauds)
@@ -107,6 +105,14 @@ def _finalists(counts: DataFrame, slices: KeySlices, min_leaf_rows: int) -> Data
     return useful.withColumn("place", place).where("place <= 2")
 
 
+def _best_splits(finalists: DataFrame) -> dict[int, Row]:
+    """Each node's exactly best split. Only one per node is held, however many tie."""
+    best: dict[int, Row] = {}
+    for split in finalists.toLocalIterator():
+        best[split.node_no] = min(best.get(split.node_no, split), split, key=_exact_order)
+    return best
+
+
 def _exact_order(split: Row) -> tuple:
     """Sorts the best split first. Within a node, the gain is proportional to the fall in Gini."""
     contrast = split.left_frauds * split.right_rows - split.right_frauds * split.left_rows

@@ -1,5 +1,6 @@
 """Joins against a table with one row per key, small or not."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,8 +21,7 @@ class Lookup:
 
     Left alone, Spark learns that an aggregate is small only after it has begun to shuffle the
     other side of the join. A lookup within the limits is broadcast, and the large side stays where
-    it is. A larger one is written out, so that both sides of the join are plain shuffles: the
-    shape in which adaptive execution splits hot keys.
+    it is. A larger one is written out, and joined by ``join_evenly``.
 
     Attributes:
         table: The rows, cheap to read again.
@@ -56,20 +56,27 @@ class Lookup:
     def attach(
         self, rows: DataFrame, key: str, *columns: Column | str, how: str = "left"
     ) -> DataFrame:
-        """Join ``columns`` of this table onto ``rows``, which may be a stream."""
+        """Join ``columns`` of this table onto ``rows``."""
         side = self.table.select(key, *columns)
-        return rows.join(side if self.held is None else F.broadcast(side), key, how)
+        if self.held is None:
+            return join_evenly(rows, side, [key], how)
+        return rows.join(F.broadcast(side), key, how)
 
 
-def join_on_id(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Inner join with a large ``table`` in which the numeric ``key`` is unique.
+def join_evenly(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join with a large ``table`` in which the ``keys`` are unique.
 
     The rows of a very frequent key would all meet in one task. They are not shuffled at all: the
     table's row for each such key is broadcast to them. ``hot_keys`` bounds the number of those.
+    A stream cannot be sampled, so join its batches instead.
     """
-    hot = hot_keys(rows, key)
+    types = [rows.schema[key].dataType for key in keys]
+    key_hash = F.xxhash64(*[F.col(key).cast(kind) for key, kind in zip(keys, types)])
+    hot = [] if rows.isStreaming else hot_keys(rows.select(key_hash.alias("hash")), "hash")
     if not hot:
-        return rows.join(table, key)
-    is_hot = F.col(key).isin(hot)
-    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), key)
-    return rows.where(~is_hot).join(table, key).unionByName(in_place)
+        return rows.join(table, list(keys), how)
+    is_hot = key_hash.isin(hot)
+    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), how)
+    return rows.where(~is_hot).join(table, list(keys), how).unionByName(in_place)

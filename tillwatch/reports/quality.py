@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.columns import CATEGORY_PREFIX, LABEL, MODEL_INPUTS, TIME
+from tillwatch.operators.lookup import join_evenly
 from tillwatch.operators.reshape import small_table, union_all
 from tillwatch.session import materialize
 
@@ -63,7 +64,7 @@ def leaked_transactions(datasets: DataFrame) -> DataFrame:
     shared = materialize(sides.where("is_shared").select("txn_id"))
     inputs = [name for name in MODEL_INPUTS if name != LABEL]
     versions = (
-        datasets.join(shared, "txn_id", "left_semi")
+        join_evenly(datasets, shared, ["txn_id"], "left_semi")
         .groupBy("txn_id", *inputs)
         .agg(
             F.expr("count_if(dataset = 'train') AS in_train"),
