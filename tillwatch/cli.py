@@ -12,10 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.catalog import all_queries
 from tillwatch.columns import DATASET_TABLES
 from tillwatch.errors import LoadError, MissingInputError, UnusableDataError
+from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.models.fitting import TREES
+from tillwatch.models.packaged import FraudModel
+from tillwatch.models.releases import latest_released_model
 from tillwatch.operators.reshape import small_table
-from tillwatch.plans.ingest import append_new_files, reconcile
-from tillwatch.plans.transfer import export_tables, import_tables
+from tillwatch.plans import modelling
+from tillwatch.plans.file_scoring import score_delivery
+from tillwatch.plans.ingest import append_new_files, reconcile, replace_tables
+from tillwatch.plans.transfer import append_tables, export_tables, import_tables
 from tillwatch.plans.workflow import STAGES, Workflow
 from tillwatch.session import build_session
 from tillwatch.sources.database import Database
@@ -67,7 +72,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     workflow = Workflow(
         Warehouse(spark, args.warehouse),
         NamedFiles(named) if named else files,
-        trees=args.trees,
+        **_tree_shape(args),
         feature_format=args.feature_format,
         block_rows=args.block_rows,
         train_rows=args.train_rows,
@@ -91,6 +96,49 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return small_table(spark, counts.items(), "table string, n_rows bigint")
 
 
+def _append_to_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    database, staging = Database.configured(spark), Warehouse(spark, args.staging)
+    with staging.change() as change:
+        replace_tables(change, Inbox(Location(spark, args.inbox)).deliveries())
+    counts = [(table, *rows) for table, rows in append_tables(staging.snapshot(), database).items()]
+    return small_table(spark, counts, "table string, rows_before bigint, rows_after bigint")
+
+
+def _publish_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    snapshot, folder = Warehouse(spark, args.warehouse).snapshot(), Location(spark, args.to)
+    baseline = CategoryBaseline.fit(snapshot.read("fraud_train"))
+    modelling.publish_features(snapshot.read(DATASET_TABLES[args.dataset]), baseline, folder)
+    return folder.listing().select("path", "length")
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse, folder = Warehouse(spark, args.warehouse), Location(spark, args.features)
+    with warehouse.change() as change:
+        modelling.select_model_from_folder(change, folder, **_tree_shape(args))
+    return warehouse.read("leaderboard")
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    output, saved = Warehouse(spark, args.warehouse), Warehouse(spark, args.model)
+    if args.features:
+        scores = modelling.score_feature_folder(saved.snapshot(), Location(spark, args.features))
+        return output.save("folder_scores", scores)
+    if (saved.root / "model_releases.parquet").exists():
+        model = latest_released_model(spark, args.model)
+    else:
+        model = FraudModel.load(saved.snapshot())
+    delivery = NamedFiles({"delivered": Location(spark, args.files)}).delivery()
+    if not delivery.blocks.count():
+        raise MissingInputError(f"There are no CSV files at {args.files}.")
+    with output.change() as change:
+        score_delivery(change, delivery, model)
+    return output.read("file_scores")
+
+
+def _tree_shape(args: argparse.Namespace) -> dict[str, int | None]:
+    return {"trees": args.trees, "max_depth": args.max_depth, "max_bins": args.max_bins}
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     with Warehouse(spark, args.warehouse).change() as change:
         counts = import_tables(change, Database.configured(spark), args.key)
@@ -134,13 +182,18 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--out", help="a new folder for the result, instead of printing it")
         return options
 
+    def add_tree_options(options: argparse.ArgumentParser) -> None:
+        options.add_argument("--trees", type=int, default=TREES, help="trees per model")
+        options.add_argument("--max-depth", type=int, help="the depth limit of every tree")
+        options.add_argument("--max-bins", type=int, help="ranges to cut each feature into")
+
     run = command("run", _run, "load, profile, derive features, train and evaluate; resumable")
     run.add_argument("--warehouse", required=True, help="the folder for tables and the model")
     run.add_argument("--inbox", help="a folder with CSV files under train/ and test/")
     run.add_argument("--train", help="instead of an inbox: the training CSV file or folder")
     run.add_argument("--test", help="instead of an inbox: the holdout CSV file or folder")
     run.add_argument("--stage", choices=STAGES, help="run only this stage, even if it has finished")
-    run.add_argument("--trees", type=int, default=TREES, help="trees per model")
+    add_tree_options(run)
     run.add_argument("--feature-format", choices=["csv", "parquet"], default="csv")
     run.add_argument("--block-rows", type=int, help="take training means within blocks of rows")
     run.add_argument("--train-rows", type=int, help="train on only so many first rows")
@@ -151,9 +204,30 @@ def _parser() -> argparse.ArgumentParser:
     append.add_argument("--warehouse", required=True)
     append.add_argument("--inbox", required=True)
 
+    features = command("features", _publish_features, "write a table's features to a CSV folder")
+    features.add_argument("--warehouse", required=True)
+    features.add_argument("--dataset", choices=DATASET_TABLES, default="train")
+    features.add_argument("--to", required=True, help="a new or empty folder")
+
+    train = command("train", _train, "fit both models on a feature folder and save the better one")
+    train.add_argument("--features", required=True, help="CSV files of numbers, with row_id")
+    train.add_argument("--warehouse", required=True, help="where to save the model")
+    add_tree_options(train)
+
+    score = command("score", _score, "score files with the model in service")
+    score.add_argument("--model", required=True, help="a warehouse, or a folder of released models")
+    score.add_argument("--warehouse", required=True, help="where to write the scores")
+    scored = score.add_mutually_exclusive_group(required=True)
+    scored.add_argument("--files", help="a CSV file or folder of transactions")
+    scored.add_argument("--features", help="a folder of feature files")
+
     export = command("export", _export, "copy the transaction tables into the session's database")
     export.add_argument("--warehouse", required=True)
 
+    extend = command("export-files", _append_to_database, "add an inbox to the database's tables")
+    extend.add_argument("--inbox", required=True)
+    extend.add_argument("--staging", required=True, help="a warehouse for this delivery's rows")
+
     fetch = command("import", _import, "take the transaction tables from the session's database")
     fetch.add_argument("--warehouse", required=True)
     fetch.add_argument("--key", default="row_id", help="an integer column to divide the reading by")

@@ -1,14 +1,17 @@
 """Evaluation of the scorers in the score log. Each query takes a session and a data folder."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.columns import LABEL
-from tillwatch.evaluation import calibration, curves, impact, uncertainty
+from tillwatch.evaluation import attacks, audit, calibration, curves, impact, uncertainty
 from tillwatch.evaluation.cases import MODEL, final_decisions, logged_cases
 from tillwatch.evaluation.metrics import confusion_report, evaluate, with_places
 from tillwatch.functions import clock
 from tillwatch.functions.rates import CELLS
+from tillwatch.models.releases import ReleaseHistory
 from tillwatch.operators.reshape import by_dimension
 from tillwatch.sources.tables import read_table
 
@@ -88,6 +91,20 @@ def daily_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return impact.riskiest_per_day(_decisions(spark, data_dir))
 
 
+def attack_detection_delay(
+    spark: SparkSession, data_dir: str, gap: timedelta = attacks.ATTACK_GAP
+) -> DataFrame:
+    """Per scorer and attack on a card: when it first alerted, and what was lost until then."""
+    score_log, holdout = _log_and_holdout(spark, data_dir)
+    return attacks.detection_delays(score_log, attacks.frauds_by_attack(holdout, gap))
+
+
+def live_decision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model release's decisions on the live feed, against the labels settled later."""
+    history = ReleaseHistory.from_data_folder(spark, data_dir)
+    return audit.audit_releases(read_table(spark, data_dir, "txn_feed"), history)
+
+
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged_cases(*_log_and_holdout(spark, data_dir))
 

@@ -6,7 +6,7 @@ Pass a ``warehouse`` to keep the results. Without one they go to shared scratch
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.columns import LABEL, MODEL_INPUTS, NUMERIC_FEATURES, RATIO
+from tillwatch.columns import DATASET_TABLES, LABEL, MODEL_INPUTS, NUMERIC_FEATURES, RATIO, TIME
 from tillwatch.evaluation.metrics import evaluate
 from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.features.layout import FILE_COLUMNS, stored_flags
@@ -14,13 +14,20 @@ from tillwatch.functions.clock import month_start
 from tillwatch.functions.labels import is_fraud
 from tillwatch.models.ensemble import SAVED_FOREST
 from tillwatch.models.experiments import Learner, scored_cases
-from tillwatch.models.fitting import fit_forest
+from tillwatch.models.fitting import TREES, fit_forest
 from tillwatch.models.packaged import MODEL_MARK, FraudModel, read_ensemble
-from tillwatch.plans import ingest, maintenance, modelling
+from tillwatch.models.releases import latest_released_model
+from tillwatch.operators.reshape import stack
+from tillwatch.plans import ingest, maintenance, modelling, transfer
+from tillwatch.plans.file_scoring import score_delivery
 from tillwatch.plans.workflow import Workflow
+from tillwatch.session import run_concurrently, scratch_folder
+from tillwatch.sources.database import Database
 from tillwatch.sources.feed import MESSAGE_ORDER, messages_in_force
-from tillwatch.sources.inbox import Inbox
-from tillwatch.sources.tables import read_table
+from tillwatch.sources.files import Location
+from tillwatch.sources.inbox import ArchivedFiles, Inbox
+from tillwatch.sources.inference import as_cells
+from tillwatch.sources.tables import columns_of, read_table
 from tillwatch.sources.warehouse import Warehouse, partition_name
 
 RESUMABLE_COMMITS = 3
@@ -52,6 +59,55 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.reconcile(warehouse.snapshot())
 
 
+def raw_file_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Load each dataset's files in order, typed by their values and whole, and list every cell."""
+    warehouse = warehouse or Warehouse.scratch(spark, "raw-load")
+    inbox = Inbox.from_archive(read_table(spark, data_dir, "csv_lines"))
+    with warehouse.change() as change:
+        for dataset in DATASET_TABLES:
+            ingest.replace_raw_table(change, f"raw_{dataset}", inbox.restored(dataset).path)
+    return stack({key: as_cells(warehouse.read(f"raw_{key}")) for key in DATASET_TABLES}, "dataset")
+
+
+def database_append_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    database: Database | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Fill two database tables, append the delivered files to them, and read everything back.
+
+    The delivery is validated in the warehouse first, which also keeps its ``quarantine``.
+    """
+    database = database or Database.from_session(spark)
+    warehouse = warehouse or Warehouse.scratch(spark, "delivery")
+    columns = columns_of("fraud_train", "merchant", *MODEL_INPUTS)
+
+    def start_table(table: str) -> None:
+        database.load(table, read_table(spark, data_dir, table).select(*columns.names))
+
+    run_concurrently(spark, start_table, DATASET_TABLES.values())
+    with warehouse.change() as change:
+        ingest.replace_tables(change, ArchivedFiles(spark, data_dir).deliveries())
+    transfer.append_tables(warehouse.snapshot(), database)
+    stored = {key: database.scan(table, columns, TIME) for key, table in DATASET_TABLES.items()}
+    return stack(stored, "dataset")
+
+
+def score_delivered_files(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Score every delivered line with the latest released model, or say why it was not scored."""
+    warehouse = warehouse or Warehouse.scratch(spark, "file-scores")
+    model = latest_released_model(spark, data_dir)
+    inbox = Inbox.from_archive(read_table(spark, data_dir, "csv_lines"))
+    with warehouse.change() as change:
+        score_delivery(change, inbox.delivery(), model)
+    return warehouse.read("file_scores")
+
+
 def feature_table_build(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -66,23 +122,57 @@ def feature_table_build(
 
 
 def train_and_select_model(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, trees: int = TREES
 ) -> DataFrame:
     """Fit a forest and boosted trees on the feature files, rank them and save the winner."""
     warehouse = warehouse or Warehouse.scratch(spark, "selection")
     with warehouse.change() as change:
         modelling.write_features(change, read_table(spark, data_dir, "fraud_train"))
     with warehouse.change() as change:
-        modelling.select_model(change)
+        modelling.select_model(change, trees)
     return warehouse.read("leaderboard")
 
 
+def feature_folder_handover(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    train_folder: str | None = None,
+    test_folder: str | None = None,
+    **shape: int | None,
+) -> DataFrame:
+    """Publish both tables' features as folders, train from one alone and score the other.
+
+    The folders must be new or empty. ``shape`` may set ``trees``, ``max_depth`` and ``max_bins``.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark, "handover")
+    train, test = (
+        Location(spark, path or scratch_folder(spark, "feature-files"))
+        for path in (train_folder, test_folder)
+    )
+    baseline = CategoryBaseline.fit(read_table(spark, data_dir, "fraud_train"))
+    for table, folder in zip(DATASET_TABLES.values(), (train, test)):
+        modelling.publish_features(read_table(spark, data_dir, table), baseline, folder)
+    with warehouse.change() as change:
+        modelling.select_model_from_folder(change, train, **shape)
+
+    saved = warehouse.snapshot()
+    best = saved.read("leaderboard").where("is_best").first()
+    about = {
+        "n_train": F.lit(best.n_train).cast("bigint"),
+        "n_predictors": F.lit(len(saved.read("saved_models").first().feature_names)),
+        "best_model": F.lit(best.model),
+    }
+    scores = warehouse.save("folder_scores", modelling.score_feature_folder(saved, test))
+    return scores.withColumns(about)
+
+
 def holdout_evaluation(
     spark: SparkSession, data_dir: str, model_name: str = SAVED_FOREST
 ) -> DataFrame:
     """Five metrics and the confusion matrix of a packaged model on the holdout table.
 
-    The package holds no category means, so the ratios use the holdout's own.
+    The ratios use the holdout's own category means.
     """
     ensemble = read_ensemble(spark, data_dir, model_name)
     holdout = read_table(spark, data_dir, "fraud_test")
@@ -91,20 +181,18 @@ def holdout_evaluation(
 
 
 def files_to_holdout_run(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, trees: int = TREES
 ) -> DataFrame:
     """Load, profile, derive features, train and evaluate, and summarize the run in one row.
 
-    Called again with the same warehouse, it continues where it stopped.
+    Called again with the same warehouse, it continues where it stopped, unless the files changed.
     """
     warehouse = warehouse or Warehouse.scratch(spark, "run")
-    is_loaded = Workflow(warehouse).is_finished("load")
-    inbox = None if is_loaded else Inbox.from_archive(read_table(spark, data_dir, "csv_lines"))
-    return Workflow(warehouse, inbox).run()
+    return Workflow(warehouse, ArchivedFiles(spark, data_dir), trees).run()
 
 
 def retrain_and_promote(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, trees: int = TREES
 ) -> DataFrame:
     """Fit a new forest and put it in service only if it beats the current model on the holdout.
 
@@ -114,7 +202,8 @@ def retrain_and_promote(
     if MODEL_MARK not in warehouse.snapshot().marks:
         with warehouse.change() as change:
             FraudModel.from_data_folder(spark, data_dir, SAVED_FOREST).save(change)
-    retrained, fit = Learner(read_table(spark, data_dir, "fraud_train")).fit(fit_forest)
+    learner = Learner(read_table(spark, data_dir, "fraud_train"))
+    retrained, fit = learner.fit(fit_forest, trees=trees)
     holdout = read_table(spark, data_dir, "fraud_test")
     with warehouse.change() as change:
         return modelling.promote_if_better(change, retrained, holdout, **fit.settings)

@@ -2,7 +2,7 @@
 
 Stages share nothing but the warehouse. A stage's tables and the note that it has finished are
 published together, so after a stop a stage has either happened or not. The note says which
-settings and table versions the stage used, so new rows or a new model make it due again.
+settings, files and table versions the stage used, so any change to them makes it due again.
 """
 
 import logging
@@ -23,7 +23,7 @@ from tillwatch.operators.sampling import first_rows
 from tillwatch.plans.ingest import replace_tables
 from tillwatch.plans.modelling import REPORTED_METRICS, select_model, write_features
 from tillwatch.reports.profile import profile
-from tillwatch.sources.inbox import Inbox, NamedFiles
+from tillwatch.sources.inbox import CsvFiles
 from tillwatch.sources.warehouse import Change, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,16 +49,20 @@ class Workflow:
         warehouse: Takes the results.
         files: The input. Only the load stage needs it.
         trees: The size of each candidate model.
+        max_depth: The depth limit of both models' trees, in place of their own defaults.
+        max_bins: The same for the number of ranges that each feature is cut into.
         feature_format: 'csv' or 'parquet'.
         block_rows: Take the training ratios within blocks of this many rows.
         train_rows: Train and validate on this many first rows.
-        holdout_rows: Evaluate on this many first rows.
+        holdout_rows: Evaluate on this many first rows. The report says so in ``cut_at_rows``.
         own_holdout_means: Take the holdout's ratios from its own category means.
     """
 
     warehouse: Warehouse
-    files: Inbox | NamedFiles | None = None
+    files: CsvFiles | None = None
     trees: int = TREES
+    max_depth: int | None = None
+    max_bins: int | None = None
     feature_format: str = "csv"
     block_rows: int | None = None
     train_rows: int | None = None
@@ -120,11 +124,12 @@ class Workflow:
 
     def _basis(self, stage: str, snapshot: Snapshot) -> dict:
         """The settings and the versions of the input tables that a stage's result depends on."""
+        if stage == "load":
+            return {"settings": [str(self.files)], "inputs": self.files and self.files.digest()}
         settings = {
-            "load": [str(self.files)],
             "profile": [],
             "features": [self.feature_format, self.block_rows],
-            "train": [self.trees, self.train_rows],
+            "train": [self.trees, self.max_depth, self.max_bins, self.train_rows],
             "evaluate": [self.holdout_rows, self.own_holdout_means],
         }
         return {"settings": settings[stage], "inputs": [*map(snapshot.changed_in, STAGES[stage])]}
@@ -143,14 +148,17 @@ class Workflow:
         write_features(change, change.read("fraud_train"), self.feature_format, self.block_rows)
 
     def _train(self, change: Change) -> None:
-        select_model(change, self.trees, self.train_rows)
+        shape = {"max_depth": self.max_depth, "max_bins": self.max_bins}
+        select_model(change, self.trees, self.train_rows, **shape)
 
     def _evaluate(self, change: Change) -> None:
         model, holdout = FraudModel.load(change), change.read("fraud_test")
         if self.holdout_rows:
+            log.warning("Only the first %d holdout rows are evaluated.", self.holdout_rows)
             holdout = first_rows(holdout, self.holdout_rows)
         if self.own_holdout_means:
             model = FraudModel(model.ensemble, CategoryBaseline.fit(holdout))
         measured = evaluate(scored_cases(model, holdout))
         report = measured.select("n_rows", "n_frauds", *REPORTED_METRICS)
-        change.replace("holdout_report", report.withColumns(metrics("false_positive_rate")))
+        cut = {"cut_at_rows": F.lit(self.holdout_rows or None).cast("bigint")}
+        change.replace("holdout_report", report.withColumns(metrics("false_positive_rate") | cut))

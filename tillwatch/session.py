@@ -85,6 +85,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def with_fixed_partitions(scan: DataFrame) -> DataFrame:
+    """The same rows, cut into the same tasks on every pass. Nothing is computed or stored.
+
+    Spark plans a file scan anew for each job, by the cores that it has at that moment.
+    """
+    spark, frame = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(frame.javaRDD(), frame.schema()), spark)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of few files before costly work on each row. A large scan is left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

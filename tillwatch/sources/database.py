@@ -3,6 +3,7 @@
 import logging
 import math
 import tempfile
+import uuid
 from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -10,7 +11,7 @@ from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
@@ -28,8 +29,8 @@ FETCH_ROWS = 200_000
 LOAD_ATTEMPTS = 3
 STRIDES_PER_READER = 4
 
-# Without an index, each reader makes the database go through the whole table.
-MAX_READERS_UNINDEXED = 4
+# The databases whose timestamp without a zone does not have the standard name.
+_TIMESTAMP_TYPES = {"mariadb": "DATETIME(6)", "mysql": "DATETIME(6)", "sqlserver": "DATETIME2"}
 
 
 @dataclass(frozen=True)
@@ -91,26 +92,21 @@ class Database:
         Column types are those that Spark's dialect for the database chooses. Each task is one
         transaction, so a failed task leaves nothing behind. A task that is lost just after its
         commit runs again, which the count reveals; a replacement is then made anew. A new table
-        that is large enough for many readers gets an index on ``key``.
+        gets an index on ``key``, without which each parallel reader would scan all of it.
         """
         expected = rows.count() + (self.count(table) if append else 0)
-        as_text = {name: exact_column(name).cast("string") for name in self._unsafe_times(rows)}
-        writer = (
-            rows.withColumns(as_text)
-            .write.format("jdbc")
-            .options(dbtable=table, batchsize=batch_rows, numPartitions=self.max_connections)
-            .options(**self._options())
-        )
         for _ in range(1 if append else LOAD_ATTEMPTS):
             try:
-                writer.save(mode="append" if append else "overwrite")
+                if not append:
+                    self._write(table, rows.limit(0), "overwrite", batch_rows)
+                self._insert(table, rows, batch_rows)
             except (Py4JJavaError, PySparkException) as error:
                 raise LoadError(f"The database did not take the rows for {table}.") from error
             if (arrived := self.count(table)) == expected:
                 break
         else:
             raise LoadError(f"The database table {table} holds {arrived} rows, not {expected}.")
-        if not append and key in rows.columns and self._readers(arrived) > MAX_READERS_UNINDEXED:
+        if not append and key in rows.columns:
             index = f"{table.split('.')[-1]}_by_key"
             self.execute(f"CREATE INDEX {index} ON {table} ({self._quoted(key)})")
         log.info("The database table %s holds %d rows.", table, arrived)
@@ -119,27 +115,43 @@ class Database:
     def scan(
         self, table: str, columns: StructType, key: str = "row_id", fetch_rows: int = FETCH_ROWS
     ) -> DataFrame:
-        """Some columns of a table, read in parallel by ranges of an integer key.
+        """Some columns of a table, read in parallel by ranges of an integer or timestamp key.
 
         Only those columns are asked for. They are cast to the given types, so a table that holds
         its times as text serves as well.
         """
-        reader = self.spark.read.options(**self._options())
+        stored = self.schema(table)
+        if missing := [name for name in (key, *columns.names) if name not in stored.names]:
+            raise MissingInputError(f"The database table {table} has no column {missing[0]}.")
+        values, fetched = {name: exact_column(name) for name in columns.names}, ["t.*"]
+        for no, name in enumerate(self._unsafe_times(stored)):
+            selected, values[name] = _time_in_fields(self._quoted(name), f"time_{no}")
+            fetched += selected
+
+        divider = self._quoted(key)
+        if isinstance(stored[key].dataType, TimestampNTZType):
+            divider = f"({{fn HOUR({divider})}} * 60 + {{fn MINUTE({divider})}})"
+        reader = self.spark.read.options(fetchsize=fetch_rows, **self._options())
+        source = f"(SELECT {', '.join(fetched)} FROM {table} t) fetched"
+        rows = reader.jdbc(self.url, source, predicates=self._key_ranges(table, divider))
+        return rows.select(*[values[c.name].cast(c.dataType).alias(c.name) for c in columns])
+
+    def schema(self, table: str) -> StructType:
+        """The columns of a table, which must exist."""
         try:
-            described = reader.jdbc(self.url, table)
+            return self.spark.read.options(**self._options()).jdbc(self.url, table).schema
         except (Py4JJavaError, PySparkException) as error:
             raise MissingInputError(f"The database table {table} cannot be read.") from error
-        if missing := [name for name in (key, *columns.names) if name not in described.columns]:
-            raise MissingInputError(f"The database table {table} has no column {missing[0]}.")
-        as_text = ", ".join(f"`{name}` string" for name in self._unsafe_times(described))
-        reader = reader.options(fetchsize=fetch_rows, customSchema=as_text)
-        rows = reader.jdbc(self.url, table, predicates=self._key_ranges(table, self._quoted(key)))
-        return rows.select(*[exact_column(c.name).cast(c.dataType) for c in columns])
 
     def count(self, table: str) -> int:
         """The number of rows, counted by the database."""
         return int(self.query(f"SELECT COUNT(*) AS n_rows FROM {table}").first()[0])
 
+    def greatest(self, table: str, key: str) -> int:
+        """The greatest value of an integer column, or 0 if it has none."""
+        [found] = self.query(f"SELECT MAX({self._quoted(key)}) AS top_key FROM {table}").first()
+        return int(found or 0)
+
     def query(self, statement: str) -> DataFrame:
         """The result of a statement that the database runs itself, read by one task."""
         return self.spark.read.load(format="jdbc", query=statement, **self._options())
@@ -152,6 +164,40 @@ class Database:
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
             connection.createStatement().execute(statement)
 
+    def _insert(self, table: str, rows: DataFrame, batch_rows: int) -> None:
+        """Add rows. Times that JDBC would move go as text to a staging table and are cast there."""
+        times = self._unsafe_times(rows.schema)
+        if not times:
+            self._write(table, rows, "append", batch_rows)
+            return
+        staging = f"{table}_{uuid.uuid4().hex[:12]}"
+        as_text = {name: exact_column(name).cast("string") for name in times}
+        self._write(staging, rows.withColumns(as_text), "error", batch_rows)
+        columns = {name: self._quoted(name) for name in rows.columns}
+        values = columns | {name: self._parsed_time(columns[name]) for name in times}
+        try:
+            self.execute(
+                f"INSERT INTO {table} ({', '.join(columns.values())})"
+                f" SELECT {', '.join(values.values())} FROM {staging}"
+            )
+        finally:
+            self.execute(f"DROP TABLE {staging}")
+
+    def _write(self, table: str, rows: DataFrame, mode: str, batch_rows: int) -> None:
+        options = {"dbtable": table, "batchsize": batch_rows, "numPartitions": self.max_connections}
+        rows.write.save(format="jdbc", mode=mode, **(options | self._options()))
+
+    def _parsed_time(self, column: str) -> str:
+        """SQL that turns a text column into a timestamp without a zone."""
+        text, product = f"RTRIM(CAST({column} AS CHAR(32)))", self.url.split(":")[1]
+        parsed = f"CAST({text} AS {_TIMESTAMP_TYPES.get(product, 'TIMESTAMP')})"
+        if product != "derby":
+            return parsed
+        # Derby's parser moves a time that the local clock skips. Joining day and time does not.
+        joined = f"TIMESTAMP(SUBSTR({text}, 1, 10), SUBSTR({text}, 12))"
+        is_unmoved = f"HOUR({parsed}) = CAST(SUBSTR({text}, 12, 2) AS INT)"
+        return f"CASE WHEN {is_unmoved} THEN {parsed} ELSE {joined} END"
+
     def _key_ranges(self, table: str, key: str) -> list[str]:
         """Conditions that every row meets exactly one of, and about equally many rows each.
 
@@ -191,10 +237,10 @@ class Database:
     def _readers(self, n_rows: int) -> int:
         return min(self.max_connections, math.ceil(n_rows / self.min_rows_per_reader))
 
-    def _unsafe_times(self, rows: DataFrame) -> list[str]:
-        """The columns that must travel as text, since JDBC moves times by the JVM's own zone."""
+    def _unsafe_times(self, columns: StructType) -> list[str]:
+        """The times that cannot travel as JDBC timestamps, which the JVM's zone would move."""
         zone = self.spark._jvm.java.time.ZoneId.systemDefault().normalized().getId()
-        times = [c.name for c in rows.schema if isinstance(c.dataType, TimestampNTZType)]
+        times = [c.name for c in columns if isinstance(c.dataType, TimestampNTZType)]
         return [] if zone == "Z" else times
 
     def _options(self) -> dict:
@@ -218,3 +264,18 @@ def control_totals(transactions: DataFrame) -> DataFrame:
         F.expr("max(trans_date_trans_time) AS last_time"),
         F.expr("coalesce(sum(length(memo)), 0) AS memo_chars"),
     )
+
+
+def _time_in_fields(column: str, prefix: str) -> tuple[list[str], Column]:
+    """SQL that takes a timestamp apart in the database, and the expression that rebuilds it.
+
+    Some databases print a time by the local clock, so hour and minute are not taken from the text.
+    """
+    text, hour, minute = (f"{prefix}_{part}" for part in ("text", "hour", "minute"))
+    selected = [
+        f"CAST({column} AS CHAR(32)) AS {text}",
+        f"{{fn HOUR({column})}} AS {hour}",
+        f"{{fn MINUTE({column})}} AS {minute}",
+    ]
+    rebuilt = f"left({text}, 11) || int({hour}) || ':' || int({minute}) || substr({text}, 17)"
+    return selected, F.expr(f"CAST({rebuilt} AS timestamp_ntz)")

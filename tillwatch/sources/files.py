@@ -2,12 +2,18 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # By default a file stream ignores files that are a week older than the newest one it has seen.
 READ_FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 
+def literal_pattern(path: str) -> str:
+    """Spark reads a path as a glob pattern, so the pattern characters in it need escaping."""
+    return "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in path)
+
+
 class Location:
     """A file or folder, accessed through the session's Hadoop configuration."""
 
@@ -34,10 +40,32 @@ class Location:
         """The sorted names in this folder that match a glob pattern."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names(pattern)``, without fetching the others from the JVM."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    @property
+    def pattern(self) -> str:
+        """The glob pattern that matches just this path."""
+        return literal_pattern(self.path)
+
+    def listing(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of every visible file, at any depth."""
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        return reader.load(self.pattern, "binaryFile")
+
+    def digest(self) -> list[int | None]:
+        """Changes if a file is added, removed, renamed or rewritten. No file is opened."""
+        of_file = F.xxhash64("path", "length", "modificationTime")
+        return list(self.listing().agg(F.count("*"), F.bit_xor(of_file)).first())
+
+    def hidden_paths(self, levels: int) -> list[str]:
+        """What Spark's readers pass over within so many levels: names with ``_`` or ``.`` first."""
+        found = [self._matches("*/" * level + "[_.]*") for level in range(levels)]
+        return [status.getPath().toString() for statuses in found for status in statuses]
+
+    def claim(self) -> bool:
+        """Create this as an empty file, and tell whether no one had done so before."""
+        return self._system.createNewFile(self._path)
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
 
     def read_text(self) -> str:
         stream = self._system.open(self._path)
@@ -58,4 +86,5 @@ class Location:
             raise FileExistsError(f"Another writer has created {self.path}.")
 
     def _matches(self, pattern: str):
-        return self._system.globStatus((self / pattern)._path) or []
+        below = Location(self.spark, f"{self.pattern}/{pattern}")
+        return self._system.globStatus(below._path) or []

@@ -1,12 +1,17 @@
-"""Column types of CSV files, judged by every value."""
+"""CSV files read without validation, each column typed by all of its values."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from itertools import chain, count
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.errors import UnusableDataError
 from tillwatch.functions import parsing
-from tillwatch.functions.names import storable_names
-from tillwatch.sources.delivery import MAX_COLUMNS, Delivery
+from tillwatch.sources.delivery import Delivery
+from tillwatch.sources.files import Location
+from tillwatch.sources.inbox import NamedFiles
+
+_SHAPES = {"bigint": parsing.BIGINT_SHAPE, "double": parsing.DECIMAL_SHAPE}
 
 
 def infer_column_types(delivery: Delivery) -> DataFrame:
@@ -23,7 +28,8 @@ def infer_column_types(delivery: Delivery) -> DataFrame:
         .otherwise("n_other")
     )
     key = ["dataset", "column_name"]
-    files = delivery.header_names().distinct().select(*key, F.lit("n_files").alias("kind"))
+    files = delivery.header_names().select(*key, "file_name").distinct()
+    files = files.select(*key, F.lit("n_files").alias("kind"))
     seen = delivery.values().select(*key, kind.alias("kind")).unionByName(files)
     kinds = ["n_files", "n_empty", "n_integer", "n_decimal", "n_other"]
     counts = seen.groupBy(*key).agg(*[F.expr(f"count_if(kind = '{k}') AS {k}") for k in kinds])
@@ -35,14 +41,64 @@ def infer_column_types(delivery: Delivery) -> DataFrame:
     return counts.withColumn("inferred_type", inferred)
 
 
-def with_inferred_types(delivery: Delivery) -> DataFrame:
-    """The well-formed lines of one dataset, with a column of inferred type per header name."""
-    inferred = infer_column_types(delivery).select("column_name", "inferred_type")
-    types = dict(sorted(found := inferred.take(MAX_COLUMNS + 1)))
-    if len(found) > min(len(types), MAX_COLUMNS):
-        raise UnusableDataError(f"Expected one dataset with at most {MAX_COLUMNS} column names.")
-    lines = delivery.texts(list(types)).where("NOT is_header_text AND NOT misfits")
-    stored = storable_names(types)
-    return lines.select(
-        [F.col(f"text_{i}").cast(types[name]).alias(stored[name]) for i, name in enumerate(types)]
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Every non-empty data line of a CSV file, or of all files in a folder, as one typed table.
+
+    The first column, ``row_no``, counts the lines from 1 in the order of file paths. The second,
+    ``misfit``, marks lines that repeat their header or have another number of fields. Their fields
+    bind from the left, and what is absent or does not suit its column's type is null.
+
+    The files' columns follow in order of first appearance. A blank name becomes ``Unnamed: `` and
+    its position. A name that is taken, in any letter case, gains the first free suffix of ``.1``,
+    ``.2`` and so on; the files' names have the first claim.
+    """
+    delivery = NamedFiles({"all": Location(spark, path)}).delivery()
+    first_seen = delivery.header_names().groupBy("column_name")
+    first_seen = first_seen.agg(F.min(F.struct("source", "position")).alias("seen"))
+    found = first_seen.join(infer_column_types(delivery), "column_name").orderBy("seen").collect()
+    given = [column.column_name or f"Unnamed: {column.seen.position}" for column in found]
+    *names, row_no, misfit = _told_apart([*given, "row_no", "misfit"])
+    values = [_typed(F.col(f"text_{i}"), column.inferred_type) for i, column in enumerate(found)]
+    return delivery.texts([column.column_name for column in found]).select(
+        F.col("dataset_row_no").alias(row_no),
+        F.expr("is_header_text OR misfits").alias(misfit),
+        *[value.alias(name) for value, name in zip(values, names)],
     )
+
+
+def as_cells(scanned: DataFrame) -> DataFrame:
+    """One row per cell of a ``scan_csv`` table, so that tables of any layout can be compared."""
+    fields = scanned.schema.fields[2:]
+    kinds = [field.dataType.simpleString() for field in fields]
+    plain = scanned.toDF("row_no", "misfit", *[f"value_{i}" for i in range(len(fields))])
+
+    def of_column(values: list[Column], kind: str) -> Column:
+        return F.array(*values).cast(f"array<{kind}>")
+
+    def values_of(kind: str) -> Column:
+        own = [F.col(f"value_{i}") if kinds[i] == kind else F.lit(None) for i in range(len(kinds))]
+        return of_column(own, kind).alias(f"{kind}_value")
+
+    cells = F.arrays_zip(
+        of_column([F.lit(i + 1) for i in range(len(fields))], "int").alias("column_no"),
+        of_column([F.lit(field.name) for field in fields], "string").alias("column_name"),
+        of_column([F.lit(kind) for kind in kinds], "string").alias("column_type"),
+        F.array_repeat("misfit", len(fields)).alias("misfit"),
+        *map(values_of, ("bigint", "double", "string")),
+    )
+    return plain.select("row_no", F.inline(cells))
+
+
+def _typed(text: Column, kind: str) -> Column:
+    if kind not in _SHAPES:
+        return text
+    return F.when(parsing.has_shape(text, _SHAPES[kind]), text.try_cast(kind))
+
+
+def _told_apart(names: Iterable[str]) -> list[str]:
+    taken: dict[str, str] = {}
+    for name in names:
+        choices = chain([name], (f"{name}.{no}" for no in count(1)))
+        free = next(choice for choice in choices if choice.lower() not in taken)
+        taken[free.lower()] = free
+    return list(taken.values())

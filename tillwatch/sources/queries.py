@@ -11,7 +11,8 @@ from tillwatch.session import run_concurrently
 from tillwatch.sources.database import Database, control_totals
 from tillwatch.sources.delivery import Delivery
 from tillwatch.sources.feed import with_parse_status
-from tillwatch.sources.inference import infer_column_types, with_inferred_types
+from tillwatch.sources.inbox import Inbox
+from tillwatch.sources.inference import infer_column_types, scan_csv
 from tillwatch.sources.tables import columns_of, read_table, run_sql
 from tillwatch.sources.warehouse import Warehouse
 
@@ -31,13 +32,14 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(Delivery.from_archive(read_table(spark, data_dir, "csv_lines")))
 
 
-def csv_scan(spark: SparkSession, data_dir: str, dataset: str = "train") -> DataFrame:
-    """All columns of a dataset's CSV lines, bound by header and typed by what the values allow.
+def csv_scan(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every line of the CSV files at a path, typed by what the values allow, with misfits marked.
 
-    Nothing is validated, which makes this the first look at an unfamiliar delivery.
+    Nothing is validated, which makes this the first look at an unfamiliar delivery. Without a path,
+    it reads all the files that ``csv_lines`` holds.
     """
-    lines = read_table(spark, data_dir, "csv_lines").where(F.col("dataset") == dataset)
-    return with_inferred_types(Delivery.from_archive(lines))
+    path = path or Inbox.from_archive(read_table(spark, data_dir, "csv_lines")).folder.path
+    return scan_csv(spark, path)
 
 
 def ingest_rejects(

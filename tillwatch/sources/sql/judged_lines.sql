@@ -1,9 +1,10 @@
 -- Each data line with its values, and the reason if it is refused.
 WITH split AS $csv_fields,
 bound AS (
-    SELECT l.dataset, l.file_name, l.line_text,
-           list_has_all(h.fields, ['amt', 'trans_date_trans_time', 'category', 'dob', 'is_fraud'])
-               AS has_columns,
+    SELECT l.dataset, l.file_name, l.line_no, l.line_text,
+           list_has_all(h.fields, ['amt', 'trans_date_trans_time', 'category', 'dob'])
+               AS has_predictors,
+           list_contains(h.fields, 'is_fraud') AS has_label,
            len(l.fields) = len(h.fields) AS has_width,
            nullif(l.fields[list_position(h.fields, 'txn_id')], '') AS txn_id,
            nullif(l.fields[list_position(h.fields, 'merchant')], '') AS merchant,
@@ -25,7 +26,6 @@ typed AS (
 )
 SELECT *,
        CASE
-           WHEN NOT has_columns THEN 'header'
            WHEN NOT has_width THEN 'field_count'
            WHEN time_text IS DISTINCT FROM strftime(trans_date_trans_time, '%Y-%m-%d %H:%M:%S')
                OR length(time_text) != 19 OR time_text < '0001' THEN 'time'
@@ -33,5 +33,6 @@ SELECT *,
                OR length(dob_text) != 10 OR dob_text < '0001' THEN 'dob'
            WHEN NOT regexp_full_match(amt_text, '-?[0-9]+(\.[0-9]+)?') THEN 'amt'
            WHEN label_text NOT IN ('0', '1') THEN 'label'
-       END AS reason
+       END AS line_fault,
+       if(has_predictors AND has_label, line_fault, 'header') AS reason
 FROM typed

@@ -36,6 +36,10 @@ SCHEMAS = {
         threshold double, left_no int, right_no int, missing_left boolean, n_samples bigint,
         node_value double
     """,
+    "model_category_means": """
+        mean_id bigint, model_name string, category string, category_avg double
+    """,
+    "model_releases": "release_id bigint, model_name string, in_service_from timestamp_ntz",
 }
 
 # Caps a micro-batch, so that a stream that starts on a backlog commits progress as it goes.
@@ -47,7 +51,7 @@ _NAMING_VIEWS = threading.Lock()
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(_locate(spark, data_dir, name).path)
+    return spark.read.schema(SCHEMAS[name]).parquet(locate_table(spark, data_dir, name).path)
 
 
 def columns_of(name: str, *columns: str) -> StructType:
@@ -66,7 +70,7 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One input table as a stream, read in place. Files added to its folder become new batches."""
-    location = _locate(spark, data_dir, name)
+    location = locate_table(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name]).options(**READ_FILES_OF_ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -85,7 +89,8 @@ def run_sql(spark: SparkSession, statement: str, tables: Mapping[str, DataFrame]
         return spark.sql(statement)
 
 
-def _locate(spark: SparkSession, data_dir: str, name: str) -> Location:
+def locate_table(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """The file or folder of an input table, which must exist."""
     location = Location(spark, f"{data_dir}/{name}.parquet")
     if not location.exists():
         raise MissingInputError(f"The table {name} is missing: nothing at {location.path}.")

@@ -5,15 +5,17 @@ its rows. Here Spark always writes into a new folder, and one small JSON file th
 folders make up each table. A job that stops at any point leaves the previous state, and progress
 marks are saved in the same step as the rows that they describe.
 
+A commit costs the same however many came before it: the latest version is found by probing, not
+by listing, and a table's folders are numbered, so that a run of appends is recorded as one range.
+
 One job writes to a warehouse at a time; any number may read it. Nothing is ever deleted:
 ``unused_folders`` tells a retention job what is no longer needed.
 """
 
 import json
-import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from typing import Any
+from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +31,7 @@ from tillwatch.sources.files import Location
 PART_COLUMN = "partition_name"
 _UNDIVIDED = ""
 
-_FORMAT_OPTIONS = {
+FORMAT_OPTIONS = {
     "parquet": {},
     # By default Spark would trim the spaces off column names and escape quotes by backslash.
     "csv": {
@@ -41,6 +43,14 @@ _FORMAT_OPTIONS = {
 }
 
 
+class _Folder(NamedTuple):
+    """The folder ``data/<label>/<number><part>``."""
+
+    label: str
+    number: int
+    part: str = ""
+
+
 def partition_name(value: Column) -> Column:
     """The name of the partition for a value such as a month or a date."""
     return F.coalesce(value.cast("string"), F.lit("none"))
@@ -54,11 +64,10 @@ def partitions_of(rows: DataFrame, partition: Column) -> set[str]:
 class Snapshot:
     """The tables and marks of a warehouse at one ``version``."""
 
-    def __init__(self, spark: SparkSession, root: Location):
-        self.spark, self._root = spark, root
-        latest = (root / "versions").last_name("*.json")
-        state = json.loads((root / f"versions/{latest}").read_text()) if latest else {}
-        self.version: int = state.get("version", 0)
+    def __init__(self, spark: SparkSession, root: Location, version: int):
+        self.spark, self._root, self.version = spark, root, version
+        state = json.loads(_version_file(root, version).read_text()) if version else {}
+        self._last_folder_nos: dict[str, int] = state.get("last_folder_nos", {})
         self.marks: dict[str, Any] = state.get("marks", {})
         self._tables: dict[str, dict] = state.get("tables", {})
 
@@ -81,10 +90,11 @@ class Snapshot:
     def folders(self, table: str, partitions: Collection[str] | None = None) -> list[str]:
         """The folders that hold the files of a table, or of some of its partitions."""
         return [
-            f"{self._root.path}/{folder}"
-            for name, folders in self._entry(table)["folders"].items()
+            f"{self._root.path}/data/{label}/{folder_no}{part}"
+            for name, ranges in self._entry(table)["folders"].items()
             if partitions is None or name in partitions
-            for folder in folders
+            for label, part, first, last in ranges
+            for folder_no in range(first, last + 1)
         ]
 
     def changed_in(self, table: str) -> int | None:
@@ -93,21 +103,17 @@ class Snapshot:
 
     def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table, or only some of its partitions."""
-        folders = self.folders(table, partitions)
-        return self._load(folders, self.schema(table), self._entry(table)["format"])
+        folders, schema = self.folders(table, partitions), self.schema(table)
+        if not folders:
+            return small_table(self.spark, [], schema)
+        file_format = self._entry(table)["format"]
+        return self.spark.read.load(folders, file_format, schema, **FORMAT_OPTIONS[file_format])
 
     def row_counts(self, *tables: str) -> dict[str, int]:
         """The number of rows that each of the tables holds."""
         rows = stack({table: self.read(table).select() for table in tables}, "table")
         return dict.fromkeys(tables, 0) | dict(rows.groupBy("table").count().collect())
 
-    def _load(
-        self, folders: list[str], schema: StructType, file_format: str = "parquet"
-    ) -> DataFrame:
-        if not folders:
-            return small_table(self.spark, [], schema)
-        return self.spark.read.load(folders, file_format, schema, **_FORMAT_OPTIONS[file_format])
-
     def _entry(self, table: str) -> dict:
         self.require(table)
         return self._tables[table]
@@ -151,39 +157,51 @@ class Change(Snapshot):
         """Forget a table if it exists."""
         self._tables.pop(table, None)
 
-    def route(
-        self, rows: DataFrame, target: Column, tables: Mapping[str, Sequence[str]]
-    ) -> DataFrame:
-        """Append each row to the table that ``target`` names, computing ``rows`` only once.
+    def route(self, rows: DataFrame, target: Column, tables: Mapping[str, Sequence[str]]) -> None:
+        """Append each row to the table that ``target`` names, in one pass and without a shuffle.
 
-        ``tables`` gives the columns of each possible target. Returns all rows as written.
+        ``tables`` gives the columns of each possible target.
         """
-        folders = self._write("routed", rows, target)
-        if unknown := set(folders) - set(tables):
+        folder, location = self._new_folder("-".join(tables))
+        parts = _write_divided(rows.withColumn(PART_COLUMN, partition_name(target)), location)
+        if unknown := set(parts) - set(tables):
             raise ValueError(f"Rows were routed to unknown tables: {sorted(unknown)}.")
         for table, columns in tables.items():
+            # A table that got no rows gets an empty folder, which keeps its range unbroken.
+            part = parts.get(table, f"{PART_COLUMN}={table}")
+            (location / part).make_folder()
             schema = StructType([rows.schema[name] for name in columns])
-            self._add(table, schema, {_UNDIVIDED: folders[table]} if table in folders else {})
-        return self._load([f"{self._root.path}/{name}" for name in folders.values()], rows.schema)
+            self._add(table, schema, {_UNDIVIDED: folder._replace(part=f"/{part}")})
 
     def _write(
         self, label: str, rows: DataFrame, partition: Column | None, file_format: str = "parquet"
-    ) -> dict[str, str]:
-        """Write to a new folder and tell where each partition's files went."""
-        folder = f"data/{label}-{uuid.uuid4().hex}"
-        location, options = self._root / folder, _FORMAT_OPTIONS[file_format]
+    ) -> dict[str, _Folder]:
+        """Write to a new folder and tell where each partition's files went.
+
+        A partition's rows are brought together first, or every task would write a file to each.
+        """
+        folder, location = self._new_folder(label)
         if partition is None:
-            rows.write.save(location.path, file_format, **options)
+            rows.write.save(location.path, file_format, **FORMAT_OPTIONS[file_format])
             return {_UNDIVIDED: folder}
         divided = rows.withColumn(PART_COLUMN, partition_name(partition))
-        divided.write.save(location.path, file_format, partitionBy=PART_COLUMN, **options)
-        return {
-            unquote(name.removeprefix(f"{PART_COLUMN}=")): f"{folder}/{name}"
-            for name in location.names(f"{PART_COLUMN}=*")
-        }
+        parts = _write_divided(divided.hint("rebalance", PART_COLUMN), location, file_format)
+        return {name: folder._replace(part=f"/{part}") for name, part in parts.items()}
+
+    def _new_folder(self, label: str) -> tuple[_Folder, Location]:
+        """The next folder that no change has claimed, whether that was published or not."""
+        number = self._last_folder_nos.get(label, 0) + 1
+        while not (self._root / f"data/{label}/{number}.claim").claim():
+            number += 1
+        self._last_folder_nos[label] = number
+        return _Folder(label, number), self._root / f"data/{label}/{number}"
 
     def _add(
-        self, table: str, schema: StructType, folders: dict[str, str], file_format: str = "parquet"
+        self,
+        table: str,
+        schema: StructType,
+        folders: Mapping[str, _Folder],
+        file_format: str = "parquet",
     ) -> None:
         blank = {"format": file_format, "schema": StructType().jsonValue(), "folders": {}}
         entry = self._tables.setdefault(table, blank)
@@ -191,13 +209,17 @@ class Change(Snapshot):
             raise ValueError(f"The {entry['format']} table {table} can only be replaced.")
         entry["changed_in"] = self.version + 1
         entry["schema"] = _widened(self.schema(table), schema).jsonValue()
-        for name, folder in folders.items():
-            entry["folders"].setdefault(name, []).append(folder)
+        for name, (label, number, part) in folders.items():
+            ranges, first = entry["folders"].setdefault(name, []), number
+            if ranges and ranges[-1][:2] == [label, part] and ranges[-1][3] == number - 1:
+                first = ranges.pop()[2]
+            ranges.append([label, part, first, number])
 
     def _publish(self) -> None:
         self.version += 1
-        state = {"version": self.version, "marks": self.marks, "tables": self._tables}
-        (self._root / f"versions/{self.version:012d}.json").publish_text(json.dumps(state))
+        state = {"marks": self.marks, "tables": self._tables}
+        text = json.dumps(state | {"last_folder_nos": self._last_folder_nos})
+        _version_file(self._root, self.version).publish_text(text)
 
 
 class Warehouse:
@@ -206,6 +228,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.root = Location(spark, path)
+        self._seen_version = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Warehouse":
@@ -214,7 +237,7 @@ class Warehouse:
 
     def snapshot(self) -> Snapshot:
         """The current state, which later changes do not disturb."""
-        return Snapshot(self.spark, self.root)
+        return Snapshot(self.spark, self.root, self._latest_version())
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table."""
@@ -223,7 +246,7 @@ class Warehouse:
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Publish everything written in the block when it ends, and nothing if it raises."""
-        change = Change(self.spark, self.root)
+        change = Change(self.spark, self.root, self._latest_version())
         yield change
         change._publish()
 
@@ -237,11 +260,41 @@ class Warehouse:
         """Data folders that no current table uses. A change that is under way shows here too."""
         snapshot, data = self.snapshot(), self.root / "data"
         used = {
-            folder.removeprefix(f"{data.path}/").split("/")[0]
+            folder.partition(f"/{PART_COLUMN}=")[0]
             for table in snapshot.table_names()
             for folder in snapshot.folders(table)
         }
-        return [f"{data.path}/{name}" for name in data.names("*") if name not in used]
+        written = [
+            f"{data.path}/{label}/{number}"
+            for label in data.names("*")
+            for number in (data / label).names("*[0-9]")
+        ]
+        return [folder for folder in written if folder not in used]
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so steps from the last one seen double and then halve."""
+        version, step = self._seen_version, 1
+        while _version_file(self.root, version + step).exists():
+            version, step = version + step, 2 * step
+        while step := step // 2:
+            if _version_file(self.root, version + step).exists():
+                version += step
+        self._seen_version = version
+        return version
+
+
+def _version_file(root: Location, version: int) -> Location:
+    return root / f"versions/{version:012d}.json"
+
+
+def _write_divided(
+    rows: DataFrame, location: Location, file_format: str = "parquet"
+) -> dict[str, str]:
+    """Write a folder per value of ``PART_COLUMN``, and tell the name of each value's folder."""
+    options = FORMAT_OPTIONS[file_format]
+    rows.write.save(location.path, file_format, partitionBy=PART_COLUMN, **options)
+    names = location.names(f"{PART_COLUMN}=*")
+    return {unquote(name.removeprefix(f"{PART_COLUMN}=")): name for name in names}
 
 
 def _widened(stored: StructType, added: StructType) -> StructType:

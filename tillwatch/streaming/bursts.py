@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.columns import TIME
 from tillwatch.functions.clock import NIGHT_HOURS, is_night
+from tillwatch.operators.lookup import join_evenly
 from tillwatch.session import materialize
 from tillwatch.sources.feed import with_typed_times
 from tillwatch.sources.warehouse import Change, Warehouse, partitions_of
-from tillwatch.streaming.runner import start_stream
+from tillwatch.streaming.runner import MAX_FOLDERS_READ, start_stream
 
 MIN_TRANSACTIONS = 2
 
@@ -79,12 +80,17 @@ def track_bursts(feed: DataFrame, warehouse: Warehouse, every: str | None = None
         nights = partitions_of(arrived, night)
         if change.has("night_bursts"):
             cards = materialize(arrived.select(*_CARD_NIGHT).distinct())
-            earlier = change.read("night_messages", nights).join(cards, _CARD_NIGHT, "left_semi")
+            stored = change.read("night_messages", nights)
+            earlier = join_evenly(stored, cards, _CARD_NIGHT, "left_semi")
             others = change.read("night_bursts", nights).join(cards, _CARD_NIGHT, "left_anti")
             bursts = others.unionByName(find_bursts(earlier.unionByName(arrived)))
         else:
             bursts = find_bursts(arrived)
         change.append("night_messages", arrived, night)
         change.replace_partitions("night_bursts", bursts, night, nights)
+        n_folders = {name: len(change.folders("night_messages", [name])) for name in nights}
+        if scattered := {name for name in nights if n_folders[name] > MAX_FOLDERS_READ}:
+            merged = change.read("night_messages", scattered).distinct()
+            change.replace_partitions("night_messages", merged, night, scattered)
 
     return start_stream(night_messages(feed), warehouse, "night_bursts", update, every)

@@ -10,7 +10,7 @@ from tillwatch.sources.delivery import Delivery
 from tillwatch.sources.feed import with_parse_status
 from tillwatch.sources.inbox import FILES_AT_ONCE, Inbox
 from tillwatch.sources.warehouse import Change, Warehouse
-from tillwatch.streaming.runner import first_deliveries, start_stream
+from tillwatch.streaming.runner import MAX_FOLDERS_READ, first_deliveries, start_stream
 
 _MESSAGE_IDS = ("msg_id", "received_at", "txn_id", "card_id")
 _RAW_TIMES = ("time_text", "time_status", "dob_text", "dob_status")
@@ -30,8 +30,12 @@ def watch_inbox(
     create_missing_tables(warehouse)
 
     def load(change: Change, lines: DataFrame) -> None:
-        delivery = Delivery.from_text(lines, inbox.identity, skipped=change.read("load_progress"))
-        append_delivery(change, delivery, fixed_schema=True)
+        def new_files(files: DataFrame) -> DataFrame:
+            return inbox.identify(files).join(change.read("load_progress"), "source", "left_anti")
+
+        append_delivery(change, Delivery.from_text(lines, new_files), fixed_schema=True)
+        if len(change.folders("load_progress")) > MAX_FOLDERS_READ:
+            change.replace("load_progress", change.read("load_progress").hint("rebalance"))
 
     return start_stream(arriving, warehouse, "inbox", load, every)
 

@@ -10,6 +10,7 @@ from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.functions.clock import hour_start, month_start
 from tillwatch.functions.labels import is_labelled
 from tillwatch.functions.rates import metrics
+from tillwatch.operators.pruning import covering_ranges
 from tillwatch.plans.maintenance import add_to_totals
 from tillwatch.sources.feed import with_typed_times
 from tillwatch.sources.warehouse import Change, Warehouse
@@ -27,20 +28,20 @@ def track_hourly_traffic(
     """Keep ``hourly_traffic``: messages, money, spikes and late arrivals per hour and category."""
     timed = with_typed_times(feed).where(F.col(TIME).isNotNull())
     messages = first_deliveries(timed.select("msg_id", "received_at", TIME, "category", "amt"))
-    increments = baseline.with_ratio(messages).select(
-        hour_start().alias("hour_start"),
-        "category",
-        F.expr("1 AS n_messages"),
-        F.expr("amt AS amt_total"),
-        F.expr(f"int(category_avg > 0 AND amt >= {SPIKE_RATIO} * category_avg) AS n_spikes"),
-        F.expr(f"int(received_at > {TIME} + {ON_TIME}) AS n_late"),
-    )
 
     def add(change: Change, batch: DataFrame) -> None:
+        increments = baseline.with_ratio(batch).select(
+            hour_start().alias("hour_start"),
+            "category",
+            F.expr("1 AS n_messages"),
+            F.expr("amt AS amt_total"),
+            F.expr(f"int(category_avg > 0 AND amt >= {SPIKE_RATIO} * category_avg) AS n_spikes"),
+            F.expr(f"int(received_at > {TIME} + {ON_TIME}) AS n_late"),
+        )
         keys = ["hour_start", "category"]
-        add_to_totals(change, "hourly_traffic", batch, keys, month_start("hour_start"))
+        add_to_totals(change, "hourly_traffic", increments, keys, month_start("hour_start"))
 
-    return start_stream(increments, warehouse, "hourly_traffic", add, every)
+    return start_stream(messages, warehouse, "hourly_traffic", add, every)
 
 
 def track_scorers(
@@ -49,13 +50,12 @@ def track_scorers(
     """Keep ``scorer_days``: each scorer's failures and confusion matrix per day.
 
     A batch is first counted per transaction, so one that is scored over and over joins as a single
-    row. Only the labels in the batch's range of ids are read.
+    row. Only the labels in the batch's ranges of ids are read.
     """
     keys = [MODEL, "score_date"]
 
     def add(change: Change, batch: DataFrame) -> None:
-        low, high = batch.agg(F.min("row_id"), F.max("row_id")).first()
-        labels = transactions.where(is_labelled() & F.col("row_id").between(low, high))
+        labels = transactions.where(is_labelled() & covering_ranges(batch, "row_id"))
         per_row = batch.groupBy(MODEL, F.expr("date(scored_at) AS score_date"), "row_id").agg(
             F.count("*").alias("n_logged"),
             F.count_if(is_alert()).alias("alerts"),

@@ -1,79 +1,64 @@
 """The fraud profile of the live feed, in which a correction takes back what it replaces.
 
-Keyed state remembers the message in force for each transaction and the buckets that it counts in.
-A later message yields -1 for the old buckets and +1 for the new, and those changes are added to
-the stored profile. A batch therefore costs what its own size calls for, not the feed's history.
+A table remembers the message in force for each transaction and the buckets that it counts in. A
+later message yields -1 for the old buckets and +1 for the new, and those changes are added to the
+stored profile. The table is sorted by id, and only the batch's ranges of ids are read from it.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillwatch.functions.clock import epoch_micros
+from tillwatch.operators.pruning import covering_ranges
+from tillwatch.operators.reshape import latest_per_key, union_all
 from tillwatch.plans.maintenance import add_to_totals
 from tillwatch.reports.profile import profile_entries
-from tillwatch.sources.feed import with_typed_times
+from tillwatch.session import materialize
+from tillwatch.sources.feed import MESSAGE_ORDER, messages_in_force
 from tillwatch.sources.warehouse import Change, Warehouse
-from tillwatch.streaming.runner import start_stream, thin_out
-
-# Up to 2 ** 10 neighbouring transaction ids share a state entry. That bounds an entry's size and
-# spreads the cost of a call into Python over many transactions.
-NEIGHBOUR_BITS = 10
+from tillwatch.streaming.runner import start_stream
 
-_VERSION = {"txn_id": "bigint", "received": "bigint", "msg_id": "bigint", "buckets": "string"}
-_BUCKETS = "array<struct<dimension: string, bucket: string>>"
+_IN_FORCE = "profile_versions_"
 
 
 def track_profile(
     feed: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``live_profile`` equal to the profile of each transaction's latest message."""
-    versions = with_typed_times(feed).select(
-        "txn_id",
-        epoch_micros("received_at").alias("received"),
-        "msg_id",
-        F.to_json(profile_entries()).alias("buckets"),
-        F.shiftright("txn_id", NEIGHBOUR_BITS).alias("neighbourhood"),
-    )
-    changes = (
-        thin_out(versions, "txn_id", ["received", "msg_id"])
-        .groupBy("neighbourhood")
-        .applyInPandasWithState(
-            _put_in_force,
-            outputStructType="buckets string, cases bigint",
-            stateStructType=", ".join(f"{name} array<{kind}>" for name, kind in _VERSION.items()),
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        .select(F.inline(F.from_json("buckets", _BUCKETS)), "cases")
-    )
 
-    def add(change: Change, batch: DataFrame) -> None:
-        add_to_totals(change, "live_profile", batch, ["dimension", "bucket"], keep="cases != 0")
+    def update(change: Change, batch: DataFrame) -> None:
+        buckets = profile_entries().alias("buckets")
+        arrived = materialize(messages_in_force(batch).select("txn_id", *MESSAGE_ORDER, buckets))
+        levels = [change.read(name) for name in change.table_names() if name.startswith(_IN_FORCE)]
+        nearby = covering_ranges(arrived, "txn_id") if levels else F.lit(False)
+        changes = profile_changes(arrived, union_all(levels or [arrived]).where(nearby))
+        add_to_totals(change, "live_profile", changes, ["dimension", "bucket"], keep="cases != 0")
+        _remember(change, arrived)
+
+    return start_stream(feed, warehouse, "live_profile", update, every)
+
+
+def profile_changes(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """What the ``arrived`` version of each transaction does to the counts of ``stored`` ones."""
+    version = F.struct(*MESSAGE_ORDER)
+    in_force = latest_per_key(stored, ["txn_id"], MESSAGE_ORDER).select(
+        "txn_id", version.alias("old_version"), F.col("buckets").alias("old_buckets")
+    )
+    is_later = F.coalesce(version > F.col("old_version"), F.lit(True))
+    winners = arrived.join(in_force, "txn_id", "left").where(is_later)
+    signed = winners.selectExpr("stack(2, 1, buckets, -1, old_buckets) AS (cases, buckets)")
+    return signed.select(F.inline("buckets"), "cases")
 
-    return start_stream(changes, warehouse, "live_profile", add, every)
 
+def _remember(change: Change, arrived: DataFrame) -> None:
+    """Store versions in levels that carry like the digits of a binary counter.
 
-def _put_in_force(
-    _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Apply one neighbourhood's new messages, and tell by how much each set of buckets changes."""
-    in_force = {version[0]: version for version in zip(*state.get)} if state.exists else {}
-    changes = Counter()
-    for batch in batches:
-        for version in zip(*(batch[name].tolist() for name in _VERSION)):
-            txn_id, *_, buckets = version
-            old = in_force.get(txn_id)
-            if old is None or version > old:
-                in_force[txn_id] = version
-                changes[buckets] += 1
-                if old:
-                    changes[old[-1]] -= 1
-    if changes:
-        state.update(tuple(map(list, zip(*in_force.values()))))
-        yield pd.DataFrame({"buckets": list(changes), "cases": list(changes.values())})
+    After n batches there are at most log2(n) tables, and a row has been rewritten that often.
+    """
+    merged, level = [arrived], 0
+    while change.has(table := f"{_IN_FORCE}{level}"):
+        merged.append(change.read(table))
+        change.drop(table)
+        level += 1
+    latest = latest_per_key(union_all(merged), ["txn_id"], MESSAGE_ORDER) if level else arrived
+    change.replace(table, latest.orderBy("txn_id"))

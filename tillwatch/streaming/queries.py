@@ -1,7 +1,8 @@
 """Streams that work through everything that has arrived and return their table.
 
 Each query takes a session and a data folder. Called again with the same ``warehouse``, a query on
-the feed or the score log reads only the files that are new.
+the feed or the score log reads only the files that are new, and keeps the category means of its
+first start.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.columns import MODEL_INPUTS
 from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.models.ensemble import SAVED_FOREST
-from tillwatch.models.packaged import FraudModel
+from tillwatch.models.packaged import FraudModel, read_ensemble
+from tillwatch.models.releases import ReleaseHistory
 from tillwatch.plans.ingest import even_batch_size, loaded_rows
 from tillwatch.sources.inbox import Inbox
 from tillwatch.sources.tables import read_table, stream_table
@@ -42,7 +44,7 @@ def stream_features(
 ) -> DataFrame:
     """Model features of live messages, with the same columns and means in every batch."""
     warehouse = warehouse or Warehouse.scratch(spark, "live-features")
-    baseline = _baseline(spark, data_dir)
+    baseline = _baseline(spark, data_dir, warehouse)
     scoring.derive_features(_feed(spark, data_dir), baseline, warehouse).awaitTermination()
     return warehouse.read("live_features")
 
@@ -52,11 +54,22 @@ def stream_scoring(
 ) -> DataFrame:
     """The packaged forest's score and decision for each live message."""
     warehouse = warehouse or Warehouse.scratch(spark, "live-scores")
-    model = FraudModel.from_data_folder(spark, data_dir, SAVED_FOREST)
+    forest = read_ensemble(spark, data_dir, SAVED_FOREST)
+    model = FraudModel(forest, _baseline(spark, data_dir, warehouse))
     scoring.score_messages(_feed(spark, data_dir), model, warehouse).awaitTermination()
     return warehouse.read("live_scores")
 
 
+def stream_release_scoring(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Each live message's score by the model release that was in service when it was received."""
+    warehouse = warehouse or Warehouse.scratch(spark, "released-scores")
+    history = ReleaseHistory.from_data_folder(spark, data_dir)
+    scoring.score_by_release(_feed(spark, data_dir), history, warehouse).awaitTermination()
+    return warehouse.read("released_scores")
+
+
 def stream_fraud_profile(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -71,7 +84,7 @@ def stream_hourly_spikes(
 ) -> DataFrame:
     """Live traffic per hour and category: volume, spending spikes and late messages."""
     warehouse = warehouse or Warehouse.scratch(spark, "hourly-traffic")
-    baseline = _baseline(spark, data_dir)
+    baseline = _baseline(spark, data_dir, warehouse)
     monitors.track_hourly_traffic(_feed(spark, data_dir), baseline, warehouse).awaitTermination()
     return warehouse.read("hourly_traffic")
 
@@ -100,5 +113,11 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "txn_feed")
 
 
-def _baseline(spark: SparkSession, data_dir: str) -> CategoryBaseline:
-    return CategoryBaseline.fit(read_table(spark, data_dir, "fraud_train"))
+def _baseline(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> CategoryBaseline:
+    """Fitted at the first start and saved, so that a restart changes no mean and no column."""
+    snapshot = warehouse.snapshot()
+    if snapshot.has("live_baseline"):
+        return CategoryBaseline.from_table(snapshot.read("live_baseline"))
+    baseline = CategoryBaseline.fit(read_table(spark, data_dir, "fraud_train"))
+    warehouse.save("live_baseline", baseline.to_table())
+    return baseline

@@ -1,16 +1,19 @@
 """Start a stream whose every micro-batch changes a warehouse exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.session import is_local
 from tillwatch.sources.warehouse import Change, Warehouse
 
+# What a stream both appends to and reads in every batch is merged when it has more folders.
+MAX_FOLDERS_READ = 32
+
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # A stream copies the session's settings as it starts, so starts must not overlap.
@@ -46,31 +49,24 @@ def start_stream(
             change.marks[mark] = batch_no
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(apply_once).trigger(**trigger)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(**trigger)
     with _STARTING, _stream_defaults(stream.sparkSession):
         return writer.start(checkpointLocation=f"{warehouse.root.path}/streams/{name}")
 
 
-def thin_out(stream: DataFrame, key: str, order: Sequence[str] = ()) -> DataFrame:
-    """Keep one row per integer key in each Arrow batch: the greatest by ``order``, or any.
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """Each message once, however late it is delivered again.
 
-    Stateful operators shuffle every row to the task that owns its key, and Spark allows no
-    aggregation ahead of them. This stands in for one, so that a message which the gateway repeats
-    endlessly reaches that task once per batch of some thousand rows.
+    ``dropDuplicates`` would send every copy of a message to one task. An aggregation merges the
+    copies in each task first. A message is new if all its copies so far came in a single batch,
+    and within a stream the current time is the time of the batch, also when that is replayed.
     """
-
-    def keep_one(batches):
-        for batch in batches:
-            if order:
-                batch = batch.sort_by([(column, "descending") for column in order])
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return stream.mapInArrow(keep_one, stream.schema)
-
-
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once, however late it is delivered again. The state holds only the ids."""
-    return thin_out(messages, "msg_id").dropDuplicates(["msg_id"])
+    per_message = messages.withColumn("batch_time", F.current_timestamp()).groupBy("msg_id")
+    seen = per_message.agg(
+        F.any_value(F.struct(*messages.columns)).alias("message"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+    )
+    return seen.where("is_new").select("message.*")
 
 
 @contextmanager

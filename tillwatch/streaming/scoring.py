@@ -1,5 +1,8 @@
 """Features and scores for live messages, by the very expressions that the batch jobs use."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.columns import LABEL, RATIO
 from tillwatch.features.baseline import CategoryBaseline
 from tillwatch.models.packaged import MODEL_MARK, FraudModel
+from tillwatch.models.releases import ReleaseHistory
 from tillwatch.sources.feed import with_typed_times
 from tillwatch.sources.warehouse import Change, Warehouse
 from tillwatch.streaming.runner import start_stream
@@ -16,17 +20,20 @@ def derive_features(
     feed: DataFrame, baseline: CategoryBaseline, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append each message's features to ``live_features``. The baseline fixes the columns."""
-    features = baseline.with_features(with_typed_times(feed)).select(
-        "msg_id", "amt", LABEL, "age", "is_night", "is_weekend", RATIO, baseline.category_flags()
-    )
-    return _append_all(features, warehouse, "live_features", every)
+
+    def features(messages: DataFrame) -> DataFrame:
+        columns = ["msg_id", "amt", LABEL, "age", "is_night", "is_weekend", RATIO]
+        derived = baseline.with_features(with_typed_times(messages))
+        return derived.select(*columns, baseline.category_flags())
+
+    return _append_each(feed, features, warehouse, "live_features", every)
 
 
 def score_messages(
     feed: DataFrame, model: FraudModel, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append one model's score for every message to ``live_scores``."""
-    return _append_all(_scores(model, feed), warehouse, "live_scores", every)
+    return _append_each(feed, partial(_scores, model), warehouse, "live_scores", every)
 
 
 def score_with_model_in_service(
@@ -56,15 +63,36 @@ def score_with_model_in_service(
     return start_stream(feed, warehouse, "serviced_scores", score, every)
 
 
+def score_by_release(
+    feed: DataFrame, history: ReleaseHistory, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Append scores to ``released_scores``, by the release in service when a message was received.
+
+    Unlike a swap between batches, this gives the same scores however late the feed is read.
+    """
+
+    def scores(messages: DataFrame) -> DataFrame:
+        columns = ["msg_id", "txn_id", "release_id", "model_name", "score", "prediction"]
+        return history.decide(messages).select(*columns)
+
+    return _append_each(feed, scores, warehouse, "released_scores", every)
+
+
 def _scores(model: FraudModel, messages: DataFrame) -> DataFrame:
     scored = model.predict(with_typed_times(messages))
     return scored.select("msg_id", "txn_id", "score", "prediction")
 
 
-def _append_all(
-    stream: DataFrame, warehouse: Warehouse, table: str, every: str | None
+def _append_each(
+    feed: DataFrame,
+    derive: Callable[[DataFrame], DataFrame],
+    warehouse: Warehouse,
+    table: str,
+    every: str | None,
 ) -> StreamingQuery:
-    def append(change: Change, rows: DataFrame) -> None:
-        change.append(table, rows)
+    """Rows are derived batch by batch, where a join can find and split its hot keys."""
+
+    def append(change: Change, messages: DataFrame) -> None:
+        change.append(table, derive(messages))
 
-    return start_stream(stream, warehouse, table, append, every)
+    return start_stream(feed, warehouse, table, append, every)
