@@ -169,6 +169,7 @@ def csv_lines(rng: random.Random) -> list[dict]:
         ("train", "no_dob.csv"): [name for name in usual if name != "dob"],
         ("test", "déjà/vu=1.csv"): [*usual[1:], "reason", "row_id", "TXN_ID"],
         ("test", "plain2.csv"): usual,
+        ("train", f"{'выгрузка_транзакций_' * 12}.csv"): ["\ufeffamt", *usual[:4], *usual[5:]],
     }
     values = {
         TIME: ["2024-03-10 02:30:00", "9999-12-31 23:59:59"] * 20 + BAD_TIMES,
@@ -182,7 +183,7 @@ def csv_lines(rng: random.Random) -> list[dict]:
     for key, header in headers.items():
         lines = [_csv_line(header)]
         for _ in range(80):
-            fields = [rng.choice(values.get(name, texts)) for name in header]
+            fields = [rng.choice(values.get(name.lstrip("\ufeff"), texts)) for name in header]
             broken = rng.choice([[], [" "], fields[:-1], [*fields, ""], header])
             lines.append(_csv_line(rng.choice([broken, *[fields] * 5])))
         files[key] = lines + lines[1:4]
@@ -229,7 +230,27 @@ def models(rng: random.Random, trees: int = 8, depth: int = 8) -> dict[str, list
                     pending += [(node["left_no"], levels - 1), (node["right_no"], levels - 1)]
                 nodes.append(node)
     rng.shuffle(nodes)
-    return {"saved_models": saved, "model_nodes": nodes}
+    means = [
+        {"model_name": model["model_name"], "category": category, "category_avg": mean}
+        for model in saved
+        for category, mean in [("fuel", rng.uniform(20, 200)), ("", 30.0), ("all_zero", 0.0)]
+    ]
+    # A rollback, two releases with one start, and messages before the first and exactly at a start.
+    starts = [(5, "forest", 0), (1, "forest", 8), (2, "boosted", 8), (4, "forest", 16)]
+    releases = [
+        {
+            "release_id": release_id,
+            "model_name": f"{kind}_2022",
+            "in_service_from": EDGE_TIMES[0] + timedelta(hours=hours),
+        }
+        for release_id, kind, hours in [*starts, (3, "boosted", 24)]
+    ]
+    return {
+        "saved_models": saved,
+        "model_nodes": nodes,
+        "model_category_means": means,
+        "model_releases": releases,
+    }
 
 
 def _hot_or(rng: random.Random, hot, other):

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, executed_plan, frame, session_settings
+from tests.test_ingest import HEADER, deliver, payment
 from tillwatch.cli import main
 from tillwatch.columns import MODEL_INPUTS, TIME
 from tillwatch.errors import LoadError, MissingInputError
+from tillwatch.plans.transfer import import_tables
 from tillwatch.sources.database import Database
 from tillwatch.sources.tables import columns_of
 
@@ -39,7 +41,7 @@ def test_append_adds_to_the_table(spark, database):
 
 
 def test_times_do_not_move_in_a_jvm_with_daylight_saving(spark, database):
-    starts = [datetime(2024, 3, 10, 0, 30), datetime(2024, 11, 3, 0, 30)]
+    starts = [datetime(2024, 3, 10, 0, 30), datetime(2024, 11, 3, 0, 30, 59, 999_999)]
     times = [start + timedelta(hours=hours) for start in starts for hours in range(9)]
     rows = frame(spark, "fraud_train", [{"row_id": 1, TIME: time} for time in [*times, None]])
     zones = spark._jvm.java.util.TimeZone
@@ -47,9 +49,11 @@ def test_times_do_not_move_in_a_jvm_with_daylight_saving(spark, database):
     zones.setDefault(zones.getTimeZone("America/New_York"))
     try:
         database.load("zoned", rows)
+        assert database.schema("zoned")[TIME].dataType.simpleString() == "timestamp_ntz"
         assert_same_rows(database.scan("zoned", rows.schema).toArrow(), rows.toArrow())
     finally:
         zones.setDefault(original)
+    assert_same_rows(database.scan("zoned", rows.schema, TIME).toArrow(), rows.toArrow())
 
 
 def test_a_missing_table_or_column_is_named(spark, database):
@@ -92,4 +96,25 @@ def test_tables_go_to_the_database_and_back_by_command_line(spark, database, awk
     with session_settings(spark, {"spark.tillwatch.jdbc.url": database.url}):
         assert main(["export", *place]) == 0 == main(["import", *place, "--key", "card_id"])
     after = warehouse.read("fraud_test")
-    assert_same_rows(after.drop("row_id").toArrow(), before.select(*MODEL_INPUTS).toArrow())
+    assert_same_rows(after.toArrow(), before.select("row_id", *MODEL_INPUTS).toArrow())
+
+
+def test_rows_without_ids_are_numbered_in_the_order_of_the_key(spark, database, warehouse):
+    rows = [{"card_id": card, "amt": amt} for card, amt in [(9, 1.0), (3, 5.0), (3, 2.0)]]
+    for table in ("fraud_train", "fraud_test"):
+        database.load(table, frame(spark, table, rows).drop("row_id"))
+    with warehouse.change() as change:
+        import_tables(change, database, "card_id")
+    numbered = warehouse.read("fraud_test").select("row_id", "amt")
+    assert dict(numbered.collect()) == {0: 2.0, 1: 5.0, 2: 1.0}
+
+
+def test_files_are_appended_to_the_database_by_command_line(spark, database, tmp_path):
+    for table in ("fraud_train", "fraud_test"):
+        database.load(table, frame(spark, table, [{"row_id": 40, "txn_id": 1}]))
+    inbox = deliver(spark, tmp_path / "in", {"train/a.csv": [f"x,{HEADER}", f"y,{payment(2)}"]})
+    options = ["--inbox", str(inbox), "--staging", str(tmp_path / "staging")]
+    with session_settings(spark, {"spark.tillwatch.jdbc.url": database.url}):
+        assert main(["export-files", *options]) == 0
+    stored = database.scan("fraud_train", columns_of("fraud_train", "row_id", "txn_id", "amt"))
+    assert sorted(stored.collect()) == [(40, 1, None), (41, 2, 1.5)]

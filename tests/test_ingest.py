@@ -1,5 +1,7 @@
 """Loading CSV files. Their contents are made up for the tests, and some are broken on purpose."""
 
+import csv
+import re
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
@@ -11,7 +13,9 @@ from tests.support import assert_same_rows, frame, keyed, records, run_duckdb, s
 from tillwatch.columns import MODEL_INPUTS, TIME
 from tillwatch.errors import MissingInputError, UnusableDataError
 from tillwatch.operators import lookup
+from tillwatch.operators.sampling import split_by_label
 from tillwatch.plans import ingest
+from tillwatch.plans.queries import raw_file_load
 from tillwatch.sources.files import Location
 from tillwatch.sources.inbox import Inbox, NamedFiles
 from tillwatch.sources.queries import csv_scan, sql_over_loaded_tables
@@ -124,18 +128,74 @@ def test_a_killed_append_resumes_without_loss_or_repetition(
     assert warehouse.read("quarantine").count() == 3
 
 
-def test_scan_types_each_column_by_all_of_its_values(spark, tmp_path):
-    files = {"a": ["n,x,note", "1,2,3", "n,x,note", "4,5", ",,"], "b": ["x,note,", '2.5,"a,b",9']}
-    lines = [
-        {"dataset": "train", "file_name": name, "line_no": no, "line_text": text}
-        for name, texts in files.items()
-        for no, text in enumerate(texts, start=1)
+def test_row_ids_follow_file_and_line_order_however_files_are_cut(spark, warehouse, tmp_path):
+    sizes = {"train/01.csv": range(50), "train/02.csv": range(50, 700), "train/é.csv": [700]}
+    files = {name: [HEADER, "", *map(payment, ids)] for name, ids in sizes.items()}
+    inbox, held_out = deliver(spark, tmp_path / "in", files), []
+    for block_bytes in ("1500", "128m"):
+        packing = {"spark.sql.files.openCostInBytes": "1"}
+        with session_settings(spark, packing | {"spark.sql.files.maxPartitionBytes": block_bytes}):
+            replace(warehouse, inbox)
+        loaded = warehouse.read("fraud_train")
+        ids = {row.row_id: row.txn_id for row in loaded.collect()}
+        assert ids == {no + 1: str(no) for no in range(701)}
+        held_out.append(keyed(split_by_label(loaded).validation, "txn_id").keys())
+    assert held_out[0] == held_out[1]
+
+
+def test_files_that_spark_passes_over_are_reported(spark, warehouse, tmp_path, caplog):
+    names = ["train/a.csv", "train/_late.csv", "test/.draft.csv", "train/_SUCCESS"]
+    inbox = deliver(spark, tmp_path / "in", dict.fromkeys(names, [HEADER, payment(1)]))
+    assert replace(warehouse, inbox)["load_progress"] == 1
+    assert sorted(re.findall(r"/in/(\S+) is not loaded", caplog.text)) == [names[2], names[1]]
+
+
+def test_a_scan_returns_every_line_and_marks_the_misfits(spark, tmp_path):
+    first = ["n,x,misfit", "1,2,3", "n,x,misfit", "", "4,5", ",,", "1.5,7,c,surplus"]
+    deliver(spark, tmp_path, {"a.csv": first, "b.csv": ["x,misfit,,N", '2.5,"a,b",9,t']})
+    scanned = csv_scan(spark, "unused", str(tmp_path))
+    assert scanned.dtypes == [
+        *[("row_no", "bigint"), ("misfit.1", "boolean"), ("n", "bigint"), ("x", "double")],
+        *[("misfit", "string"), ("Unnamed: 2", "bigint"), ("N.1", "string")],
     ]
-    scanned = csv_scan(spark, made_up.write_tables(tmp_path, csv_lines=lines))
-    assert [kind for _, kind in scanned.dtypes] == ["bigint", "bigint", "string", "double"]
-    assert scanned.columns[1:] == ["n", "note", "x"]
-    expected = [(None, 1, "3", 2.0), (None, None, None, None), (9, None, "a,b", 2.5)]
-    assert Counter(map(tuple, scanned.collect())) == Counter(expected)
+    assert sorted(map(tuple, scanned.collect())) == [
+        (1, False, 1, 2.0, "3", None, None),
+        (2, True, None, None, "misfit", None, None),
+        (3, True, 4, 5.0, None, None, None),
+        (4, False, None, None, None, None, None),
+        (5, True, None, 7.0, "c", None, None),
+        (6, False, None, 2.5, "a,b", 9, "t"),
+    ]
+    assert csv_scan(spark, "unused", str(tmp_path / "b.csv")).count() == 1
+
+
+def test_a_raw_load_holds_what_a_plain_csv_reader_sees(spark, awkward, awkward_dir, warehouse):
+    cells = keyed(raw_file_load(spark, awkward_dir, warehouse), "dataset", "row_no", "column_no")
+    shapes = {"bigint": ("-?[0-9]{1,18}", int), "double": (r"-?[0-9]+(\.[0-9]+)?", float)}
+    in_order = sorted(awkward["csv_lines"], key=lambda line: (line["file_name"], line["line_no"]))
+    for dataset in ("train", "test"):
+        names, rows = {}, []
+        for line in (line for line in in_order if line["dataset"] == dataset):
+            fields = next(csv.reader([line["line_text"]])) or [""]
+            if line["line_no"] == 1:
+                names |= dict.fromkeys(header := [name.lstrip("\ufeff") for name in fields])
+            elif line["line_text"]:
+                is_misfit = fields == header or len(fields) != len(header)
+                rows.append((is_misfit, dict(zip(header, fields))))
+        for row_no, (is_misfit, texts) in enumerate(rows, start=1):
+            for column_no, name in enumerate(names, start=1):
+                cell, text = cells.pop((dataset, row_no, column_no)), texts.get(name, "")
+                shape, convert = shapes.get(cell["column_type"], (".+", str))
+                value = convert(text) if re.fullmatch(shape, text) else None
+                assert (cell["misfit"], cell[f"{cell['column_type']}_value"]) == (is_misfit, value)
+        counts = {"rows": len(rows), "misfits": sum(is_misfit for is_misfit, _ in rows)}
+        assert warehouse.snapshot().marks[f"raw_load:raw_{dataset}"] == counts
+    assert not cells
+
+
+def test_a_raw_load_of_no_lines_is_empty(spark, tmp_path):
+    header = {"dataset": "train", "file_name": "a", "line_no": 1, "line_text": HEADER}
+    assert raw_file_load(spark, made_up.write_tables(tmp_path, csv_lines=[header])).isEmpty()
 
 
 def test_sql_takes_any_statement_and_raises_its_errors(spark, awkward, awkward_dir, tmp_path):

@@ -9,15 +9,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.support import assert_same_rows, frame, keyed, records, run_duckdb
+from tests.support import assert_same_rows, frame, keyed, records, run_duckdb, session_settings
 from tillwatch.columns import RATIO, TIME
 from tillwatch.errors import MissingInputError, UnusableDataError
 from tillwatch.evaluation.metrics import evaluate
-from tillwatch.features.layout import aligned_features
-from tillwatch.models import ensemble, experiments, fitting, queries
-from tillwatch.models.experiments import Learner, scored_cases
+from tillwatch.features.layout import aligned_columns
+from tillwatch.models import ensemble, fitting, queries
+from tillwatch.models.experiments import Learner, scored_cases, tune_depth
 from tillwatch.models.fitting import fit_boosted, fit_forest
 from tillwatch.models.packaged import MODEL_MARK, FraudModel
+from tillwatch.plans import queries as jobs
 from tillwatch.plans.modelling import promote_if_better, select_model, write_features
 from tillwatch.sources.tables import read_table
 from tillwatch.sql_text import sql_text
@@ -63,7 +64,7 @@ def test_the_default_forest_finds_fraud_in_unseen_rows(spark, warehouse, request
 
 
 @pytest.mark.parametrize("method", [fit_forest, fit_boosted])
-def test_exported_trees_score_raw_rows_as_mllib_scores_binned_ones(
+def test_exported_trees_score_raw_rows_as_mllib_scores_filled_ones(
     spark, awkward_dir, awkward_learner, monkeypatch, method
 ):
     fitted, export = [], fitting._export_nodes
@@ -75,34 +76,67 @@ def test_exported_trees_score_raw_rows_as_mllib_scores_binned_ones(
 
     training = awkward_learner.training
     rows = model.predict(read_table(spark, awkward_dir, "fraud_test"))
-    for name, edges in training.edges.items():
-        value = F.coalesce(name, F.lit(training.fill_values[name]))
-        rows = rows.withColumn(name, F.size(F.filter(F.lit(edges.tolist()), value.__gt__)))
-    vector = array_to_vector(aligned_features(rows, training.feature_names)).alias("features")
+    values = zip(aligned_columns(rows, training.feature_names), training.fill_values)
+    filled = F.array(*[F.coalesce(value, F.lit(fill)) for value, fill in values])
+    vector = array_to_vector(filled).alias("features")
     both = fitted[0].transform(rows.select("score", vector))
     ours, theirs = zip(*both.select("score", vector_to_array("probability")[1]).collect())
     assert ours == pytest.approx(theirs, abs=1e-9) and len(set(ours)) > 10
 
 
-def test_cells_count_every_row_and_do_not_grow_with_copies(spark, awkward, awkward_learner):
+def payments(spark, n_rows: int, fraud_rate: str, amt: str = "1", age: str = "40"):
+    """Made-up rows from SQL expressions, in which ``u`` and ``v`` are uniform from 0 to 1."""
+    draws = [f"pmod(xxhash64(id, '{name}'), 1000000) / 1e6 AS {name}" for name in "uvw"]
+    return spark.range(n_rows).selectExpr(
+        "id AS row_id",
+        *draws,
+        f"double({amt}) AS amt",
+        f"int({age}) AS years",
+        "'fuel' AS category",
+        f"TIMESTAMP_NTZ '2024-01-01 12:00:00' AS {TIME}",
+        "make_date(2024 - years, 1, 1) AS dob",
+        f"int(w < {fraud_rate}) AS is_fraud",
+    )
+
+
+def test_every_labelled_row_is_fitted_on(awkward, awkward_learner):
     labelled = sum(row["is_fraud"] in (0, 1) for row in awkward["fraud_train"])
-    copies = Learner(frame(spark, "fraud_train", awkward["fraud_train"] * 20))
-    for learner, factor in [(awkward_learner, 1), (copies, 20)]:
-        n_cells, weight = learner.training.cells.agg(F.count("*"), F.sum("weight")).first()
-        assert n_cells < labelled and weight == factor * labelled == learner.training.n_rows
+    assert awkward_learner.training.rows.count() == labelled == awkward_learner.training.n_rows
+    nodes = awkward_learner.fit(fit_boosted, trees=1)[0].ensemble.nodes.to_pandas()
+    assert nodes.n_samples.max() == labelled and nodes.n_samples.min() >= 20
 
 
-def test_boosting_on_weighted_cells_equals_boosting_on_their_rows(spark, data_dir):
-    cells = Learner(read_table(spark, data_dir, "fraud_train")).training
-    one_per_row = cells.cells.selectExpr(
-        "label", "features", "explode(array_repeat(1D, int(weight))) AS weight"
-    )
-    weighted, unweighted = (
-        fit_boosted(training, trees=3, max_depth=3).ensemble.nodes
-        for training in (cells, replace(cells, cells=one_per_row))
-    )
-    assert weighted["n_samples"] == unweighted["n_samples"]
-    assert weighted["node_value"].to_numpy() == pytest.approx(unweighted["node_value"].to_numpy())
+def test_a_mostly_fraudulent_amount_among_ten_repeated_ones_alerts(spark):
+    rows = payments(spark, 40_000, "IF(amt = 7, 0.9, 0.02)", "floor(10 * u)", "20 + 60 * v")
+    model, _ = Learner(rows).fit(fit_forest, trees=30)
+    scores = dict(model.predict(rows).groupBy("amt").avg("score").collect())
+    assert scores.pop(7) > 0.6 and max(scores.values()) < 0.1
+
+
+@pytest.mark.parametrize("n_rows", [20_000, 400_000])
+def test_the_mean_score_is_the_fraud_rate_however_many_rows_there_are(spark, n_rows):
+    rows = payments(spark, n_rows, "IF(u > 0.99, 0.5, 0.01)", "1000 * u", "20 + 60 * v")
+    model, _ = Learner(rows).fit(fit_forest, trees=FEW_TREES)
+    mean_score, fraud_rate = model.predict(rows).agg(F.avg("score"), F.avg("is_fraud")).first()
+    assert mean_score == pytest.approx(fraud_rate, rel=0.1)
+
+
+def test_cores_and_input_layout_change_no_score(spark, train, holdout, monkeypatch):
+    def scores(cores: int) -> list[dict]:
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            learner = Learner(train.repartition(cores))
+            models = [learner.fit(method, trees=3)[0] for method in (fit_forest, fit_boosted)]
+        return [dict(m.predict(holdout).select("row_id", "score").collect()) for m in models]
+
+    assert scores(2) == scores(16)
+
+
+def test_boosting_finds_a_pattern_confined_to_four_years_of_age(spark):
+    rows = payments(spark, 20_000, "IF(years BETWEEN 18 AND 21, 0.9, 0.01)", "u", "14 + 80 * v")
+    model, _ = Learner(rows).fit(fit_boosted, trees=3)
+    alerts = model.predict(rows).groupBy("years").avg("prediction").collect()
+    assert {years for years, share in alerts if share > 0.9} == {18, 19, 20, 21}
 
 
 @pytest.mark.parametrize("method", [fit_forest, fit_boosted])
@@ -136,11 +170,11 @@ def test_a_missing_model_is_named(spark, data_dir, warehouse):
         FraudModel.load(warehouse.snapshot())
 
 
-def test_selection_ranks_both_candidates_and_saves_the_winner(warehouse, train, holdout):
-    with warehouse.change() as change:
-        write_features(change, train)
-        winner = select_model(change, FEW_TREES)
-    board = keyed(warehouse.read("leaderboard"), "model")
+def test_selection_ranks_both_candidates_and_saves_the_winner(
+    spark, learnable_dir, warehouse, train, holdout
+):
+    board = keyed(jobs.train_and_select_model(spark, learnable_dir, warehouse, FEW_TREES), "model")
+    winner = warehouse.snapshot().marks[MODEL_MARK]["name"]
     n_labelled = train.where("is_fraud IN (0, 1)").count()
     for name, row in board.items():
         assert row["n_train"] + row["n_validation"] == n_labelled
@@ -193,8 +227,9 @@ def test_only_a_strictly_better_model_is_promoted(spark, data_dir, warehouse):
     assert warehouse.read("promotions").count() == 6
 
 
-def test_cross_validation_scores_every_row_once_per_model(train):
-    folds = keyed(experiments.cross_validate(train, trees=FEW_TREES), "model", "fold")
+def test_cross_validation_scores_every_row_once_per_model(spark, learnable_dir, train):
+    compared = queries.cross_validated_comparison(spark, learnable_dir, FEW_TREES)
+    folds = keyed(compared, "model", "fold")
     for model in ("random_forest", "boosted_trees"):
         rows = [folds[model, fold] for fold in (1, 2, 3)]
         assert sum(row["n_rows"] for row in rows) == train.where("is_fraud IN (0, 1)").count()
@@ -206,27 +241,55 @@ def test_cross_validation_scores_every_row_once_per_model(train):
 
 def test_depth_tuning_saves_the_best_forest_with_its_settings(train, warehouse):
     with warehouse.change() as change:
-        experiments.tune_depth(change, train, depths=(1, 8), trees=FEW_TREES)
+        tune_depth(change, train, depths=(1, 8), trees=FEW_TREES)
     trials = keyed(warehouse.read("depth_trials"), "max_depth")
     assert (trials[1]["is_best"], trials[8]["is_best"]) == (False, True)
     assert warehouse.snapshot().marks[MODEL_MARK]["max_depth"] == 8
 
 
-def test_weighting_fraud_up_catches_more_and_alarms_more(train, holdout):
-    rows = keyed(experiments.compare_weightings(train, holdout, FEW_TREES), "weighting")
+def test_weighting_fraud_up_catches_more_and_alarms_more(spark, learnable_dir, train):
+    rows = keyed(queries.class_weighted_forest(spark, learnable_dir, FEW_TREES), "weighting")
     legit, frauds = (train.where(F.col("is_fraud") == label).count() for label in (0, 1))
     assert (rows["none"]["fraud_weight"], rows["balanced"]["fraud_weight"]) == (1, legit / frauds)
     assert rows["balanced"]["tp"] > rows["none"]["tp"]
     assert rows["balanced"]["fp"] > rows["none"]["fp"]
 
 
-def test_later_rows_do_not_change_a_backtested_quarter(train):
+def test_later_rows_do_not_change_a_backtested_quarter(spark, train, tmp_path):
     def backtested(until: str) -> dict:
         earlier = train.where(f"year({TIME}) = 2024 AND {TIME} < TIMESTAMP_NTZ '{until}'")
-        return keyed(experiments.backtest(earlier, FEW_TREES), "quarter_start")
+        earlier.write.parquet(f"{tmp_path}/{until}/fraud_train.parquet")
+        quarters = queries.quarterly_backtest(spark, f"{tmp_path}/{until}", FEW_TREES)
+        return keyed(quarters, "quarter_start")
 
     half_year, longer = backtested("2024-07-01"), backtested("2024-10-01")
     spring, summer = longer[date(2024, 4, 1)], longer[date(2024, 7, 1)]
     assert list(half_year.values()) == [spring] and len(longer) == 2
     assert summer["n_train"] == spring["n_train"] + spring["n_test"] and summer["roc_auc"] >= 0.8
     assert backtested("2024-04-01") == {}
+
+
+def test_boosted_trees_are_saved_and_find_fraud_in_unseen_rows(spark, learnable_dir, warehouse):
+    scored = queries.train_boosted_trees(spark, learnable_dir, warehouse, FEW_TREES)
+    measured = evaluate(scored.where("is_fraud IN (0, 1)")).first()
+    assert measured.roc_auc >= 0.85 and measured.f1 >= 0.6
+    assert warehouse.snapshot().marks[MODEL_MARK]["max_bins"] == 255
+
+
+def test_amount_and_ratio_lead_the_top_features(spark, learnable_dir):
+    top = sorted(queries.forest_top_features(spark, learnable_dir, trees=FEW_TREES).collect())
+    assert [row.place for row in top] == list(range(1, 11))
+    assert {"amt", RATIO} <= {row.feature for row in top[:3]}
+
+
+def test_depth_tuning_marks_the_highest_combo_score(spark, learnable_dir):
+    trials = queries.forest_depth_tuning(spark, learnable_dir, trees=4).collect()
+    best = max(trials, key=lambda row: (row.combo_score, -row.max_depth))
+    assert len(trials) == 3 and [row for row in trials if row.is_best] == [best]
+
+
+def test_a_retrained_forest_replaces_one_that_knows_nothing(spark, awkward_dir, warehouse):
+    decision = keyed(jobs.retrain_and_promote(spark, awkward_dir, warehouse, FEW_TREES), "model")
+    assert decision["retrained"]["combo_score"] > decision["current"]["combo_score"]
+    assert decision["retrained"]["in_service"] and not decision["current"]["in_service"]
+    assert FraudModel.load(warehouse.snapshot()).ensemble.n_trees == FEW_TREES

@@ -5,12 +5,14 @@ from dataclasses import replace
 import pytest
 
 from tests.support import run_duckdb
+from tests.test_ingest import HEADER, deliver, payment, txn_ids
 from tillwatch.cli import main
 from tillwatch.errors import MissingInputError
 from tillwatch.plans import workflow as stages
 from tillwatch.plans.ingest import append_new_files
+from tillwatch.plans.queries import files_to_holdout_run
 from tillwatch.plans.workflow import STAGES, Workflow
-from tillwatch.sources.inbox import Inbox
+from tillwatch.sources.inbox import ArchivedFiles, Inbox, NamedFiles
 from tillwatch.sources.tables import read_table
 from tillwatch.sql_text import sql_text
 
@@ -33,15 +35,17 @@ def inbox(spark, data_root) -> Inbox:
 
 
 def test_a_stopped_run_resumes_and_accounts_for_every_row(
-    warehouse, inbox, data_root, monkeypatch
+    spark, warehouse, data_root, monkeypatch
 ):
-    workflow = Workflow(warehouse, inbox, trees=10)
+    data_dir = str(data_root / "sf0.1")
+    workflow = Workflow(warehouse, ArchivedFiles(spark, data_dir), trees=10)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(stages, "select_model", lambda *_: 1 / 0)
+        patch.setattr(stages, "select_model", lambda *_, **__: 1 / 0)
         workflow.run()
     assert list(filter(workflow.is_finished, STAGES)) == ["load", "profile", "features"]
 
-    summary = workflow.run().first().asDict()
+    summary = files_to_holdout_run(spark, data_dir, warehouse, trees=10).first().asDict()
+    assert warehouse.read("holdout_report").first().cut_at_rows is None
     assert workflow.run().first().asDict() == summary
     assert warehouse.snapshot().version == len(STAGES)
     [expected] = run_duckdb(EXPECTED_COUNTS, data_root / "sf0.1").to_pylist()
@@ -51,6 +55,8 @@ def test_a_stopped_run_resumes_and_accounts_for_every_row(
 
     trial = replace(workflow, files=None, holdout_rows=500, own_holdout_means=True).run().first()
     assert 450 < trial.holdout_rows <= 500 and warehouse.snapshot().version == len(STAGES) + 1
+    assert warehouse.read("holdout_report").first().cut_at_rows == 500
+    assert not replace(workflow, max_bins=64).is_finished("train")
     workflow.run_stage("features")
     assert list(filter(workflow.is_finished, STAGES)) == ["load", "profile", "features"]
 
@@ -64,6 +70,17 @@ def test_appended_files_make_the_stages_that_read_them_due_again(warehouse, inbo
     assert not workflow.is_finished("profile")
 
 
+@pytest.mark.parametrize("by_name", [False, True])
+def test_a_changed_or_added_file_makes_the_load_due_again(spark, warehouse, tmp_path, by_name):
+    for name, txn_id, loaded in [("a.csv", 1, [1]), ("a.csv", 2, [2]), ("b.csv", 3, [2, 3])]:
+        inbox = deliver(spark, tmp_path / "in", {f"train/{name}": [HEADER, payment(txn_id)]})
+        files = NamedFiles({"train": inbox.folder / "train"}) if by_name else inbox
+        workflow = Workflow(warehouse, files)
+        assert not workflow.is_finished("load")
+        workflow.run_stage("load")
+        assert workflow.is_finished("load") and txn_ids(warehouse) == loaded
+
+
 @pytest.mark.parametrize("stage", STAGES)
 def test_a_stage_without_its_input_says_so(warehouse, stage):
     with pytest.raises(MissingInputError):
