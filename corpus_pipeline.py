@@ -41,13 +41,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by ``token_ids`` and ``n_tokens``; ``round_trips`` if they decode to it."""
-    ranks = read_ranks(recipe.BYTE_VOCABULARY)
-    coded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    coded = byte_bpe.round_trip(docs, read_ranks(recipe.BYTE_VOCABULARY))
     checks = {
         "n_tokens": F.size("token_ids").cast("bigint"),
         "round_trips": F.col("decoded") == text_of("text").cast("binary"),
     }
-    return coded.withColumns(checks).drop("text", "decoded")
+    return coded.withColumns(checks).drop("text", "packed_ids", "decoded")
 
 
 STAGES = [

@@ -7,7 +7,7 @@ match is mended by encoding a window of tokens around it again.
 The window doubles until its outermost tokens come back unchanged, and then the tokens outside it
 are provably right. A sequence is the BPE encoding of its bytes exactly if each two neighbours are
 the encoding of theirs: the first merge to cross a boundary in the whole would cross it in that pair
-alone. Pairs inside the window were just encoded, and all other pairs are as they were in the halves.
+alone. Pairs inside the window were just encoded, and all others are as they were in the halves.
 
 Spark deals out the documents, and each is reduced within its task. Nothing is shuffled.
 """
@@ -22,12 +22,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.names import exact_column
 from tillwatch.llm.arrays import to_lists
-from tillwatch.llm.frames import text_of
+from tillwatch.llm.frames import spare_names, text_of
 
 # The split pattern that the published byte-level vocabularies were trained with.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,6 +35,7 @@ LEAF_CHARS = 1_024
 LEAF_TOKENS = 4_096
 # Each task remembers the encodings of this many short matches, in about 100 MB.
 MAX_REMEMBERED = 500_000
+PORTION_BYTES = 2**20
 
 _SHORT_BYTES = 64
 _NO_RANK = 2**31
@@ -57,14 +58,11 @@ def encode(
         ranks: Each token's rank and id. The pair of lowest rank merges first, the leftmost of ties.
         pattern: Its matches are encoded apart. Text outside all matches is left out.
     """
-    if any(bytes([byte]) not in ranks for byte in range(256)):
-        raise ValueError("A byte-level vocabulary must hold all 256 single bytes.")
+    _require_all_bytes(ranks)
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = TreeEncoder(ranks, pattern)
-        for texts in batches:
-            yield to_lists([encoder.encode(text.as_py()) for text in texts], np.int32)
+        yield from map(TreeEncoder(ranks, pattern).encode_all, _in_portions(batches))
 
     return docs.withColumn("token_ids", token_ids(text_of(text_column)))
 
@@ -79,26 +77,36 @@ def decode(
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        by_id = {rank: token for token, rank in ranks.items()}
-        tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 2)], pa.binary())
-        unknown = len(tokens) - 1
-        for lists in batches:
-            ids = lists.flatten().fill_null(unknown).to_numpy()
-            ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
-            yield pa.array([_concatenate(tokens, row) for row in _rows(ids, lists)], pa.binary())
+        yield from map(TreeDecoder(ranks).decode_all, _in_portions(batches))
 
     return rows.withColumn("decoded", decoded(exact_column(ids_column)))
 
 
-def packed(ids: Column) -> Column:
-    """Token ids as little-endian unsigned 32-bit integers, the form that training loaders map."""
+def round_trip(
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    *,
+    pattern: str = SPLIT_PATTERN,
+    text_column: str = "text",
+) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker per task, instead of one for each.
+
+    Also adds ``packed_ids``: little-endian unsigned 32-bit integers, as training loaders map them.
+    """
+    _require_all_bytes(ranks)
+    names = ["token_ids", "packed_ids", "decoded"]
 
-    @F.arrow_udf("binary")
-    def packed_ids(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy().astype("<u4")
-        return pa.array([row.tobytes() for row in _rows(values, lists)], pa.binary())
+    @F.arrow_udf("token_ids array<int>, packed_ids binary, decoded binary")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, decoder = TreeEncoder(ranks, pattern), TreeDecoder(ranks)
+        for lists in map(encoder.encode_all, _in_portions(batches)):
+            rows = _rows(lists.flatten().to_numpy().astype("<u4"), lists)
+            packed = pa.array([row.tobytes() for row in rows], pa.binary())
+            yield pa.StructArray.from_arrays([lists, packed, decoder.decode_all(lists)], names)
 
-    return packed_ids(ids)
+    [both_ways] = spare_names(docs, "both_ways")
+    rows = docs.withColumn(both_ways, coded(text_of(text_column)))
+    return rows.withColumns({name: F.col(both_ways)[name] for name in names}).drop(both_ways)
 
 
 class TreeEncoder(dict):
@@ -118,6 +126,10 @@ class TreeEncoder(dict):
         if self._pattern.groups:
             raise ValueError("The split pattern must not have capturing groups.")
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each of some texts."""
+        return to_lists([self.encode(text.as_py()) for text in texts], np.int32)
+
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
         matches = self._pattern.findall(text)
@@ -164,6 +176,28 @@ class TreeEncoder(dict):
         return array("i", [self._ranks[data[a:b]] for a, b in zip(bounds, bounds[1:])]).tobytes()
 
 
+class TreeDecoder:
+    """Decodes the halves of a list of ids and concatenates them."""
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        by_id = {rank: token for token, rank in ranks.items()}
+        self._unknown = max(by_id) + 1
+        self._tokens = pa.array([by_id.get(i) for i in range(self._unknown + 1)], pa.binary())
+
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list, or null if it holds an unknown id."""
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        ids = np.where((ids < 0) | (ids > self._unknown), self._unknown, ids)
+        return pa.array(map(self._decode, _rows(ids, lists)), pa.binary())
+
+    def _decode(self, ids: np.ndarray) -> bytes | None:
+        if len(ids) > LEAF_TOKENS:
+            halves = [self._decode(half) for half in np.array_split(ids, 2)]
+            return None if None in halves else b"".join(halves)
+        leaf = pa.ListArray.from_arrays(np.array([0, len(ids)], np.int32), self._tokens.take(ids))
+        return pc.binary_join(leaf, pa.scalar(b"", pa.binary()))[0].as_py()
+
+
 def _merge_by_scanning(data: bytes, rank_of) -> list[int]:
     """The token boundaries that all merges leave. Quadratic, but the fastest on a word."""
     bounds = list(range(len(data) + 1))
@@ -199,13 +233,17 @@ def _merge_by_heap(data: bytes, rank_of) -> list[int]:
     return [position for position, end in enumerate(ends) if end]
 
 
-def _concatenate(tokens: pa.Array, ids: np.ndarray) -> bytes | None:
-    """Decode the halves of ``ids`` and put them together."""
-    if len(ids) <= LEAF_TOKENS:
-        leaf = pa.ListArray.from_arrays(np.array([0, len(ids)], np.int32), tokens.take(ids))
-        return pc.binary_join(leaf, pa.scalar(b"", pa.binary()))[0].as_py()
-    halves = [_concatenate(tokens, half) for half in np.array_split(ids, 2)]
-    return None if None in halves else b"".join(halves)
+def _require_all_bytes(ranks: Mapping[bytes, int]) -> None:
+    if any(bytes([byte]) not in ranks for byte in range(256)):
+        raise ValueError("A byte-level vocabulary must hold all 256 single bytes.")
+
+
+def _in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Spark's batches cut into whole rows of about ``PORTION_BYTES``, so that copies stay small."""
+    for batch in batches:
+        step = max(len(batch) * PORTION_BYTES // max(batch.nbytes, 1), 1)
+        for start in range(0, len(batch), step):
+            yield batch[start : start + step]
 
 
 def _rows(values: np.ndarray, lists: pa.Array) -> list[np.ndarray]:

@@ -54,12 +54,11 @@ def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, vocabulary: str = recipe.BYTE_VOCABULARY
 ) -> DataFrame:
     """Encode and decode each document, and return digests of the ids and of what comes back."""
-    ranks = read_ranks(vocabulary)
-    encoded = byte_bpe.encode(read_table(spark, data_dir, "documents"), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    docs = read_table(spark, data_dir, "documents")
+    return byte_bpe.round_trip(docs, read_ranks(vocabulary)).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(byte_bpe.packed(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
