@@ -9,6 +9,7 @@ from tests.llm.support import ODD_DOCUMENTS, documents, read_rows, tally, with_c
 from tests.support import executed_plan, keyed, records, session_settings
 from tillwatch.llm import queries, recipe
 from tillwatch.llm.mixing import apply_mix, plan_mix
+from tillwatch.session import materialize
 
 
 def plain_targets(sizes: Counter) -> dict:
@@ -64,6 +65,13 @@ def test_odd_rows_are_planned_and_repeated_as_planned(spark):
     )
 
 
+def test_texts_are_shuffled_once(spark):
+    docs = documents(spark, ODD_DOCUMENTS).repartition(2)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = executed_plan(apply_mix(docs, materialize(recipe.mix_plan(docs))))
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_documents_are_drawn_in_proportion_to_quality(spark):
     source = F.when(F.col("id") < 30_000, "web").otherwise("unlisted")
     docs = spark.range(30_100).select(F.col("id").alias("doc_id"), source.alias("source"))

@@ -91,7 +91,9 @@ def apply_mix(docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id") ->
     key, copies = spare_names(docs, "key", "copies")
     taken = plan.where("copies > 0").groupBy(F.col("row_key").alias(key))
     taken = taken.agg(F.sum("copies").alias(copies))
-    distinct = docs.withColumn(key, row_key(docs, id_column)).dropDuplicates([key])
+    # With keys of one type, the join can use the shuffle that removes repeated rows.
+    own_key = row_key(docs, id_column).cast(taken.schema[key].dataType)
+    distinct = docs.withColumn(key, own_key).dropDuplicates([key])
     repeated = distinct.join(taken, key).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
     return repeated.drop(key, copies)
 
