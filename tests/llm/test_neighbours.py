@@ -64,6 +64,22 @@ def test_recall_with_uneven_lengths_and_a_third_of_the_rows_equal(spark, monkeyp
     assert recall(exact_neighbours(items, asked, 10), vectors, query_ids, 10) == 1
 
 
+def test_dealing_by_bucket_finds_exactly_what_dealing_by_id_finds(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    vectors = draw.normal(size=(40, 12)).repeat(30, axis=0) + 0.2 * draw.normal(size=(1200, 12))
+    vectors[::3] = 1.0
+    items = embeddings(spark, enumerate(vectors / np.linalg.norm(vectors, axis=1, keepdims=True)))
+    asked, tables = items.where("vec_id % 4 = 0"), HashTables(n_tables=3, n_probes=6)
+    routed, cells = [], neighbours._cells
+    monkeypatch.setattr(neighbours, "_cells", lambda *a: routed.append(a) or cells(*a))
+
+    by_id = sorted(nearest_neighbours(items, asked, 5, tables=tables).collect())
+    assert not routed and len(by_id) == 300 * 5
+    monkeypatch.setattr(neighbours, "SHARD_VALUES", 1500)
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 450)
+    assert sorted(nearest_neighbours(items, asked, 5, tables=tables).collect()) == by_id and routed
+
+
 def test_odd_vectors_take_no_part_and_a_small_table_is_returned_whole(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [9.0, 9.0]), (2, [-2.0]), (3, [-2.0, 5.0, 1.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]

@@ -1,9 +1,13 @@
 """Nearest neighbours by inner product, through multiprobe hashing and exact reranking.
 
-Items are dealt into shards by id, and every shard holds all hash tables for its items. So a crowded
-bucket is spread over all shards and needs no cap, the candidates of the different tables are merged
-without a shuffle, and only the best of each shard leave their task. Queries visit the shards in
-blocks of bounded size.
+A task gets a shard of items and a block of queries, both of bounded size, and only each query's
+best candidates leave it. Of two layouts with the same results, the one that moves less is used.
+
+- By id: a shard holds all tables for its items, and every block visits every shard.
+- By bucket: a shard holds a range of one table's buckets, and a query visits only the ranges that
+  it probes. This moves a fixed number of copies per row, however large the tables grow.
+
+A crowded bucket is spread over as many shards as it needs, so no bucket is capped.
 
 Rows take no part if their id is null, or their vector is null, empty, zero or holds a null or
 non-finite component. A repeated id stands for the smallest of its vectors. Short vectors are padded
@@ -11,9 +15,9 @@ with zeros. Without items or queries the result is empty.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from itertools import repeat
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.names import exact_column
-from tillwatch.llm.arrays import range_members, to_matrix
-from tillwatch.llm.stable_hashing import HashTables
+from tillwatch.llm.arrays import range_members, to_lists, to_matrix
+from tillwatch.llm.stable_hashing import EXHAUSTIVE, HashTables
+from tillwatch.operators.lookup import Lookup
 from tillwatch.session import materialize
 
 TARGET_RECALL = 0.95
@@ -30,9 +35,11 @@ TUNING_QUERIES = 256
 # The most numbers, vector components and table entries together, in a shard and a query block.
 SHARD_VALUES = 2**23
 BLOCK_VALUES = 2**21
-QUERIES_AT_ONCE = 1_024
+VECTORS_AT_ONCE = 1_024
 
 _FOUND = "query_id bigint, id bigint, score double"
+_ALL_TABLES = -1
+_CUTS = ("n_shards", "n_blocks")
 
 
 def nearest_neighbours(
@@ -64,7 +71,7 @@ def nearest_neighbours(
     starved = materialize(space.queries.join(served, "id", "anti"))
     if not starved.isEmpty():
         complete = found.join(served.withColumnRenamed("id", "query_id"), "query_id", "semi")
-        found = complete.unionByName(space.search(starved, k, None))
+        found = complete.unionByName(space.search(starved, k, EXHAUSTIVE))
     return found.withColumnRenamed("id", id_column)
 
 
@@ -78,7 +85,7 @@ def exact_neighbours(
 ) -> DataFrame:
     """The true answer to ``nearest_neighbours``, by scoring every item, for measuring recall."""
     space = _Space.of(*(_usable(rows, id_column, vector_column) for rows in (items, queries)))
-    return space.search(space.queries, k, None).withColumnRenamed("id", id_column)
+    return space.search(space.queries, k, EXHAUSTIVE).withColumnRenamed("id", id_column)
 
 
 @dataclass(frozen=True)
@@ -99,29 +106,52 @@ class _Space:
         width = max(width or 1, queries.agg(widest).first()[0] or 1)
         return cls(items, queries, n_items, width, max_norm or 1.0)
 
-    def search(self, queries: DataFrame, k: int, tables: HashTables | None) -> DataFrame:
-        """Rank the candidates that ``tables`` give each query, or all items without tables."""
+    def search(self, queries: DataFrame, k: int, tables: HashTables) -> DataFrame:
+        """Merge and rank the candidates that the ``tables`` give each query."""
         width, max_norm = self.width, self.max_norm
-        row_values = width + (tables.n_tables if tables else 0)
-        cores = self.items.sparkSession.sparkContext.defaultParallelism
-        n_shards = max(math.ceil(self.n_items * row_values / SHARD_VALUES), 2 * cores)
-        n_blocks = max(math.ceil(queries.count() * row_values / BLOCK_VALUES), 1)
 
-        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
+        def search_tile(key: tuple[pa.Scalar, ...], shard: pa.Table, block: pa.Table) -> pa.Table:
+            cell = key[0].as_py()
+            own = tables if cell == _ALL_TABLES else tables.only(cell % tables.n_tables)
             vectors, asked = to_matrix(shard["vector"], width), to_matrix(block["vector"], width)
-            if tables and len(vectors):
-                candidates = _candidates(tables, tables.buckets(vectors, max_norm), asked)
-            else:
-                candidates = repeat(np.arange(len(vectors)))
+            candidates = _candidates(own, own.buckets(vectors, max_norm), asked) if shard else ()
             asking = zip(block["id"].to_numpy(), asked, candidates)
             return _rerank(shard["id"].to_numpy(), vectors, asking, k)
 
-        shards = self.items.withColumns({"shard": _one_of(n_shards), "block": _all_of(n_blocks)})
-        blocks = queries.withColumns({"shard": _all_of(n_shards), "block": _one_of(n_blocks)})
-        tiles = shards.groupBy("shard", "block").cogroup(blocks.groupBy("shard", "block"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-        ranked = tiles.applyInArrow(search_shard, _FOUND).withColumn("rank", rank)
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+        items, queries = self._in_cells(queries, tables)
+        shards = items.withColumns({"shard": _one_of("n_shards"), "block": _all_of("n_blocks")})
+        blocks = queries.withColumns({"shard": _all_of("n_shards"), "block": _one_of("n_blocks")})
+        tile = ["cell", "shard", "block"]
+        shards, blocks = (rows.drop(*_CUTS).groupBy(tile) for rows in (shards, blocks))
+        found = shards.cogroup(blocks).applyInArrow(search_tile, _FOUND)
+        rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+        ranked = found.select("query_id", rank.alias("rank"), "id", "score")
+        return ranked.where(F.col("rank") <= k).dropDuplicates(["query_id", "rank"])
+
+    def _in_cells(self, queries: DataFrame, tables: HashTables) -> list[DataFrame]:
+        """Both sides in each ``cell`` they go to, with its ``n_shards`` and ``n_blocks``."""
+        n_queries, row_values = queries.count(), self.width + tables.n_tables
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        n_shards = max(math.ceil(self.n_items * row_values / SHARD_VALUES), 2 * cores)
+        n_blocks = max(math.ceil(n_queries * row_values / BLOCK_VALUES), 1)
+        by_id = self.n_items * n_blocks + n_queries * n_shards
+        by_bucket = tables.n_tables * (self.n_items + n_queries * min(tables.n_probes, n_shards))
+        if by_id <= by_bucket or not tables.n_hashes:
+            grid = {"cell": _ALL_TABLES, "n_shards": n_shards, "n_blocks": n_blocks}
+            one_cell = {name: F.lit(value) for name, value in grid.items()}
+            return [rows.withColumns(one_cell) for rows in (self.items, queries)]
+
+        buckets = partial(tables.buckets, max_norm=self.max_norm)
+        sides = [
+            rows.withColumn("cell", _cells(hashed, self.width, tables.n_tables, n_shards))
+            for rows, hashed in [(self.items, buckets), (queries, tables.probes)]
+        ]
+        cuts = [
+            rows.groupBy("cell").agg(F.ceil(F.count("*") * row_values / values).alias(name))
+            for rows, name, values in zip(sides, _CUTS, (SHARD_VALUES, BLOCK_VALUES))
+        ]
+        visited = Lookup.of(cuts[0].join(cuts[1], "cell"))
+        return [visited.attach(rows, "cell", *_CUTS, how="inner") for rows in sides]
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -138,18 +168,19 @@ def _tune(space: _Space, k: int, tables: HashTables, target: float, n_queries: i
     """The most selective tables that find enough of the true neighbours of sampled queries."""
     sample = materialize(space.queries.orderBy(F.xxhash64("id"), "id").limit(n_queries))
     asking = F.broadcast(sample.toDF("query_id", "asked"))
-    truth = space.search(sample, k, None).join(asking, "query_id")
+    truth = space.search(sample, k, EXHAUSTIVE).join(asking, "query_id")
     pairs = space.items.join(F.broadcast(materialize(truth)), "id").toArrow()
     if not pairs.num_rows:
         return tables
     asked, wanted = (to_matrix(pairs[name], space.width) for name in ("asked", "vector"))
+    asked, query_of = np.unique(asked, axis=0, return_inverse=True)
     for n_hashes in range(tables.n_hashes, 0, -1):
         trial = replace(tables, n_hashes=n_hashes)
-        visited = trial.probes(asked).reshape(len(asked), -1, trial.n_tables)
+        visited = trial.probes(asked).reshape(len(asked), -1, trial.n_tables)[query_of.ravel()]
         is_found = (visited == trial.buckets(wanted, space.max_norm)[:, None]).any(axis=(1, 2))
         if is_found.mean() >= target:
             return trial
-    return replace(tables, n_tables=1, n_hashes=0)
+    return EXHAUSTIVE
 
 
 def _candidates(tables: HashTables, buckets: np.ndarray, asked: np.ndarray) -> Iterator[np.ndarray]:
@@ -157,8 +188,8 @@ def _candidates(tables: HashTables, buckets: np.ndarray, asked: np.ndarray) -> I
     members = np.argsort(buckets, axis=None) // tables.n_tables
     known, sizes = np.unique(buckets, return_counts=True)
     starts = np.cumsum(sizes) - sizes
-    for first in range(0, len(asked), QUERIES_AT_ONCE):
-        for visited in tables.probes(asked[first : first + QUERIES_AT_ONCE]):
+    for first in range(0, len(asked), VECTORS_AT_ONCE):
+        for visited in tables.probes(asked[first : first + VECTORS_AT_ONCE]):
             at = np.searchsorted(known, visited) % len(known)
             hit = at[known[at] == visited]
             is_candidate = np.zeros(len(buckets), bool)
@@ -180,9 +211,25 @@ def _rerank(ids: np.ndarray, vectors: np.ndarray, asking: Iterator[tuple], k: in
     return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "id", "score"])
 
 
-def _one_of(count: int) -> Column:
+def _cells(
+    buckets_of: Callable[[np.ndarray], np.ndarray], width: int, n_tables: int, n_ranges: int
+) -> Column:
+    """One row for each pair of a table and a range of buckets that a vector's buckets fall in."""
+
+    @F.arrow_udf("array<bigint>")
+    def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in batches:
+            for first in range(0, len(vectors), VECTORS_AT_ONCE):
+                buckets = buckets_of(to_matrix(vectors[first : first + VECTORS_AT_ONCE], width))
+                table = np.arange(buckets.shape[1]) % n_tables
+                yield to_lists(buckets % n_ranges * n_tables + table, np.int64)
+
+    return F.explode_outer(F.array_distinct(cells("vector")))
+
+
+def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("id"), count).cast("int")
 
 
-def _all_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _all_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count).cast("int") - 1))

@@ -1,13 +1,13 @@
 """Multiprobe hashing with 2-stable projections (Datar et al., 2004; Lv et al., 2007).
 
 A hash is the cell that a Gaussian projection falls in, and a table's bucket is a tuple of such
-cells. The hashes answer Euclidean questions, so vectors are first lifted onto a unit sphere on which
-the nearest item is the one of largest inner product (Neyshabur and Srebro, 2015).
+cells. The hashes answer Euclidean questions, so vectors are first lifted onto a unit sphere on
+which the nearest item is the one of largest inner product (Neyshabur and Srebro, 2015).
 """
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -29,6 +29,11 @@ class HashTables:
     n_probes: int = 32
     width: float = 4.0
     seed: int = SEED
+    first_table: int = 0
+
+    def only(self, table: int) -> "HashTables":
+        """One of these tables alone."""
+        return replace(self, n_tables=1, first_table=self.first_table + table)
 
     def buckets(self, items: np.ndarray, max_norm: float) -> np.ndarray:
         """Each item's bucket in each table. Different tables never share a bucket but by chance."""
@@ -55,7 +60,7 @@ class HashTables:
         A bucket is a random linear form of its cells modulo 2**64, so neighbours are one sum away.
         """
         for table in range(self.n_tables):
-            random = np.random.default_rng([self.seed, table])
+            random = np.random.default_rng([self.seed, self.first_table + table])
             directions = random.standard_normal((points.shape[1], self.n_hashes))
             position = points @ directions / self.width + random.random(self.n_hashes)
             form = random.integers(-(2**63) + 1, 2**63, self.n_hashes + 1)
@@ -63,6 +68,10 @@ class HashTables:
             yield cells.astype(np.int64) @ form[1:] + form[0], position - cells, form[1:]
 
 
+# Without hashes everything shares one bucket, so a search is exact.
+EXHAUSTIVE = HashTables(n_tables=1, n_hashes=0)
+
+
 def perturbation_sets(n_hashes: int, n_probes: int) -> np.ndarray:
     """Which cell walls each probe crosses, most promising first, starting with none.
 
