@@ -3,7 +3,7 @@
 In each pass the links are dealt out evenly, whatever their ends, and every task merges what its
 own links connect. A node that several tasks have seen links their local roots, and only those links
 go on to the next pass. Roots are chosen by a fresh random order each time, so even a long chain
-loses a constant share of its nodes per pass. No task or driver ever needs a whole component.
+loses a constant share of its nodes per pass. No machine ever has to hold a whole component.
 """
 
 import numpy as np

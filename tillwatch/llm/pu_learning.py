@@ -162,7 +162,8 @@ def _logistic_loss(inputs: np.ndarray, weights: np.ndarray, shares: np.ndarray)
     margin = inputs @ weights
     miss = _sigmoid(-margin)
     hessian = (inputs.T * (shares * miss * (1 - miss))) @ inputs
-    return np.hstack([shares @ np.logaddexp(0, -margin), -(shares * miss) @ inputs, hessian.ravel()])
+    loss, gradient = shares @ np.logaddexp(0, -margin), -(shares * miss) @ inputs
+    return np.hstack([loss, gradient, hessian.ravel()])
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:

@@ -91,7 +91,7 @@ def drop_near_duplicates(
 def _grouped(
     docs: DataFrame, shingle_words: int, max_distance: int, id_column: str, text_column: str
 ) -> DataFrame:
-    """Each ``row_key`` and ``fingerprint``, with the ``first`` key and ``size`` of its ``group``."""
+    """Each ``row_key`` and ``fingerprint``, with its ``group``'s ``first`` key and ``size``."""
     fingerprint = simhash(text_of(text_column), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(row_key(docs, id_column).alias("row_key"), fingerprint))
     distinct = rows.groupBy("fingerprint")
