@@ -52,7 +52,7 @@ def encode(
     """Add ``token_ids``, the encoding of the whole text without special tokens.
 
     Each row is encoded alone, repeated or not. A null or empty text has no ids, and an empty table
-    gives an empty result.
+    gives an empty result. Bytes that are not UTF-8 are read as the replacement character.
 
     Args:
         ranks: Each token's rank and id. The pair of lowest rank merges first, the leftmost of ties.
@@ -64,7 +64,7 @@ def encode(
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(TreeEncoder(ranks, pattern).encode_all, _in_portions(batches))
 
-    return docs.withColumn("token_ids", token_ids(text_of(text_column)))
+    return docs.withColumn("token_ids", token_ids(F.make_valid_utf8(text_of(text_column))))
 
 
 def decode(
@@ -105,7 +105,7 @@ def round_trip(
             yield pa.StructArray.from_arrays([lists, packed, decoder.decode_all(lists)], names)
 
     [both_ways] = spare_names(docs, "both_ways")
-    rows = docs.withColumn(both_ways, coded(text_of(text_column)))
+    rows = docs.withColumn(both_ways, coded(F.make_valid_utf8(text_of(text_column))))
     return rows.withColumns({name: F.col(both_ways)[name] for name in names}).drop(both_ways)
 
 

@@ -87,7 +87,7 @@ def count_tokens(
     As in SentencePiece, a space is put before the text, and a character outside the vocabulary
     counts one token per UTF-8 byte. Of equally likely segmentations the shortest counts. Each row
     is counted alone, repeated or not; a null or empty text has no tokens, and an empty table gives
-    an empty result.
+    an empty result. Bytes that are not UTF-8 are read as the replacement character.
 
     Args:
         piece_scores: The log probability of each piece, with spaces written as spaces.
@@ -106,7 +106,7 @@ def count_tokens(
             yield pa.StructArray.from_arrays(columns, ["n_pre_tokens", "n_tokens"])
 
     [counts] = spare_names(docs, "counts")
-    counted = docs.withColumn(counts, token_counts(text_of(text_column)))
+    counted = docs.withColumn(counts, token_counts(F.make_valid_utf8(text_of(text_column))))
     fields = {name: F.col(counts)[name] for name in ("n_pre_tokens", "n_tokens")}
     return counted.withColumns(fields).drop(counts)
 
