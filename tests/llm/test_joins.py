@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support import records, session_settings
@@ -25,8 +26,9 @@ def test_a_key_with_half_of_the_rows_is_spread_over_all_tasks(spark):
     assert sizes == {i: 2000 if i % 2 == 0 else 1 if i < 1000 else None for i in range(4000)}
 
 
-def test_hot_keys_beyond_the_broadcast_limits_are_still_joined(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HOT_KEYS", 2)
+@pytest.mark.parametrize("max_hot_keys", [2, 10])
+def test_hot_keys_beyond_the_broadcast_limits_are_still_joined(spark, monkeypatch, max_hot_keys):
+    monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
     rows = spark.range(60)
     key = F.repeat(F.lit("x"), (F.col("id") % 4 * 3000).cast("int"))
     joined = attach(rows, key, key_sizes(rows, key), "found", spread_by=F.col("id"))

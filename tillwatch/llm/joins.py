@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import spare_names
 
-# At most 10,000 rows of at most 2 KB are broadcast. Any other key has under 1/10,000 of the rows.
+# A key is hot if it has 1/10,000 of the rows, so at most 10,000 rows of 2 KB each are broadcast.
 MAX_HOT_KEYS = 10_000
 MAX_HOT_ROW_BYTES = 2_048
 MIN_HOT_ROWS = 100
@@ -37,8 +37,9 @@ def attach(
         rows.withColumn(into, F.lit(None)),
         *("own_key", "salt", "hot_key", "hot", "cold_key", "cold_salt", "cold"),
     )
-    frequent = (table if sizes is None else sizes).where(F.col("n_rows") >= MIN_HOT_ROWS)
-    hottest = frequent.orderBy(F.desc("n_rows"), "key").limit(MAX_HOT_KEYS)
+    counts = table if sizes is None else sizes
+    hot_share = counts.agg(F.sum("n_rows") / MAX_HOT_KEYS).scalar()
+    hottest = counts.where(F.col("n_rows") >= F.greatest(hot_share, F.lit(MIN_HOT_ROWS)))
     if sizes is not None:
         hottest = table.join(F.broadcast(_narrow(hottest)), "key", "semi")
     hot_rows = _narrow(hottest).select(F.col("key").alias(hot_key), F.struct("*").alias(hot))
