@@ -132,7 +132,7 @@ class TreeEncoder(dict):
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        matches = self._pattern.findall(text)
+        matches = self._pattern.findall(text, concurrent=False)
         bounds = list(accumulate(map(len, matches), initial=0))
 
         def reduce(start: int, stop: int) -> list[bytes]:
