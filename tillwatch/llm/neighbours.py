@@ -189,7 +189,7 @@ def _candidates(tables: HashTables, buckets: np.ndarray, asked: np.ndarray) -> I
     known, sizes = np.unique(buckets, return_counts=True)
     starts = np.cumsum(sizes) - sizes
     for first in range(0, len(asked), VECTORS_AT_ONCE):
-        for visited in tables.probes(asked[first : first + VECTORS_AT_ONCE]):
+        for visited in np.sort(tables.probes(asked[first : first + VECTORS_AT_ONCE])):
             at = np.searchsorted(known, visited) % len(known)
             hit = at[known[at] == visited]
             is_candidate = np.zeros(len(buckets), bool)
@@ -203,7 +203,7 @@ def _rerank(ids: np.ndarray, vectors: np.ndarray, asking: Iterator[tuple], k: in
     for query_id, query, positions in asking:
         positions = positions[ids[positions] != query_id]
         # Unlike a matrix product, this gives equal vectors equal scores wherever they stand.
-        scores = np.einsum("ij,j->i", vectors[positions], query) + 0.0
+        scores = np.einsum("ij,j->i", vectors.take(positions, axis=0), query) + 0.0
         kth_best = np.partition(scores, -k)[-k] if len(scores) > k else -math.inf
         good = np.flatnonzero(scores >= kth_best)
         best = good[np.lexsort((ids[positions[good]], -scores[good]))[:k]]
