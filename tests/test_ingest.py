@@ -15,12 +15,13 @@ from tillwatch.errors import MissingInputError, UnusableDataError
 from tillwatch.operators import lookup
 from tillwatch.operators.sampling import split_by_label
 from tillwatch.plans import ingest
-from tillwatch.plans.queries import raw_file_load
+from tillwatch.plans.queries import ingest_resume, ingest_transaction_files, raw_file_load
 from tillwatch.sources.files import Location
 from tillwatch.sources.inbox import Inbox, NamedFiles
-from tillwatch.sources.queries import csv_scan, sql_over_loaded_tables
+from tillwatch.sources.queries import csv_scan, ingest_rejects, sql_over_loaded_tables
 from tillwatch.sources.warehouse import Change
 from tillwatch.sql_text import sql_text
+from tillwatch.streaming.queries import stream_ingest
 
 HEADER = f"txn_id,{TIME},category,amt,dob,is_fraud"
 
@@ -143,6 +144,25 @@ def test_row_ids_follow_file_and_line_order_however_files_are_cut(spark, warehou
     assert held_out[0] == held_out[1]
 
 
+@pytest.mark.parametrize("load", [ingest_transaction_files, ingest_resume, stream_ingest])
+def test_a_long_foreign_name_and_a_byte_order_mark_lose_no_line(spark, tmp_path, load):
+    name = f"{'выгрузка_транзакций_за_январь_' * 10}.csv"
+    texts = [f"\ufeffamt,{TIME},category,dob,is_fraud", "1,,a,,0", "2,,b,,1", "oops,,c,,0"]
+    file = {"dataset": "train", "file_name": name}
+    lines = [file | {"line_no": no, "line_text": text} for no, text in enumerate(texts, start=1)]
+    data_dir = made_up.write_tables(tmp_path, csv_lines=lines)
+    loaded = records(load(spark, data_dir))
+    assert sum(row.get("loaded_rows", 1) for row in loaded) == 2
+    assert all(row.get("file_name", name) == name for row in loaded)
+    assert ingest_rejects(spark, data_dir).collect() == [("train", name, texts[3], "amt")]
+
+
+def test_a_file_without_any_line_does_not_stall_an_append(spark, warehouse, tmp_path):
+    files = {"train/a.csv": ["\ufeff"], "train/b.csv": [HEADER, payment(1)]}
+    ingest.append_new_files(warehouse, deliver(spark, tmp_path / "in", files), 1, max_commits=3)
+    assert txn_ids(warehouse) == [1]
+
+
 def test_files_that_spark_passes_over_are_reported(spark, warehouse, tmp_path, caplog):
     names = ["train/a.csv", "train/_late.csv", "test/.draft.csv", "train/_SUCCESS"]
     inbox = deliver(spark, tmp_path / "in", dict.fromkeys(names, [HEADER, payment(1)]))

@@ -104,6 +104,14 @@ def test_the_command_line_runs_stages_alone_and_answers_sql(spark, inbox, tmp_pa
     assert 5900 < spark.read.parquet(out).first()[0] <= 6000
 
 
+def test_the_command_line_loads_any_file_raw(spark, warehouse, tmp_path):
+    deliver(spark, tmp_path, {"any.csv": ["a,b", "1,x", "2"]})
+    options = ["--table", "first_look", "--warehouse", warehouse.root.path]
+    assert main(["load-raw", "--files", str(tmp_path / "any.csv"), *options]) == 0
+    loaded = warehouse.read("first_look").collect()
+    assert sorted(loaded) == [(1, False, 1, "x"), (2, True, 2, None)]
+
+
 def test_the_command_line_lists_and_runs_queries(warehouse, awkward_dir, capsys):
     assert main(["list"]) == 0
     assert "fraud_hotspots: Cities ranked" in capsys.readouterr().out

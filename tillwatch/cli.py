@@ -19,7 +19,7 @@ from tillwatch.models.releases import latest_released_model
 from tillwatch.operators.reshape import small_table
 from tillwatch.plans import modelling
 from tillwatch.plans.file_scoring import score_delivery
-from tillwatch.plans.ingest import append_new_files, reconcile, replace_tables
+from tillwatch.plans.ingest import append_new_files, reconcile, replace_raw_table, replace_tables
 from tillwatch.plans.transfer import append_tables, export_tables, import_tables
 from tillwatch.plans.workflow import STAGES, Workflow
 from tillwatch.session import build_session
@@ -91,6 +91,12 @@ def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return reconcile(warehouse.snapshot())
 
 
+def _load_raw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    with Warehouse(spark, args.warehouse).change() as change:
+        counts = replace_raw_table(change, args.table, args.files)
+    return small_table(spark, [tuple(counts.values())], "n_rows bigint, n_misfits bigint")
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     counts = export_tables(Warehouse(spark, args.warehouse).snapshot(), Database.configured(spark))
     return small_table(spark, counts.items(), "table string, n_rows bigint")
@@ -204,6 +210,11 @@ def _parser() -> argparse.ArgumentParser:
     append.add_argument("--warehouse", required=True)
     append.add_argument("--inbox", required=True)
 
+    raw = command("load-raw", _load_raw, "make any CSV files a typed table, refusing no line")
+    raw.add_argument("--files", required=True, help="a CSV file or folder")
+    raw.add_argument("--table", required=True)
+    raw.add_argument("--warehouse", required=True)
+
     features = command("features", _publish_features, "write a table's features to a CSV folder")
     features.add_argument("--warehouse", required=True)
     features.add_argument("--dataset", choices=DATASET_TABLES, default="train")
