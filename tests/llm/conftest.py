@@ -9,9 +9,15 @@ def small_groups_are_hot():
     """The few copies in a test table take the same path as the millions in a corpus."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "MIN_HOT_ROWS", 3)
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         yield
 
 
+@pytest.fixture
+def small_tables_are_broadcast(monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 2**20)
+
+
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")

@@ -37,7 +37,8 @@ CLASHING_NAMES = [
     *("key", "_key", "_KEY2", "n_rows", "_content", "_Digest", "_flag", "_group", "_row", "_salt"),
     *("_hot", "_cold", "_own_key", "_word", "_word_no", "_match", "_counts", "_slot", "_owner"),
     *("_copies", "id", "features", "is_trusted", "fingerprint", "size", "quality", "row_key"),
-    *("slice_no", "root", "vector", "score", "a.b", "back`tick"),
+    *("_n_salts", "_hot_hash", "_table_key", "_table_salt", "_found", "_turn", "_cut", "_copy"),
+    *("turn", "epochs", "slice_no", "root", "vector", "score", "a.b", "back`tick"),
 ]
 
 

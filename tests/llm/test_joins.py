@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import records, session_settings
+from tests.support import executed_plan, records, session_settings
 from tillwatch.llm import joins
 from tillwatch.llm.joins import attach, key_sizes, screen
 from tillwatch.llm.ranges import prefix_sums
@@ -26,6 +26,19 @@ def test_a_key_with_half_of_the_rows_is_spread_over_all_tasks(spark):
     assert sizes == {i: 2000 if i % 2 == 0 else 1 if i < 1000 else None for i in range(4000)}
 
 
+@pytest.mark.parametrize(("width", "is_listed"), [(1, False), (5_000, False), (5_000, True)])
+def test_a_hot_key_is_spread_even_if_it_is_wide_or_has_no_partner(spark, width, is_listed):
+    key = F.when(F.col("id") % 2 == 0, "x" * width).otherwise(F.col("id").cast("string"))
+    rows = spark.range(4000)
+    with session_settings(spark, MANY_PARTITIONS):
+        sizes = key_sizes(rows, key)
+        table = sizes.where(F.lit(is_listed) | (F.col("n_rows") == 1))
+        joined = attach(rows, key, table, "found", spread_by=F.col("id"), sizes=sizes)
+        found = joined.select("found.n_rows", F.spark_partition_id().alias("task")).collect()
+    assert max(Counter(row.task for row in found).values()) < 650
+    assert Counter(row.n_rows for row in found) == {1: 2000, 2000 if is_listed else None: 2000}
+
+
 @pytest.mark.parametrize("max_hot_keys", [2, 10])
 def test_hot_keys_beyond_the_broadcast_limits_are_still_joined(spark, monkeypatch, max_hot_keys):
     monkeypatch.setattr(joins, "MAX_HOT_KEYS", max_hot_keys)
@@ -35,6 +48,17 @@ def test_hot_keys_beyond_the_broadcast_limits_are_still_joined(spark, monkeypatc
     assert [row["found"]["n_rows"] for row in records(joined)] == [15] * 60
 
 
+@pytest.mark.usefixtures("small_tables_are_broadcast")
+@pytest.mark.parametrize(("width", "is_shuffled"), [(1, False), (2**19, True)])
+def test_a_table_is_broadcast_by_its_bytes_and_not_by_its_rows(spark, width, is_shuffled):
+    table = spark.range(3).selectExpr("id AS key", "1 AS n_rows", f"repeat(id, {width}) AS load")
+    joined = attach(spark.range(5), F.col("id"), table, "found", spread_by=F.col("id"))
+    joined = joined.select("id", F.length("found.load"))
+    with session_settings(spark, MANY_PARTITIONS):
+        assert dict(joined.collect()) == {0: width, 1: width, 2: width, 3: None, 4: None}
+        assert ("Exchange hashpartitioning" in executed_plan(joined)) == is_shuffled
+
+
 def test_the_screen_flags_every_member_and_few_others(spark):
     members = spark.range(0, 20_000, 4).toDF("key")
     flagged = screen(spark.range(20_000), F.col("id"), members, "flag").where("flag")

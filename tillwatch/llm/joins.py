@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import spare_names
 
-# A key is hot if it has 1/10,000 of the rows, so at most 10,000 rows of 2 KB each are broadcast.
+MAX_BROADCAST_BYTES = 2**22
+# A key is hot if it has over 1/10,000 of the rows, so fewer than 10,000 hashes are broadcast.
 MAX_HOT_KEYS = 10_000
-MAX_HOT_ROW_BYTES = 2_048
 MIN_HOT_ROWS = 100
 
 # The filter of ``screen`` is at most 2**20 words of 64 bits.
@@ -25,38 +25,33 @@ def attach(
 ) -> DataFrame:
     """Add the row of ``table`` for each row's ``key`` as the struct ``into``, or null.
 
-    The table's rows for the most frequent keys are broadcast. Rows that are served that way pass
-    through the shuffle under a salt, so they spread evenly and ``rows`` is scanned only once.
+    A table that measures at most ``MAX_BROADCAST_BYTES`` is broadcast, and ``rows`` stay where they
+    are. Otherwise a frequent key gets salts in proportion to its rows, and the table's row, if it
+    has one, is repeated for each salt. Either way ``rows`` is scanned only once.
 
     Args:
-        table: Has a unique column ``key``. It is read more than once.
+        table: Has a unique column ``key`` of the same type. It is read more than once.
         spread_by: Varies among the rows of one key.
         sizes: ``key`` and ``n_rows``, how many rows have that key. By default ``table`` has both.
     """
-    own_key, salt, hot_key, hot, cold_key, cold_salt, cold = spare_names(
+    salt, n_salts, hot_hash, table_key, table_salt, found = names = spare_names(
         rows.withColumn(into, F.lit(None)),
-        *("own_key", "salt", "hot_key", "hot", "cold_key", "cold_salt", "cold"),
-    )
-    counts = table if sizes is None else sizes
-    hot_share = counts.agg(F.sum("n_rows") / MAX_HOT_KEYS).scalar()
-    hottest = counts.where(F.col("n_rows") >= F.greatest(hot_share, F.lit(MIN_HOT_ROWS)))
-    if sizes is not None:
-        hottest = table.join(F.broadcast(_narrow(hottest)), "key", "semi")
-    hot_rows = _narrow(hottest).select(F.col("key").alias(hot_key), F.struct("*").alias(hot))
-    # Catalyst would turn a comparison with a constant salt into a filter, and not shuffle by it.
-    no_salt = F.xxhash64("key").bitwiseAND(0)
-    cold_rows = table.select(
-        F.col("key").alias(cold_key), no_salt.alias(cold_salt), F.struct("*").alias(cold)
-    )
-    is_cold_match = [F.col(own_key) == F.col(cold_key), F.col(salt) == F.col(cold_salt)]
-    return (
-        rows.withColumn(own_key, key)
-        .join(F.broadcast(hot_rows), F.col(own_key) == F.col(hot_key), "left")
-        .withColumn(salt, F.when(F.col(hot).isNull(), 0).otherwise(F.xxhash64(spread_by)))
-        .join(cold_rows, is_cold_match, "left")
-        .withColumn(into, F.coalesce(hot, cold))
-        .drop(own_key, salt, hot_key, hot, cold_key, cold_salt, cold)
+        *("salt", "n_salts", "hot_hash", "table_key", "table_salt", "found"),
     )
+    partners = table.select(F.col("key").alias(table_key), F.struct("*").alias(found))
+    is_partner = key == F.col(table_key)
+    if _bytes_as_text(table) <= MAX_BROADCAST_BYTES:
+        joined = rows.join(F.broadcast(partners), is_partner, "left")
+    else:
+        hot = F.broadcast(_salt_counts(table if sizes is None else sizes).toDF(hot_hash, n_salts))
+        spread = F.coalesce(n_salts, F.lit(1))
+        salted = rows.join(hot, F.xxhash64(key) == F.col(hot_hash), "left")
+        salted = salted.withColumn(salt, F.pmod(F.xxhash64(spread_by), spread))
+        repeated = partners.join(hot, F.xxhash64(table_key) == F.col(hot_hash), "left")
+        every_salt = F.explode(F.sequence(F.lit(0), spread - 1)).alias(table_salt)
+        repeated = repeated.select(table_key, found, every_salt)
+        joined = salted.join(repeated, is_partner & (F.col(salt) == F.col(table_salt)), "left")
+    return joined.withColumn(into, F.col(found)).drop(*names)
 
 
 def screen(rows: DataFrame, key: Column, members: DataFrame, into: str) -> DataFrame:
@@ -82,8 +77,16 @@ def key_sizes(rows: DataFrame, key: Column) -> DataFrame:
     return rows.groupBy(key.alias("key")).agg(F.count("*").alias("n_rows"))
 
 
-def _narrow(table: DataFrame) -> DataFrame:
-    return table.where(F.octet_length(F.struct("*").cast("string")) <= MAX_HOT_ROW_BYTES)
+def _bytes_as_text(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+
+
+def _salt_counts(sizes: DataFrame) -> DataFrame:
+    """The hash of each hot key, and over how many salts its rows are spread."""
+    fair_share = sizes.agg(F.sum("n_rows") / MAX_HOT_KEYS).scalar()
+    n_salts = F.ceil(F.col("n_rows") / F.greatest(fair_share, F.lit(MIN_HOT_ROWS)))
+    counted = sizes.select(F.xxhash64("key").alias("key_hash"), n_salts.alias("n_salts"))
+    return counted.where("n_salts > 1").groupBy("key_hash").agg(F.max("n_salts"))
 
 
 def _position(key: Column) -> tuple[Column, Column]:
