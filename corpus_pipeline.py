@@ -36,7 +36,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights: a document is left out, or taken 1 to 3 times."""
-    return apply_mix(docs, recipe.mix_plan(docs))
+    return apply_mix(docs, recipe.mix_plan(docs), recipe.mix_draw())
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

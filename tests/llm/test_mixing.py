@@ -8,8 +8,7 @@ from tests.llm import support
 from tests.llm.support import ODD_DOCUMENTS, documents, read_rows, tally, with_clashes, words_of
 from tests.support import executed_plan, keyed, records, session_settings
 from tillwatch.llm import queries, recipe
-from tillwatch.llm.mixing import apply_mix, plan_mix
-from tillwatch.session import materialize
+from tillwatch.llm.mixing import Draw, apply_mix, cyclic_weights, plan_mix
 
 
 def plain_targets(sizes: Counter) -> dict:
@@ -58,18 +57,32 @@ def test_odd_rows_are_planned_and_repeated_as_planned(spark):
     docs = with_clashes(documents(spark, rows), "copies")
     plan = recipe.mix_plan(docs)
     assert_follows_the_targets(planned := records(plan), rows)
-    mixed = apply_mix(docs, plan)
+    mixed = apply_mix(docs, plan, recipe.mix_draw())
     assert mixed.dtypes == docs.dtypes
     assert Counter((row["doc_id"], row["source"]) for row in records(mixed)) == Counter(
         (row["doc_id"], row["source"]) for row in planned for _ in range(row["copies"])
     )
 
 
-def test_texts_are_shuffled_once(spark):
-    docs = documents(spark, ODD_DOCUMENTS).repartition(2)
+@pytest.mark.usefixtures("small_tables_are_broadcast")
+def test_a_plan_is_applied_in_one_scan_without_a_shuffle(spark, sample_dir):
+    docs = recipe.read_table(spark, sample_dir, "documents")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = executed_plan(apply_mix(docs, materialize(recipe.mix_plan(docs))))
-    assert plan.count("Exchange hashpartitioning") == 2
+        mixed = apply_mix(docs, plan := recipe.mix_plan(docs), recipe.mix_draw())
+        steps = executed_plan(mixed)
+    assert "ShuffleQueryStage" not in steps and steps.count("FileScan parquet [doc_id") == 1
+    support.assert_no_python(steps)
+    planned = Counter(dict(plan.select("doc_id", "copies").collect()))
+    assert Counter(row.doc_id for row in mixed.collect()) == planned
+
+
+@pytest.mark.parametrize("budget_share", [0.0, 0.4, 1.7, 5.0])
+def test_any_budget_is_applied_as_planned_to_equal_and_weightless_rows(spark, budget_share):
+    docs = spark.range(600).selectExpr("id % 60 AS doc_id", "nullif(id % 4, 0) AS source")
+    draw = Draw(size=F.col("doc_id") % 7 - 1, quality=F.col("doc_id") % 3)
+    plan = plan_mix(docs, cyclic_weights(docs, [5, 2, 1]), draw, budget_share=budget_share)
+    planned = Counter(dict(plan.groupBy("doc_id").sum("copies").collect()))
+    assert Counter(row.doc_id for row in apply_mix(docs, plan, draw).collect()) == planned
 
 
 def test_documents_are_drawn_in_proportion_to_quality(spark):
@@ -77,7 +90,7 @@ def test_documents_are_drawn_in_proportion_to_quality(spark):
     docs = spark.range(30_100).select(F.col("id").alias("doc_id"), source.alias("source"))
     weights = spark.sql("SELECT 'web' AS source, 1.0 AS weight")
     quality = F.array(F.lit(3.0), F.lit(1.0), F.lit(None))[F.col("doc_id") % 3]
-    plan = plan_mix(docs, weights, size=F.lit(1), quality=quality, budget_share=0.05)
+    plan = plan_mix(docs, weights, Draw(size=F.lit(1), quality=quality), budget_share=0.05)
     taken = plan.where("copies > 0").collect()
     drawn = Counter(row.doc_id % 3 for row in taken)
     assert len(taken) == 1_505 and {row.source for row in taken} == {"web"}

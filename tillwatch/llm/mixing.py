@@ -6,7 +6,9 @@ the target is met. That is a weighted sample without replacement (Efraimidis and
 Keys are hashes of the rows, so neither a rerun nor another partitioning changes the mix.
 """
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,34 @@ from tillwatch.session import materialize
 _UNIFORM_BITS = 52
 
 
+@dataclass(frozen=True, eq=False)
+class Draw:
+    """How documents are measured and put in order. Both expressions must be deterministic.
+
+    Attributes:
+        size: The size of a document in tokens, words or any other unit.
+        quality: Its sampling weight. Documents without a positive one come last.
+    """
+
+    size: Column
+    quality: Column
+    seed: int = SEED
+    id_column: str = "doc_id"
+    source_column: str = "source"
+
+    @property
+    def counted_size(self) -> Column:
+        """The size as a whole number, zero if it is null or negative."""
+        return F.greatest(self.size.cast("bigint"), F.lit(0))
+
+    def turn(self, docs: DataFrame) -> Column:
+        """A row's place in the draw: its exponential ``key``, and its ``row_key`` to break ties."""
+        own = row_key(docs, self.id_column)
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), own), 64 - _UNIFORM_BITS)
+        key = -F.log((bits + 0.5) / 2**_UNIFORM_BITS) / _positive(self.quality)
+        return F.struct(F.coalesce(key, F.lit(math.inf)).alias("key"), own.alias("row_key"))
+
+
 def cyclic_weights(
     docs: DataFrame, cycle: Sequence[float], *, source_column: str = "source"
 ) -> DataFrame:
@@ -34,68 +64,88 @@ def cyclic_weights(
 def plan_mix(
     docs: DataFrame,
     weights: DataFrame,
+    draw: Draw,
     *,
-    size: Column,
-    quality: Column,
     budget_share: float = 1.0,
     max_epochs: float = 3.0,
-    seed: int = SEED,
-    id_column: str = "doc_id",
-    source_column: str = "source",
 ) -> DataFrame:
     """Decide how often the mix takes each row.
 
-    Returns one row per input row, repeated ones too: its id and source, ``size``, ``source_size``,
-    its source's ``target``, ``copies`` and the ``row_key`` by which ``apply_mix`` finds it. What a
-    source gives misses its target by at most half a document. Null is a source like any other. A
-    row of size zero or null is taken in complete epochs only. An empty table gives an empty plan.
+    Returns one row per input row, repeated ones too: its id and source, ``size``, ``turn`` and
+    ``copies``, and its source's ``source_size``, ``target`` and complete ``epochs``. What a source
+    gives misses its target by at most half a document. Null is a source like any other. A row of
+    size zero or null is taken in complete epochs only. An empty table gives an empty plan.
 
     Args:
         weights: ``source`` and ``weight``. A source without a positive weight is left out.
-        size: The size of a document in tokens, words or any other unit.
-        quality: Its sampling weight. Documents without a positive one come last.
         budget_share: The size of the mix, as a multiple of the size of all documents.
         max_epochs: No target exceeds this many times its source. The excess goes to the others.
     """
     measured = materialize(
         docs.select(
-            row_key(docs, id_column).alias("row_key"),
-            exact_column(source_column).alias("source"),
-            F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-            _positive(quality).alias("quality"),
+            draw.turn(docs).alias("turn"),
+            exact_column(draw.source_column).alias("source"),
+            draw.counted_size.alias("size"),
         )
     )
     source = F.struct("source")
-    order = [_exponential_key(seed).asc_nulls_last(), "row_key"]
+    order = ["turn.key", "turn.row_key"]
     ranked = prefix_sums(measured, order, {"size_before": F.col("size")}, group=source)
     targets = _targets(measured, weights, budget_share, max_epochs)
-    placed = attach(ranked, source, targets, "share", spread_by=F.col("row_key"))
+    placed = attach(ranked, source, targets, "share", spread_by=F.col("turn"))
 
-    own_size, share = F.col("size"), F.col("share")
+    size, share = F.col("size"), F.col("share")
     epochs = F.coalesce(F.floor(F.try_divide(share.target, share.source_size)), F.lit(0))
     remainder = share.target - epochs * share.source_size
-    is_drawn = (own_size > 0) & (F.col("size_before") + own_size / 2 < remainder)
+    is_drawn = (size > 0) & (F.col("size_before") + size / 2 < remainder)
     return placed.select(
-        F.col("row_key").id.alias(id_column),
-        F.col("source").alias(source_column),
+        F.col("turn.row_key.id").alias(draw.id_column),
+        F.col("source").alias(draw.source_column),
         "size",
+        "turn",
+        (epochs + is_drawn.cast("int")).alias("copies"),
         share.source_size.alias("source_size"),
         share.target.alias("target"),
-        (epochs + is_drawn.cast("int")).alias("copies"),
-        "row_key",
+        epochs.alias("epochs"),
     )
 
 
-def apply_mix(docs: DataFrame, plan: DataFrame, *, id_column: str = "doc_id") -> DataFrame:
-    """The unchanged rows of ``docs``, each as often as their ``plan_mix`` says."""
-    key, copies = spare_names(docs, "key", "copies")
-    taken = plan.where("copies > 0").groupBy(F.col("row_key").alias(key))
-    taken = taken.agg(F.sum("copies").alias(copies))
-    # With keys of one type, the join can use the shuffle that removes repeated rows.
-    own_key = row_key(docs, id_column).cast(taken.schema[key].dataType)
-    distinct = docs.withColumn(key, own_key).dropDuplicates([key])
-    repeated = distinct.join(taken, key).withColumn(copies, F.explode(F.sequence(F.lit(1), copies)))
-    return repeated.drop(key, copies)
+def apply_mix(docs: DataFrame, plan: DataFrame, draw: Draw) -> DataFrame:
+    """The unchanged rows of ``docs``, each as often as their ``plan_mix`` with this draw says.
+
+    The plan is reduced to the turn at which each source's draw stops. A row compares its own turn
+    with that, so no text is shuffled unless the sources are too many to broadcast.
+    """
+    turn, cut, copy = spare_names(docs, "turn", "cut", "copy")
+    source = F.struct(exact_column(draw.source_column).alias("source"))
+    cuts = materialize(_cuts(plan, source))
+    placed = docs.withColumn(turn, draw.turn(docs))
+    placed = attach(placed, source, cuts, cut, spread_by=F.col(turn))
+
+    def repeated(rows: DataFrame, times: Column) -> DataFrame:
+        copies = F.explode(F.array_repeat(F.lit(0), times.cast("int")))
+        return rows.withColumn(copy, copies).drop(turn, cut, copy)
+
+    stop = F.col(cut).stop
+    is_drawn = (stop.isNull() | (F.col(turn) < stop.turn)) & (draw.counted_size > 0)
+    mixed = repeated(placed, F.col(cut).epochs + is_drawn.cast("int"))
+    if cuts.where("stop.n_drawn > 0").isEmpty():
+        return mixed
+    # Equal rows share a turn, and a draw may stop when it has taken only some of them.
+    last_in = placed.where(F.col(turn) == stop.turn).dropDuplicates([turn])
+    return mixed.union(repeated(last_in, stop.n_drawn))
+
+
+def _cuts(plan: DataFrame, source: Column) -> DataFrame:
+    """Each source's ``epochs``, and as ``stop`` the first turn whose rows are not all drawn."""
+    is_drawn = F.col("copies") > F.col("epochs")
+    turns = plan.groupBy(source.alias("key"), "epochs", "turn").agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(is_drawn).alias("n_drawn"),
+        F.bool_or(~is_drawn & (F.col("size") > 0)).alias("is_left"),
+    )
+    stop = F.min(F.when(F.col("is_left"), F.struct("turn", "n_drawn")))
+    return turns.groupBy("key", "epochs").agg(F.sum("n_rows").alias("n_rows"), stop.alias("stop"))
 
 
 def _targets(
@@ -128,12 +178,7 @@ def _targets(
     return sources.withColumn("target", F.least(capacity, F.coalesce(weight * level, F.lit(0.0))))
 
 
-def _exponential_key(seed: int) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key"), 64 - _UNIFORM_BITS)
-    return -F.log((bits + 0.5) / 2**_UNIFORM_BITS) / F.col("quality")
-
-
 def _positive(value: Column) -> Column:
     """The value if it is positive and finite, otherwise null."""
     number = value.cast("double")
-    return F.when((number > 0) & (number < float("inf")), number)
+    return F.when((number > 0) & (number < math.inf), number)

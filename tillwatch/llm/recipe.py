@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import lower_ascii, text_of, word_count
-from tillwatch.llm.mixing import cyclic_weights, plan_mix
+from tillwatch.llm.mixing import Draw, cyclic_weights, plan_mix
 from tillwatch.llm.pu_learning import PuModel
 from tillwatch.llm.quality import fit_quality_model
 from tillwatch.llm.url_filter import ALLOW, BLOCK
@@ -48,14 +48,14 @@ def quality_model(docs: DataFrame, labels: DataFrame) -> PuModel:
     return fit_quality_model(docs, labels.where((F.col("quality") == 1) & ~is_held_out()))
 
 
-def mix_plan(docs: DataFrame) -> DataFrame:
-    """A mix of as many words as ``docs`` has, which prefers texts with few digits and symbols."""
+def mix_draw() -> Draw:
+    """Documents are measured in words, and those with few digits and symbols are preferred."""
     text = text_of("text")
     n_other = F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]"))
-    return plan_mix(
-        docs,
-        cyclic_weights(docs, SOURCE_WEIGHT_CYCLE),
-        size=word_count(text),
-        quality=1 - n_other / (F.length(text) + 1),
-        max_epochs=MAX_EPOCHS,
-    )
+    return Draw(size=word_count(text), quality=1 - n_other / (F.length(text) + 1))
+
+
+def mix_plan(docs: DataFrame) -> DataFrame:
+    """A mix of as many words as ``docs`` has."""
+    weights = cyclic_weights(docs, SOURCE_WEIGHT_CYCLE)
+    return plan_mix(docs, weights, mix_draw(), max_epochs=MAX_EPOCHS)
