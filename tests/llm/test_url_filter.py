@@ -66,6 +66,17 @@ def test_deeply_nested_rules_over_many_slices_equal_brute_force(spark):
         assert (found[page_id]["verdict"], found[page_id]["rule"]) == expected
 
 
+def test_a_thousand_paths_within_each_other_are_unwound_to_the_right_one(spark):
+    paths = spark.range(1, 1001).selectExpr("'/' || repeat('m', int(id)) AS path")
+    rules = paths.selectExpr("'block' AS verdict", "'a.net' AS host", "path")
+    shapes = [(n, end) for n in (0, 1, 2, 500, 999, 1000, 1200) for end in ("", "a", "z")]
+    urls = pages(spark, enumerate(f"http://a.net/{'m' * n}{end}" for n, end in shapes))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = keyed(judge_urls(urls, rules), "page_id")
+    for page_id, (n, _) in enumerate(shapes):
+        assert found[page_id]["rule"] == ("a.net/" + "m" * min(n, 1000) if n else None)
+
+
 def test_rules_may_be_absent_or_hold_nulls_but_no_unknown_verdict(spark):
     one = pages(spark, [(1, "http://a.net/x")])
     assert judge_urls(one, rule_table(spark, [])).first().verdict == "allow"

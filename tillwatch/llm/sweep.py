@@ -5,7 +5,7 @@ Keys and interval ends are sorted together and swept once: an interval is pushed
 opens and popped where it closes, and each key reads the stack. Neither side is broadcast.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.llm.ranges import SLICE, range_slices
@@ -23,32 +23,60 @@ def enclosing_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
             same key are spread over tasks by that value.
         prefixes: A unique binary ``key``, and any value ``rule`` but null.
     """
-    ends = prefixes.select("key", "rule", F.explode(F.lit([_PUSH, _POP])).alias("step"))
-    events = ends.unionByName(points.withColumn("step", F.lit(_READ)), allowMissingColumns=True)
-    closing = F.concat("key", F.lit(_PAST_ALL))
-    order = [F.when(F.col("step") == _POP, closing).otherwise(F.col("key")), F.desc("step")]
-    sliced = range_slices(events, [*order, F.xxhash64("point")])
-    events = sliced.unionByName(_reopened(sliced), allowMissingColumns=True)
-
-    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    depth = F.sum("step").over(so_far).cast("int").alias("depth")
-    deepest = events.where(F.col("step") != _READ).select(depth).agg(F.max("depth")).first()[0]
-    pushed = F.when(F.col("step") == _PUSH, F.col("rule"))
+    events = _events(points, prefixes)
+    deepest = _with_depth(events.where(F.col("step") != _READ)).agg(F.max("depth")).first()[0]
     levels = [
-        F.last(F.when(F.col("depth") == level + 1, pushed), ignorenulls=True).over(so_far)
+        F.last(F.when(F.col("depth") == level + 1, _pushed()), ignorenulls=True).over(_so_far())
         for level in range(deepest or 1)
     ]
     return (
-        events.select("*", depth)
+        _with_depth(events)
         .withColumn("stack", F.slice(F.array(*levels), 1, F.col("depth")))
         .where(F.col("step") == _READ)
         .select("point", "stack")
     )
 
 
+def longest_prefixes(points: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Each ``point`` that has a prefix, with the ``rule`` on top of its stack.
+
+    The top is what was last pushed at the point's own depth, so unlike the whole stack of
+    ``enclosing_prefixes`` it costs the same however deeply the prefixes nest.
+    """
+    top = F.last(_pushed(), ignorenulls=True).over(_so_far("depth"))
+    swept = _with_depth(_events(points, prefixes)).where("depth > 0").withColumn("rule", top)
+    return swept.where(F.col("step") == _READ).select("point", "rule")
+
+
+def _events(points: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The pushes, reads and pops, in slices of the sorted order that need no other slice."""
+    ends = prefixes.select("key", "rule", F.explode(F.lit([_PUSH, _POP])).alias("step"))
+    events = ends.unionByName(points.withColumn("step", F.lit(_READ)), allowMissingColumns=True)
+    sliced = range_slices(events, [*_order(), F.xxhash64("point")])
+    return sliced.unionByName(_reopened(sliced), allowMissingColumns=True)
+
+
 def _reopened(sliced: DataFrame) -> DataFrame:
     """A push in each later slice that an interval reaches, so that slices are swept apart."""
     reach = sliced.where(F.col("step") != _READ).groupBy("key", "rule")
     reach = reach.agg(F.min(SLICE).alias("opens"), F.max(SLICE).alias("closes"))
     later = F.explode(F.sequence(F.col("opens") + 1, "closes")).alias(SLICE)
     return reach.where("opens < closes").select("key", "rule", F.lit(_PUSH).alias("step"), later)
+
+
+def _with_depth(events: DataFrame) -> DataFrame:
+    return events.withColumn("depth", F.sum("step").over(_so_far()).cast("int"))
+
+
+def _order() -> list[Column]:
+    closing = F.concat("key", F.lit(_PAST_ALL))
+    return [F.when(F.col("step") == _POP, closing).otherwise(F.col("key")), F.desc("step")]
+
+
+def _so_far(*alike: str) -> WindowSpec:
+    in_order = Window.partitionBy(SLICE, *alike).orderBy(*_order())
+    return in_order.rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _pushed() -> Column:
+    return F.when(F.col("step") == _PUSH, F.col("rule"))

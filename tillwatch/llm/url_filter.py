@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.names import exact_column
 from tillwatch.llm.frames import lower_ascii, spare_names, text_of
 from tillwatch.llm.joins import attach, key_sizes
-from tillwatch.llm.sweep import enclosing_prefixes
+from tillwatch.llm.sweep import enclosing_prefixes, longest_prefixes
 from tillwatch.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -91,12 +91,11 @@ def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
         rules.select(F.col("domain").alias("key"), F.col("domain").alias("rule")).distinct(),
     )
     in_domains = by_host.select("point", F.explode("stack").alias("domain"))
-    by_path = enclosing_prefixes(
+    by_path = longest_prefixes(
         in_domains.select(_path_key(F.col("point").path), "point"),
         rules.select(_path_key(F.col("path")), "rule"),
     )
-    fitting = by_path.where(F.size("stack") > 0).groupBy(F.col("point").alias("key"))
-    return fitting.agg(F.max(F.element_at("stack", -1)).alias("rule"))
+    return by_path.groupBy(F.col("point").alias("key")).agg(F.max("rule").alias("rule"))
 
 
 def _reversed_host(host: Column) -> Column:
