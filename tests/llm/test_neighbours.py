@@ -80,6 +80,40 @@ def test_dealing_by_bucket_finds_exactly_what_dealing_by_id_finds(spark, monkeyp
     assert sorted(nearest_neighbours(items, asked, 5, tables=tables).collect()) == by_id and routed
 
 
+@pytest.fixture
+def indexes(monkeypatch) -> list:
+    """The number of vectors and the tuned tables of each search."""
+    seen, tune = [], neighbours._tune
+
+    def recorded(space, *settings):
+        seen.append((space.n_items, tune(space, *settings)))
+        return seen[-1][1]
+
+    monkeypatch.setattr(neighbours, "_tune", recorded)
+    return seen
+
+
+def test_copies_of_a_vector_get_whole_answers_without_meeting_each_other(spark, indexes):
+    vectors = np.array([[2.0, 1.0]] * 500 + [[1.0, 0.0], [-1.0, 0.0]])
+    items = embeddings(spark, enumerate(vectors.tolist()))
+    query_ids = [0, 2, 3, 4, 499, 500]
+    found = nearest_neighbours(items, items.where(items.vec_id.isin(query_ids)), 3, target_recall=1)
+    assert recall(found, vectors, query_ids, 3) == 1
+    assert indexes[0][0] == 4 + 2
+
+
+def test_tight_clusters_get_an_index_that_meets_few_candidates(spark, indexes):
+    draw = np.random.default_rng(3)
+    vectors = draw.normal(size=(300, 6)).repeat(10, axis=0) + 0.01 * draw.normal(size=(3000, 6))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    items = embeddings(spark, enumerate(vectors))
+    found = nearest_neighbours(items, items.where("vec_id % 50 = 0"), 5, tuning_queries=20)
+    assert recall(found, vectors, range(0, 3000, 50), 5) >= 0.9
+    [(_, tables)] = indexes
+    candidates = neighbours._candidates(tables, tables.buckets(vectors, 1.0), vectors[::50])
+    assert np.mean([len(positions) for positions in candidates]) < 0.02 * len(vectors)
+
+
 def test_odd_vectors_take_no_part_and_a_small_table_is_returned_whole(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [9.0, 9.0]), (2, [-2.0]), (3, [-2.0, 5.0, 1.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]

@@ -7,7 +7,8 @@ best candidates leave it. Of two layouts with the same results, the one that mov
 - By bucket: a shard holds a range of one table's buckets, and a query visits only the ranges that
   it probes. This moves a fixed number of copies per row, however large the tables grow.
 
-A crowded bucket is spread over as many shards as it needs, so no bucket is capped.
+A crowded bucket is spread over as many shards as it needs, so no bucket is capped. Ties go to the
+smaller id, so a group of equal vectors is represented by the few ids that can be in an answer.
 
 Rows take no part if their id is null, or their vector is null, empty, zero or holds a null or
 non-finite component. A repeated id stands for the smallest of its vectors. Short vectors are padded
@@ -15,6 +16,7 @@ with zeros. Without items or queries the result is empty.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -63,7 +65,7 @@ def nearest_neighbours(
         tables: The index. Its hashes per table are lowered until ``target_recall`` is reached.
         tuning_queries: How many queries are answered exactly to measure that recall.
     """
-    space = _Space.of(*(_usable(rows, id_column, vector_column) for rows in (items, queries)))
+    space = _Space.of(*(_usable(rows, id_column, vector_column) for rows in (items, queries)), k)
     tuned = _tune(space, k, tables, target_recall, tuning_queries)
     found = materialize(space.search(space.queries, k, tuned))
     is_served = F.col("rank") == k
@@ -84,7 +86,7 @@ def exact_neighbours(
     vector_column: str = "embedding",
 ) -> DataFrame:
     """The true answer to ``nearest_neighbours``, by scoring every item, for measuring recall."""
-    space = _Space.of(*(_usable(rows, id_column, vector_column) for rows in (items, queries)))
+    space = _Space.of(*(_usable(rows, id_column, vector_column) for rows in (items, queries)), k)
     return space.search(space.queries, k, EXHAUSTIVE).withColumnRenamed("id", id_column)
 
 
@@ -99,7 +101,12 @@ class _Space:
     max_norm: float
 
     @classmethod
-    def of(cls, items: DataFrame, queries: DataFrame) -> "_Space":
+    def of(cls, items: DataFrame, queries: DataFrame, k: int) -> "_Space":
+        # One more than k, as a query skips itself. Each task applies the limit before the shuffle.
+        place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
+        contenders = items.withColumn("place", place).where(F.col("place") <= k + 1)
+        items = materialize(contenders.drop("place"))
+        queries = materialize(queries)
         norm = F.aggregate("vector", F.lit(0.0), lambda length, value: F.hypot(length, value))
         widest = F.max(F.size("vector"))
         n_items, width, max_norm = items.agg(F.count("*"), widest, F.max(norm)).first()
@@ -161,7 +168,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     )
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     is_usable = F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)
-    return materialize(typed.where(is_usable).groupBy("id").agg(F.min("vector").alias("vector")))
+    return typed.where(is_usable).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def _tune(space: _Space, k: int, tables: HashTables, target: float, n_queries: int) -> HashTables:
@@ -174,13 +181,15 @@ def _tune(space: _Space, k: int, tables: HashTables, target: float, n_queries: i
         return tables
     asked, wanted = (to_matrix(pairs[name], space.width) for name in ("asked", "vector"))
     asked, query_of = np.unique(asked, axis=0, return_inverse=True)
-    for n_hashes in range(tables.n_hashes, 0, -1):
+
+    def misses_target(n_hashes: int) -> bool:
         trial = replace(tables, n_hashes=n_hashes)
         visited = trial.probes(asked).reshape(len(asked), -1, trial.n_tables)[query_of.ravel()]
         is_found = (visited == trial.buckets(wanted, space.max_norm)[:, None]).any(axis=(1, 2))
-        if is_found.mean() >= target:
-            return trial
-    return EXHAUSTIVE
+        return is_found.mean() < target
+
+    n_hashes = bisect_left(range(1, tables.n_hashes + 1), True, key=misses_target)
+    return replace(tables, n_hashes=n_hashes) if n_hashes else EXHAUSTIVE
 
 
 def _candidates(tables: HashTables, buckets: np.ndarray, asked: np.ndarray) -> Iterator[np.ndarray]:

@@ -25,7 +25,7 @@ class HashTables:
     """
 
     n_tables: int = 32
-    n_hashes: int = 32
+    n_hashes: int = 127
     n_probes: int = 32
     width: float = 4.0
     seed: int = SEED
