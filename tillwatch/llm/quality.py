@@ -63,11 +63,22 @@ def fit_quality_model(
         trusted: The ids of good documents. They should be a fair sample of all the good ones.
         prior: The share of good documents in ``docs``. By default it is estimated.
     """
-    doc_id = exact_column(id_column).alias("id")
-    measured = docs.select(doc_id, text_features(text_of(text_column)).alias("features"))
-    known = trusted.select(doc_id, F.lit(True).alias("is_trusted")).distinct()
-    rows = measured.join(known, "id", "left").fillna({"is_trusted": False}).drop("id")
-    return fit_positive_unlabelled(materialize(rows), len(FEATURES), prior)
+    rows = _learning_rows(docs, trusted, id_column, text_column)
+    return fit_positive_unlabelled(rows, len(FEATURES), prior)
+
+
+def score_corpus(
+    docs: DataFrame,
+    trusted: DataFrame,
+    *,
+    prior: float | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Each row's id and its ``score`` by ``fit_quality_model``, from a single scan of the texts."""
+    rows = _learning_rows(docs, trusted, id_column, text_column)
+    score = fit_positive_unlabelled(rows, len(FEATURES), prior).score(F.col("features"))
+    return rows.select(F.col("id").alias(id_column), score.alias("score"))
 
 
 def quality_score(model: PuModel, text_column: str = "text") -> Column:
@@ -85,6 +96,16 @@ def text_features(text: Column) -> Column:
     return features(text.cast("binary"))
 
 
+def _learning_rows(
+    docs: DataFrame, trusted: DataFrame, id_column: str, text_column: str
+) -> DataFrame:
+    """Each row's ``id``, ``features`` and ``is_trusted``, stored for the passes of a fit."""
+    doc_id = exact_column(id_column).alias("id")
+    measured = docs.select(doc_id, text_features(text_of(text_column)).alias("features"))
+    known = trusted.select(doc_id, F.lit(True).alias("is_trusted")).distinct()
+    return materialize(measured.join(known, "id", "left").fillna({"is_trusted": False}))
+
+
 def _measure(text: bytes) -> np.ndarray:
     words, lines = text.split(), list(filter(None, text.splitlines()))
     n_bytes, n_words = len(text) + DAMPING_BYTES, len(words) + DAMPING_WORDS

@@ -7,7 +7,7 @@ from tillwatch.llm import byte_bpe, pii, recipe
 from tillwatch.llm.exact_dedup import mark_duplicates
 from tillwatch.llm.frames import lower_ascii, text_of
 from tillwatch.llm.neighbours import nearest_neighbours
-from tillwatch.llm.quality import quality_score
+from tillwatch.llm.quality import score_corpus
 from tillwatch.llm.recipe import read_table
 from tillwatch.llm.sharding import assign_shards, write_shards
 from tillwatch.llm.simhash import near_duplicate_groups
@@ -80,12 +80,13 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a model that has seen no held-out label."""
-    docs = read_table(spark, data_dir, "documents")
-    model = recipe.quality_model(docs, read_table(spark, data_dir, "labels"))
-    scored = docs.select(
-        "doc_id", recipe.is_held_out().alias("held_out"), quality_score(model).alias("score")
+    trusted = recipe.trusted_documents(read_table(spark, data_dir, "labels"))
+    return score_corpus(read_table(spark, data_dir, "documents"), trusted).select(
+        "doc_id",
+        recipe.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= recipe.MIN_QUALITY).cast("int").alias("predicted"),
     )
-    return scored.withColumn("predicted", (F.col("score") >= recipe.MIN_QUALITY).cast("int"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,9 +43,14 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % HELD_OUT_ONE_IN == 0
 
 
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """The documents labelled good, except the held-out ones."""
+    return labels.where((F.col("quality") == 1) & ~is_held_out())
+
+
 def quality_model(docs: DataFrame, labels: DataFrame) -> PuModel:
-    """The model that trusts the documents labelled good, except the held-out ones."""
-    return fit_quality_model(docs, labels.where((F.col("quality") == 1) & ~is_held_out()))
+    """The model of what sets the ``trusted_documents`` apart."""
+    return fit_quality_model(docs, trusted_documents(labels))
 
 
 def mix_draw() -> Draw:
