@@ -7,12 +7,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.names import exact_column
 from tillwatch.operators.ordered import number_rows
 from tillwatch.operators.slices import hot_keys
 from tillwatch.session import materialize
 
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 32 * 2**20
+# Wider rows are not fetched until their table has been measured.
+NARROW_ROW_BYTES = 256
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+SALTS_PER_CORE = 16
 
 
 @dataclass(frozen=True)
@@ -34,10 +39,16 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
         """Compute and measure ``rows``."""
-        head = rows.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+        marked = rows.withColumn("_narrow", _row_bytes() <= NARROW_ROW_BYTES)
+        values = [F.when(F.col("_narrow"), exact_column(name)).alias(name) for name in rows.columns]
+        head = marked.select("_narrow", *values).limit(MAX_BROADCAST_ROWS + 1).toArrow()
         if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
             return cls(materialize(rows), None)
-        return cls(rows.sparkSession.createDataFrame(head, rows.schema), head)
+        if not head["_narrow"].to_numpy().all():
+            rows = materialize(rows)
+            return cls(rows, rows.toArrow() if _fits_broadcast(rows) else None)
+        held = head.drop_columns("_narrow")
+        return cls(rows.sparkSession.createDataFrame(held, rows.schema), held)
 
     def count(self) -> int:
         """The number of rows."""
@@ -69,7 +80,8 @@ def join_evenly(
     """An inner, left, semi or anti join with a large ``table`` in which the ``keys`` are unique.
 
     The rows of a very frequent key would all meet in one task. They are not shuffled at all: the
-    table's row for each such key is broadcast to them. ``hot_keys`` bounds the number of those.
+    table's row for each such key is broadcast to them. ``hot_keys`` bounds the number of those,
+    and if they measure more than ``MAX_BROADCAST_BYTES`` the keys are salted instead.
     A stream cannot be sampled, so join its batches instead.
     """
     types = [rows.schema[key].dataType for key in keys]
@@ -78,5 +90,27 @@ def join_evenly(
     if not hot:
         return rows.join(table, list(keys), how)
     is_hot = key_hash.isin(hot)
-    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), list(keys), how)
-    return rows.where(~is_hot).join(table, list(keys), how).unionByName(in_place)
+    if _fits_broadcast(partners := table.where(is_hot)):
+        spread = rows.where(is_hot).join(F.broadcast(partners), list(keys), how)
+    else:
+        spread = _join_salted(rows.where(is_hot), partners, keys, how)
+    return rows.where(~is_hot).join(table, list(keys), how).unionByName(spread)
+
+
+def _join_salted(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    n_salts = SALTS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(_row_text()), n_salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))))
+    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _fits_broadcast(rows: DataFrame) -> bool:
+    return (rows.agg(F.sum(_row_bytes())).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def _row_bytes() -> Column:
+    return F.octet_length(_row_text())
+
+
+def _row_text() -> Column:
+    return F.struct("*").cast("string")
