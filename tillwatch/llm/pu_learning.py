@@ -30,6 +30,11 @@ MAX_DEVIATIONS = 4.0
 # The prior of the first fit, which only has to rank the rows.
 RANKING_PRIOR = 0.5
 SCORE_BINS = 1_000
+# A pass gets a task per core, and more where a lost one would have more rows than this to redo.
+ROWS_PER_TASK = 5_000_000
+
+# Decimals add up to the same total in whatever order the tasks finish.
+_EXACT_SUM = "decimal(38, 22)"
 
 
 @dataclass(frozen=True)
@@ -151,12 +156,19 @@ def _risks(rows: DataFrame, model: PuModel, n_rows: int, n_trusted: int) -> list
             sums[1] += _logistic_loss(-inputs, model.weights, 1 / n_rows - share)
         yield pa.record_batch({"sums": to_lists([sums.ravel()], np.float64)})
 
-    one_per_core = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    parts = one_per_core.select("features", "is_trusted").mapInArrow(sum_up, "sums array<double>")
-    totals = np.sum([part.sums for part in parts.collect()], axis=0).reshape(shape)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    dealt = rows.select("features", "is_trusted").coalesce(max(cores, n_rows // ROWS_PER_TASK + 1))
+    totals = _add_up(dealt.mapInArrow(sum_up, "sums array<double>")).reshape(shape)
     return [Expansion(t[0], t[1 : size + 1], t[size + 1 :].reshape(size, -1)) for t in totals]
 
 
+def _add_up(parts: DataFrame) -> np.ndarray:
+    """The total of the lists ``sums``, place by place. Its size does not grow with the tasks."""
+    terms = parts.select(F.posexplode("sums").alias("place", "term"))
+    totals = terms.groupBy("place").agg(F.sum(F.col("term").cast(_EXACT_SUM)).cast("double"))
+    return np.array([total for _, total in sorted(totals.collect())])
+
+
 def _logistic_loss(inputs: np.ndarray, weights: np.ndarray, shares: np.ndarray) -> np.ndarray:
     """The weighted loss of calling these rows positive, then its gradient and its Hessian."""
     margin = inputs @ weights
