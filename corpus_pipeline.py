@@ -12,7 +12,7 @@ from tillwatch.llm import byte_bpe, recipe
 from tillwatch.llm.exact_dedup import drop_duplicates
 from tillwatch.llm.frames import text_of
 from tillwatch.llm.mixing import apply_mix
-from tillwatch.llm.quality import quality_score
+from tillwatch.llm.quality import drop_low_quality
 from tillwatch.llm.simhash import drop_near_duplicates
 from tillwatch.llm.vocabularies import read_ranks
 from tillwatch.session import materialize
@@ -20,8 +20,8 @@ from tillwatch.session import materialize
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality model rejects. Without trusted labels all stay."""
-    model = recipe.quality_model(docs, recipe.read_table(spark, sf_dir, "labels"))
-    return docs.where(quality_score(model) >= recipe.MIN_QUALITY)
+    trusted = recipe.trusted_documents(recipe.read_table(spark, sf_dir, "labels"))
+    return drop_low_quality(docs, trusted, recipe.MIN_QUALITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.names import exact_column
 from tillwatch.llm.arrays import to_lists
-from tillwatch.llm.frames import text_of
+from tillwatch.llm.frames import spare_names, text_of
+from tillwatch.llm.joins import screen
 from tillwatch.llm.pu_learning import PuModel, fit_positive_unlabelled
 from tillwatch.session import materialize
 
@@ -81,6 +82,31 @@ def score_corpus(
     return rows.select(F.col("id").alias(id_column), score.alias("score"))
 
 
+def drop_low_quality(
+    docs: DataFrame,
+    trusted: DataFrame,
+    min_score: float,
+    *,
+    prior: float | None = None,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The unchanged rows that score at least ``min_score`` by ``fit_quality_model``.
+
+    The features stored for the fit tell which ids are rejected. Only rows that may have such an id
+    are measured again, so each of several rows with a null or repeated id is judged by its own
+    text, and no text is shuffled.
+    """
+    rows = _learning_rows(docs, trusted, id_column, text_column)
+    model = fit_positive_unlabelled(rows, len(FEATURES), prior)
+    rejected = rows.where(model.score(F.col("features")) < min_score)
+    rejected = materialize(rejected.select(F.col("id").alias("key")))
+    [flag] = spare_names(docs, "flag")
+    flagged = screen(docs, exact_column(id_column), rejected, flag)
+    score = model.score(text_features(F.when(F.col(flag), text_of(text_column))))
+    return flagged.where(~F.col(flag) | (score >= min_score)).drop(flag)
+
+
 def quality_score(model: PuModel, text_column: str = "text") -> Column:
     """The probability that a text is good. It needs no shuffle, so it can filter a stream too."""
     return model.score(text_features(text_of(text_column)))

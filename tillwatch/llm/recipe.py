@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.frames import lower_ascii, text_of, word_count
 from tillwatch.llm.mixing import Draw, cyclic_weights, plan_mix
-from tillwatch.llm.pu_learning import PuModel
-from tillwatch.llm.quality import fit_quality_model
 from tillwatch.llm.url_filter import ALLOW, BLOCK
 
 BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -48,11 +46,6 @@ def trusted_documents(labels: DataFrame) -> DataFrame:
     return labels.where((F.col("quality") == 1) & ~is_held_out())
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> PuModel:
-    """The model of what sets the ``trusted_documents`` apart."""
-    return fit_quality_model(docs, trusted_documents(labels))
-
-
 def mix_draw() -> Draw:
     """Documents are measured in words, and those with few digits and symbols are preferred."""
     text = text_of("text")
