@@ -109,7 +109,9 @@ def shuffle_importance(
         values = [f"lent.{name}" if name == feature else name for name in NUMERIC_FEATURES]
         return F.struct(F.lit(feature).alias("feature"), *values)
 
-    paired = number_rows(rows, "row_id", "position").join(lenders, "position")
+    # Spark judges both sides by the compressed size of ``rows``, without the repeats for the
+    # shuffles. Left to choose, it would broadcast one of them.
+    paired = number_rows(rows, "row_id", "position").join(lenders.hint("merge"), "position")
     versions = F.inline(F.array(*map(borrowing, NUMERIC_FEATURES)))
     shuffled = paired.select("shuffle_no", LABEL, "category", versions)
     cases = union_all([shuffled, rows.withColumn("feature", F.lit(_UNSHUFFLED))])
