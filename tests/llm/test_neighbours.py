@@ -114,6 +114,41 @@ def test_tight_clusters_get_an_index_that_meets_few_candidates(spark, indexes):
     assert np.mean([len(positions) for positions in candidates]) < 0.02 * len(vectors)
 
 
+def test_each_probe_is_the_home_bucket_moved_across_its_walls():
+    asked = np.random.default_rng(4).normal(size=(5, 8))
+    points = np.pad(asked / np.linalg.norm(asked, axis=1, keepdims=True), ((0, 0), (0, 1)))
+    for n_hashes in (0, 2, 20):
+        tables = HashTables(n_tables=1, n_hashes=n_hashes)
+        [(homes, places, multipliers)] = tables._project(points)
+        for visited, home, within in zip(tables.probes(asked), homes, places):
+            steps = np.append(-multipliers, multipliers)[np.append(within, 1 - within).argsort()]
+            assert (visited == home + perturbation_sets(n_hashes, tables.n_probes) @ steps).all()
+
+
+def test_of_many_candidates_only_the_best_are_scored_exactly_and_few_are_left_alone():
+    vectors = np.random.default_rng(5).uniform(-1, 1, size=(1000, 16))
+    asked, many, few = vectors[:20], np.arange(0, 1000, 2), np.arange(30)
+    shortlists = neighbours._shortlists(vectors, 4.0, asked, [many] * 20, 5)
+    best = [sorted(many[np.argsort(vectors[many] @ query)[-5:]]) for query in asked]
+    assert [list(positions) for positions in shortlists] == best
+    assert list(map(len, neighbours._shortlists(vectors, 4.0, asked, [few] * 20, 5))) == [30] * 20
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-162, 1e160])
+def test_shortlists_change_no_answer_where_only_rounding_tells_scores_apart(scale):
+    draw = np.random.default_rng(6)
+    vectors = scale * draw.permuted(np.tile(draw.random(64), (300, 1)), axis=1)
+    asked, ids = scale * draw.random((40, 1)).repeat(64, axis=1), draw.permutation(300)
+    candidates = [np.arange(n) for n in (300, 0, 3, 200)] * 10
+    with np.errstate(over="ignore"):
+        shortlists = neighbours._shortlists(vectors, 8 * scale, asked, candidates, 6)
+        narrowed, whole = (
+            neighbours._rerank(ids, vectors, zip(ids, asked, positions), 5)
+            for positions in (shortlists, candidates)
+        )
+    assert narrowed == whole and whole.num_rows > 100
+
+
 def test_odd_vectors_take_no_part_and_a_small_table_is_returned_whole(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [9.0, 9.0]), (2, [-2.0]), (3, [-2.0, 5.0, 1.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]]

nearest_embeddings: do less work per query in a shard

Symptom: The neighbour search took 1021 CPU seconds a GB on 51,282 vectors, 600 of them in Python.
Evidence: The search stage took 12 of 22 task seconds. In its profile, each query copied and scored every candidate vector, binary-searched its 1,024 probes and multiplied steps that no probe takes.
Fix: Where candidates are many, a matrix product narrows them to those within rounding error of the best, which get the same exact score as before. Probes skip unused steps and are looked up in a pandas index. Buckets, candidates and results are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 215 -> 200 s, shuffle 0.19 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 3635 -> 921 s, shuffle 2.02 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.34 GB, longest task 234 -> 57 s, peak JVM execution memory of a task 241 -> 241 MB; with hot keys, at 0.6 GB of input CPU 216 -> 180 s, shuffle 0.15 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.12 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 106 -> 105 MB.

@@ -17,11 +17,13 @@ with zeros. Without items or queries the result is empty.
 
 import math
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import islice
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ TUNING_QUERIES = 256
 SHARD_VALUES = 2**23
 BLOCK_VALUES = 2**21
 VECTORS_AT_ONCE = 1_024
+# About how many entries of a matrix product cost as much as copying and scoring one candidate.
+PRODUCT_SPEEDUP = 8
 
 _FOUND = "query_id bigint, id bigint, score double"
 _ALL_TABLES = -1
@@ -122,7 +126,9 @@ class _Space:
             own = tables if cell == _ALL_TABLES else tables.only(cell % tables.n_tables)
             vectors, asked = to_matrix(shard["vector"], width), to_matrix(block["vector"], width)
             candidates = _candidates(own, own.buckets(vectors, max_norm), asked) if shard else ()
-            asking = zip(block["id"].to_numpy(), asked, candidates)
+            # One more than k, as a query skips itself.
+            shortlists = _shortlists(vectors, max_norm, asked, candidates, k + 1)
+            asking = zip(block["id"].to_numpy(), asked, shortlists)
             return _rerank(shard["id"].to_numpy(), vectors, asking, k)
 
         items, queries = self._in_cells(queries, tables)
@@ -196,14 +202,47 @@ def _candidates(tables: HashTables, buckets: np.ndarray, asked: np.ndarray) -> I
     """For each query, the distinct positions of the items in any bucket that it visits."""
     members = np.argsort(buckets, axis=None) // tables.n_tables
     known, sizes = np.unique(buckets, return_counts=True)
-    starts = np.cumsum(sizes) - sizes
-    for first in range(0, len(asked), VECTORS_AT_ONCE):
-        for visited in np.sort(tables.probes(asked[first : first + VECTORS_AT_ONCE])):
-            at = np.searchsorted(known, visited) % len(known)
-            hit = at[known[at] == visited]
+    known, starts = pd.Index(known), np.cumsum(sizes) - sizes
+
+    def of_batch(batch: np.ndarray) -> Iterator[np.ndarray]:
+        for at in known.get_indexer(tables.probes(batch).ravel()).reshape(len(batch), -1):
+            hit = at.compress(at >= 0)
             is_candidate = np.zeros(len(buckets), bool)
-            is_candidate[members[range_members(starts[hit], sizes[hit])]] = True
-            yield np.flatnonzero(is_candidate)
+            is_candidate[members.take(range_members(starts.take(hit), sizes.take(hit)))] = True
+            yield is_candidate.nonzero()[0]
+
+    for first in range(0, len(asked), VECTORS_AT_ONCE):
+        yield from of_batch(asked[first : first + VECTORS_AT_ONCE])
+
+
+def _shortlists(
+    vectors: np.ndarray, max_norm: float, asked: np.ndarray, candidates: Iterable, k: int
+) -> Iterator[np.ndarray]:
+    """Each query's candidate positions, less some that cannot be among its ``k`` best.
+
+    Where candidates are many, a matrix product estimates their scores without copying their
+    vectors. It rounds differently from the exact score, so all within that error of the best stay.
+    """
+    n_items, width = vectors.shape
+    double, candidates = np.finfo(float), iter(candidates)
+
+    def narrowed(positions: np.ndarray, products: np.ndarray, margin: float) -> np.ndarray:
+        if len(positions) <= k or not math.isfinite(margin):
+            return positions
+        estimates = products.take(positions)
+        return positions[estimates >= np.partition(estimates, -k)[-k] - margin]
+
+    def of_batch(batch: np.ndarray) -> list[np.ndarray]:
+        met = list(islice(candidates, len(batch)))
+        if PRODUCT_SPEEDUP * sum(map(len, met)) < len(batch) * n_items:
+            return met
+        margins = np.abs(batch).sum(axis=1) * max_norm * 4 * width * double.eps + double.tiny
+        return list(map(narrowed, met, batch @ vectors.T, margins))
+
+    # The positions and products of so many queries take no more room than the vectors do.
+    at_once = max(width // 2, 1)
+    for first in range(0, len(asked), at_once):
+        yield from of_batch(asked[first : first + at_once])
 
 
 def _rerank(ids: np.ndarray, vectors: np.ndarray, asking: Iterator[tuple], k: int) -> pa.Table:

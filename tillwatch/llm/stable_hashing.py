@@ -46,12 +46,15 @@ class HashTables:
         """The buckets that each query visits: its own in all tables, then ever less likely ones."""
         unit = queries / np.linalg.norm(queries, axis=1, keepdims=True)
         crossings = perturbation_sets(self.n_hashes, self.n_probes).T.astype(np.int64)
+        # The far wall of a cell is one step the other way. Few cells are left by any probe.
+        moves = crossings[: self.n_hashes] - crossings[self.n_hashes :][::-1]
+        is_left = moves.any(axis=1)
         visited = []
         for bucket, within, multipliers in self._project(np.pad(unit, ((0, 0), (0, 1)))):
-            to_nearer_wall = np.where(within < 0.5, -multipliers, multipliers)
-            nearest_first = np.argsort(np.minimum(within, 1 - within), axis=1)
-            steps = np.take_along_axis(to_nearer_wall, nearest_first, axis=1)
-            visited.append(bucket[:, None] + np.hstack([steps, -steps[:, ::-1]]) @ crossings)
+            nearest = np.argsort(np.minimum(within, 1 - within), axis=1)[:, is_left]
+            to_nearer_wall = np.where(np.take_along_axis(within, nearest, axis=1) < 0.5, -1, 1)
+            steps = to_nearer_wall * multipliers[nearest]
+            visited.append(bucket[:, None] + steps @ moves[is_left])
         return np.stack(visited, axis=2).reshape(len(queries), -1)
 
     def _project(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
