@@ -1,4 +1,5 @@
 import math
+import re
 from itertools import product
 
 import numpy as np
@@ -6,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.support import read_rows, with_clashes
+from tests.support import executed_plan
 from tillwatch.llm import neighbours, queries
 from tillwatch.llm.neighbours import exact_neighbours, nearest_neighbours
 from tillwatch.llm.stable_hashing import HashTables, perturbation_sets
@@ -102,6 +104,18 @@ def test_copies_of_a_vector_get_whole_answers_without_meeting_each_other(spark,
     assert indexes[0][0] == 4 + 2
 
 
+def test_copies_are_sorted_together_by_digest_whatever_the_sign_of_a_zero(spark, monkeypatch):
+    stored, store = [], neighbours.materialize
+    monkeypatch.setattr(neighbours, "materialize", lambda rows: stored.append(rows) or store(rows))
+    vectors = [[1.0, 0.0], [1.0, -0.0], [0.0, 1.0]] * 4
+    items = embeddings(spark, enumerate(vectors)).toDF("id", "vector")
+    space = neighbours._Space.of(items, items, 1)
+    assert sorted(row.id for row in space.items.collect()) == [0, 1, 2, 5]
+    plan = executed_plan(stored[0])
+    assert re.findall(r"Sort \[(\w+)", plan) == ["digest", "digest"]
+    assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
 def test_tight_clusters_get_an_index_that_meets_few_candidates(spark, indexes):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(300, 6)).repeat(10, axis=0) + 0.01 * draw.normal(size=(3000, 6))

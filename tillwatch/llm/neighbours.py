nearest_embeddings: sort equal vectors by a digest

Symptom: The neighbour search took 411 JVM CPU seconds a GB on 51,282 vectors.
Evidence: The two stages that gather equal vectors took about 2 JVM seconds each, more than any other. They sort by the vector itself, and Spark normalizes both arrays anew for every comparison.
Fix: A 64-bit digest of the vector leads the window key. The vector stays in the key, so collisions are harmless, and each task still trims a crowd of copies before the shuffle.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 215 -> 200 s, shuffle 0.19 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 3635 -> 921 s, shuffle 2.02 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.34 GB, longest task 234 -> 57 s, peak JVM execution memory of a task 241 -> 241 MB; with hot keys, at 0.6 GB of input CPU 216 -> 180 s, shuffle 0.15 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.12 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 106 -> 105 MB.

@@ -106,10 +106,12 @@ class _Space:
 
     @classmethod
     def of(cls, items: DataFrame, queries: DataFrame, k: int) -> "_Space":
+        # With the digest first, the sorts compare whole vectors only where digests are equal.
+        digested = items.withColumn("digest", F.xxhash64("vector"))
+        place = F.row_number().over(Window.partitionBy("digest", "vector").orderBy("id"))
         # One more than k, as a query skips itself. Each task applies the limit before the shuffle.
-        place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-        contenders = items.withColumn("place", place).where(F.col("place") <= k + 1)
-        items = materialize(contenders.drop("place"))
+        contenders = digested.withColumn("place", place).where(F.col("place") <= k + 1)
+        items = materialize(contenders.drop("digest", "place"))
         queries = materialize(queries)
         norm = F.aggregate("vector", F.lit(0.0), lambda length, value: F.hypot(length, value))
         widest = F.max(F.size("vector"))
