@@ -2,10 +2,12 @@
 
 from datetime import date, datetime
 
+import pytest
+
 from tests.support import assert_same_rows, frame, keyed, records, run_duckdb
 from tillwatch.columns import TIME
 from tillwatch.evaluation.calibration import isotonic_steps
-from tillwatch.evaluation.cases import logged_cases
+from tillwatch.evaluation.cases import final_decisions, logged_cases
 from tillwatch.evaluation.metrics import with_places
 from tillwatch.models.rules import grow_rule_tree
 from tillwatch.operators.reshape import small_table
@@ -57,6 +59,23 @@ def test_a_tie_goes_to_the_earlier_model_and_no_score_is_never_best(spark):
     assert not with_places(board.where("model = 'A'"), "model").first().is_best
 
 
+@pytest.mark.parametrize("copies", [1, 500])
+def test_final_decisions_among_nulls_ties_and_repeats(spark, copies):
+    early, late = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    scores = [
+        *[(1, "a", early, 0.9), (None, "a", late, 0.9)] * copies,
+        *[(1, "a", late, 0.2), (1, "a", late, 0.3), (1, "b", early, 0.6), (1, "b", late, None)],
+        *[(1, None, None, 0.7), (2, "a", None, 0.8), (2, "a", early, 0.1), (4, "a", late, 0.5)],
+    ]
+    columns = ("row_id", "model_name", "scored_at", "score")
+    log = frame(spark, "score_log", [dict(zip(columns, row)) for row in scores])
+    payments = frame(spark, "fraud_test", [{"row_id": row_id} for row_id in (1, 2, 2, 3, None)])
+    decided = final_decisions(log, payments).select("row_id", "model_name", "score")
+    expected = [(2, "a", 0.1), (2, "a", 0.1), (1, "a", 0.3), (1, "b", 0.6), (1, None, 0.7)]
+    assert decided.orderBy("score").collect() == expected
+    assert final_decisions(log.limit(0), payments).isEmpty()
+
+
 def test_calibration_steps_survive_many_levels_of_merging(spark, awkward_dir):
     tables = [read_table(spark, awkward_dir, name) for name in ("score_log", "fraud_test")]
     steps = isotonic_steps(logged_cases(*tables), slices_per_merge=2).toArrow()

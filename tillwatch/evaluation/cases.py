model_head_to_head: shuffle the score log once

Symptom: Comparing scorers wrote and read 64 MB of shuffle for 0.04 GB of input.
Evidence: The log moved twice: 42 MB by transaction and scorer to pick the last score, though that merged only 1% of its rows, then 19 MB by transaction for the join.
Fix: final_decisions shuffles the log by transaction alone, which serves the last score, the join and the pairing. Very frequent transactions are found by sampling the ids and reduced before that shuffle, so they do not pile up in one task. The four other reports on final decisions share this plan.
Effect: at 1 GB of input CPU 228 -> 241 s, shuffle 0.67 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.24 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 607 -> 562 s, shuffle 4.03 -> 1.99 GB, spill 0.08 -> 0.00 GB, read 1.22 -> 1.43 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 504 -> 470 MB; with hot keys, at 1 GB of input CPU 250 -> 232 s, shuffle 0.56 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.44 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 218 -> 185 MB.

@@ -7,6 +7,7 @@ from tillwatch.columns import ALERT_THRESHOLD
 from tillwatch.functions.labels import is_labelled
 from tillwatch.operators.lookup import join_evenly
 from tillwatch.operators.reshape import latest_per_key
+from tillwatch.operators.slices import hot_keys
 
 MODEL = "model_name"
 
@@ -25,8 +26,16 @@ def logged_cases(score_log: DataFrame, transactions: DataFrame) -> DataFrame:
 def final_decisions(score_log: DataFrame, transactions: DataFrame) -> DataFrame:
     """Each scorer's last score for each transaction; of two at the same time, the higher.
 
-    The log is reduced before the join, which leaves a transaction at most one row per scorer.
+    The log is reduced before the join, which leaves a transaction at most one row per scorer. It
+    is shuffled once, by ``row_id`` alone, which also serves the join and any grouping by
+    transaction after it. The scores of a very frequent transaction would all meet in one task, so
+    they are first reduced where they lie.
     """
+    keys, order = ["row_id", MODEL], ["scored_at", "score"]
     answered = score_log.where("score IS NOT NULL")
-    last = latest_per_key(answered, ["row_id", MODEL], ["scored_at", "score"])
+    if hot := hot_keys(score_log, "row_id"):
+        is_hot = F.col("row_id").isin(hot)
+        reduced = latest_per_key(answered.where(is_hot), keys, order)
+        answered = answered.where(~is_hot).unionByName(reduced)
+    last = latest_per_key(answered.repartition("row_id"), keys, order)
     return last.join(transactions, "row_id")
