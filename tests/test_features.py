@@ -98,6 +98,22 @@ def test_block_sizes_that_do_not_nest(spark, awkward, awkward_dir):
     assert_same_rows(compared.toArrow(), run_duckdb(statement, awkward_dir))
 
 
+@pytest.mark.parametrize("broadcast_rows", [lookup.MAX_BROADCAST_ROWS, 1])
+def test_block_sizes_among_nulls_repeated_ids_and_zero_means(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_rows)
+    # The mean is 5. A row without an id joins the first block, whose mean is 4 at size 2.
+    compared = [(None, "a", 3.0), (1, "a", 1.0), (2, "a", 8.0), (2, "a", 8.0)]
+    undefined = [(3, None, 9.0), (4, "", 0.0), (5, "a", None)]
+    rows = [dict(zip(("row_id", "category", "amt"), row)) for row in compared + undefined]
+    train = frame(spark, "fraud_train", rows)
+    assert sorted(compare_block_sizes(train, [2, 4, 6]).collect()) == [
+        (2, 4, 4, pytest.approx(0.3), 0.6, 3),
+        (4, 2, 4, 0.0, 0.0, 0),
+        (6, 2, 4, 0.0, 0.0, 0),
+    ]
+    assert compare_block_sizes(train.limit(0), [2]).collect() == [(2, 0, 0, None, None, 0)]
+
+
 def test_a_vocabulary_too_large_to_broadcast_gives_the_same_features(
     spark, awkward_dir, edge, monkeypatch
 ):

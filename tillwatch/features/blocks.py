block_size_sensitivity: shuffle narrower rows

Symptom: Comparing block sizes wrote and read 85 MB of shuffle for 0.06 GB of input.
Evidence: Numbering the rows moved 45 MB with each row's category text. Gathering the blocks moved 41 MB with a ratio and four block numbers that can all be derived afterwards.
Fix: The category is looked up before numbering, and the second shuffle carries one piece number in place of the block numbers and the ratio. The lookup is marked unique so that scans of ids alone skip it, and tasks are sized by row count so that narrower rows do not mean larger sorts.
Effect: at 1 GB of input CPU 252 -> 262 s, shuffle 0.86 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 744 -> 775 s, shuffle 5.14 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 738 MB; with hot keys, at 1 GB of input CPU 264 -> 278 s, shuffle 0.86 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -4,6 +4,7 @@ Such a system takes the category means within each chunk, so its features depend
 These jobs reproduce those features and measure how much that matters.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +18,7 @@ from tillwatch.operators.reshape import small_table
 
 BLOCK_ROWS = 200_000
 COMPARED_BLOCK_ROWS = (1_000, 50_000, 100_000, 200_000)
+ROWS_PER_TASK = 200_000
 
 # A ratio has moved if it differs from the whole-table ratio by more than this.
 NOTICEABLE_GAP = 0.1
@@ -38,20 +40,31 @@ def compare_block_sizes(
     transactions: DataFrame, sizes: Sequence[int] = COMPARED_BLOCK_ROWS
 ) -> DataFrame:
     """For each block size, how far the ratios within blocks lie from the whole-table ratios."""
-    baseline = CategoryBaseline.fit(transactions)
-    numbered = number_rows(transactions.select("row_id", "category", "amt"), "row_id", "position")
-    sizes = sorted(sizes, reverse=True)
-    block_nos = {f"block_{size}": F.expr(f"position DIV {size}") for size in sizes}
-    rows = baseline.with_ratio(numbered).dropna(subset=[RATIO]).withColumns(block_nos)
+    spark, n_rows = transactions.sparkSession, transactions.count()
+    # Rows are shuffled with their category's number, not its text, and ratios are taken afterwards.
+    # The scans in which numbering needs only the ids leave out the lookup.
+    baseline = CategoryBaseline(CategoryBaseline.fit(transactions).categories.unique_by("category"))
+    rated = baseline.with_ratio(transactions.select("row_id", "category", "amt"))
+    carried = ["vocabulary_no", "category_avg", "amt"]
+    numbered = number_rows(rated.select("row_id", *carried), "row_id", "position")
 
+    # Every block is made of whole pieces, so a row's piece tells all its blocks.
+    sizes, piece_rows = sorted(sizes, reverse=True), math.gcd(*sizes)
+    block_nos = {f"block_{size}": F.expr(f"piece DIV {size // piece_rows}") for size in sizes}
+    whole_ratio = amount_ratio("category_avg")
+    rows = numbered.where(whole_ratio.isNotNull())
+    rows = rows.selectExpr(f"position DIV {piece_rows} AS piece", *carried)
+
+    # Tasks are sized by rows, as Spark would go by the shuffled bytes and give each many to sort.
+    n_tasks = max(math.ceil(n_rows / ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     # Each window also names the larger blocks that its own blocks nest in, so that all windows
     # over nested blocks can use this one shuffle and sort.
-    order = ["vocabulary_no", *block_nos]
-    rows = rows.repartition(*order[:2]).sortWithinPartitions(order)
+    rows = rows.repartition(n_tasks, "vocabulary_no", block_nos[f"block_{sizes[0]}"])
+    rows = rows.withColumns(block_nos).sortWithinPartitions("vocabulary_no", *block_nos)
     for size in sizes:
         nested_in = [f"block_{other}" for other in sizes if other % size == 0]
         block_mean = F.avg("amt").over(Window.partitionBy("vocabulary_no", *nested_in))
-        rows = rows.withColumn(str(size), F.abs(amount_ratio(block_mean) - F.col(RATIO)))
+        rows = rows.withColumn(str(size), F.abs(amount_ratio(block_mean) - whole_ratio))
     per_size = (
         rows.unpivot([], [str(size) for size in sizes], "block_size", "gap")
         .withColumn("gap", rounded(F.col("gap"), 6))
@@ -63,7 +76,6 @@ def compare_block_sizes(
             F.count_if(F.col("gap") > NOTICEABLE_GAP).alias("n_moved"),
         )
     )
-    n_rows = transactions.count()
     blocks = [(size, len(range(0, n_rows, size))) for size in sizes]
-    every_size = small_table(transactions.sparkSession, blocks, "block_size int, n_blocks bigint")
+    every_size = small_table(spark, blocks, "block_size int, n_blocks bigint")
     return every_size.join(per_size, "block_size", "left").fillna(0, ["n_compared", "n_moved"])

@@ -64,6 +64,10 @@ class Lookup:
         held = self.held.sort_by(key).append_column(name, positions)
         return Lookup(self.table.sparkSession.createDataFrame(held), held)
 
+    def unique_by(self, key: str) -> "Lookup":
+        """Let Spark know that ``key`` is unique, so it skips a left join that nothing reads."""
+        return Lookup(self.table.dropDuplicates([key]), self.held)
+
     def attach(
         self, rows: DataFrame, key: str, *columns: Column | str, how: str = "left"
     ) -> DataFrame:
