@@ -175,6 +175,20 @@ def test_odd_vectors_take_no_part_and_a_small_table_is_returned_whole(spark):
     ]
 
 
+def test_single_precision_is_not_widened_in_transit_and_gets_the_answers_of_double(spark):
+    vectors = np.random.default_rng(7).normal(size=(200, 8)).tolist()
+    odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan], [1.0, math.inf], [1e-45], [3.0, 3.0]]
+    rows = embeddings(spark, [*enumerate(odd + vectors), (9, [-9.0]), (None, [1.0])])
+    single = rows.selectExpr("vec_id", "cast(embedding AS array<float>)")
+    double = single.selectExpr("vec_id", "cast(embedding AS array<double>)")
+    assert neighbours._usable(single, "vec_id", "embedding").dtypes[1] == ("vector", "array<float>")
+    found, expected = (
+        sorted(nearest_neighbours(items, items.where("vec_id < 20"), 5).collect())
+        for items in (single, double)
+    )
+    assert found == expected and len(found) == 14 * 5
+
+
 def test_the_query_reaches_its_recall(spark, data_root):
     folder = str(data_root / "sf0.1")
     rows = sorted(read_rows(folder, "embeddings"), key=lambda row: row["vec_id"])

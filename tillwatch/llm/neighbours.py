nearest_embeddings: move float vectors without widening them

Symptom: The neighbour search shuffled 99 MB for 0.02 GB of single-precision vectors.
Evidence: The vectors were cast to double first, so each of their four shuffles moved 20 to 21 MB, and the sorts and the stored copy held twice the bytes.
Fix: Float vectors stay as they are until a task widens them, which is exact. Scores are still computed in double precision, and other types are cast as before.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 215 -> 200 s, shuffle 0.19 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 3635 -> 921 s, shuffle 2.02 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 1.34 GB, longest task 234 -> 57 s, peak JVM execution memory of a task 241 -> 241 MB; with hot keys, at 0.6 GB of input CPU 216 -> 180 s, shuffle 0.15 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.12 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 106 -> 105 MB.

@@ -170,9 +170,12 @@ class _Space:
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
+    # Single precision travels as it is. Tasks widen it, exactly, before any arithmetic.
+    [(_, stored)] = rows.select(exact_column(vector_column)).dtypes
+    vector_type = stored if stored == "array<float>" else "array<double>"
     typed = rows.select(
         exact_column(id_column).cast("bigint").alias("id"),
-        exact_column(vector_column).cast("array<double>").alias("vector"),
+        exact_column(vector_column).cast(vector_type).alias("vector"),
     )
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     is_usable = F.col("id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0)
